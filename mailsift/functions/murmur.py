@@ -2,11 +2,14 @@
 
 Spark's own ``hash`` uses seed 42 and a different tail rule, so the standard
 hash is written here with built-in functions only: the bytes come from
-``hex(encode(s, 'UTF-8'))``, each little-endian 4-byte block is read with
-``conv``, and the block mixing is a fold with ``aggregate``. Everything stays
-in the JVM. All arithmetic is on ``bigint`` holding unsigned 32-bit values;
-the multipliers are written as signed 32-bit constants so that no product can
-overflow under ANSI mode, and results are masked back to 32 bits.
+``hex(encode(s, 'UTF-8'))`` and each 4-byte block is read with ``conv`` and
+byte-swapped to little-endian. The first blocks are mixed by unrolled
+arithmetic in consecutive projections, which whole-stage code generation
+compiles into one loop body; longer tokens continue with an ``aggregate``
+fold. Everything stays in the JVM. All arithmetic is on ``bigint`` holding
+unsigned 32-bit values; the multipliers are written as signed 32-bit
+constants so that no product can overflow under ANSI mode, and results are
+masked back to 32 bits.
 
 The hash of a token is expensive compared to the rest of featurization, so
 callers should evaluate it once per token in its own projection.
@@ -42,27 +45,6 @@ def _le_word(hexstr: Column, byte_offset: Column, nbytes: int) -> Column:
     return F.conv(F.concat(*reversed(parts)), 16, 10).cast("bigint")
 
 
-def murmur3_words(hexstr: Column, nbytes: Column) -> Column:
-    """Mixed 32-bit words of the full 4-byte blocks, in order."""
-    nblocks = F.floor(nbytes / 4).cast("int")
-    offsets = F.when(nblocks > 0, F.sequence(F.lit(0), nblocks - 1)).otherwise(
-        F.array().cast("array<int>")
-    )
-    raw = F.transform(offsets, lambda i: _le_word(hexstr, i * 4, 4))
-    k1 = F.transform(raw, lambda k: _mul(k, _C1))
-    k2 = F.transform(k1, lambda k: _rotl(k, 15))
-    return F.transform(k2, lambda k: _mul(k, _C2))
-
-
-def murmur3_body(words: Column) -> Column:
-    """The block loop: h = rotl(h ^ k, 13) * 5 + n, masked to 32 bits."""
-    return F.aggregate(
-        words,
-        F.lit(0).cast("bigint"),
-        lambda h, k: (_rotl(h.bitwiseXOR(k), 13) * 5 + F.lit(_N)).bitwiseAND(F.lit(_MASK)),
-    )
-
-
 def murmur3_tail(hexstr: Column, nbytes: Column) -> Column:
     """The mixed tail word of the last 1 to 3 bytes, or 0 without a tail."""
     rem = (nbytes % 4).cast("int")
@@ -99,29 +81,66 @@ def to_signed32(h: Column) -> Column:
     return F.when(h >= F.lit(2147483648), h - F.lit(4294967296)).otherwise(h)
 
 
+def _swap4(be: Column) -> Column:
+    """Byte-swap a 32-bit value: big-endian hex reading to little-endian word."""
+    return (
+        F.shiftleft(be.bitwiseAND(F.lit(0xFF)), 24)
+        .bitwiseOR(F.shiftleft(be.bitwiseAND(F.lit(0xFF00)), 8))
+        .bitwiseOR(F.shiftright(be, 8).bitwiseAND(F.lit(0xFF00)))
+        .bitwiseOR(F.shiftright(be, 24).bitwiseAND(F.lit(0xFF)))
+    )
+
+
+def _mix_k(k: Column) -> Column:
+    return _mul(_rotl(_mul(k, _C1), 15), _C2)
+
+
+def _mix_h(h: Column, k: Column) -> Column:
+    x = h.bitwiseXOR(k)
+    return (_rotl(x, 13) * 5 + F.lit(_N)).bitwiseAND(F.lit(_MASK))
+
+
+# Blocks of short tokens are mixed by plain arithmetic, which whole-stage
+# code generation compiles; only tokens longer than this many 4-byte blocks
+# continue with the higher-order fold.
+UNROLLED_BLOCKS = 6
+
+
 def with_murmur3(df, text_col: str, out_col: str):
     """Add ``out_col``: signed MurmurHash3 (seed 0) of ``text_col``'s UTF-8 bytes.
 
     Each stage is its own projection so that no intermediate value is
     expanded more than once in the generated expression.
     """
-    tmp = f"__{out_col}"
-    cols = [c for c in df.columns]
-    hexstr = F.hex(F.encode(F.col(text_col), "UTF-8"))
-    staged = df.select(*cols, hexstr.alias(f"{tmp}_hex"))
-    nbytes = (F.length(F.col(f"{tmp}_hex")) / 2).cast("int")
-    staged = staged.select(*cols, f"{tmp}_hex", nbytes.alias(f"{tmp}_n"))
-    hx, n = F.col(f"{tmp}_hex"), F.col(f"{tmp}_n")
-    staged = staged.select(
-        *cols,
-        f"{tmp}_n",
-        murmur3_body(murmur3_words(hx, n)).alias(f"{tmp}_h"),
-        murmur3_tail(hx, n).alias(f"{tmp}_k"),
-    )
-    h = F.col(f"{tmp}_h").bitwiseXOR(mix_tail(F.col(f"{tmp}_k"))).bitwiseXOR(
-        F.col(f"{tmp}_n").cast("bigint")
-    )
-    staged = staged.select(*cols, h.alias(f"{tmp}_h"))
+    t = f"__{out_col}"
+    cols = list(df.columns)
+    hx, n, h = F.col(f"{t}_hex"), F.col(f"{t}_n"), F.col(f"{t}_h")
+    staged = df.select(*cols, F.hex(F.encode(F.col(text_col), "UTF-8")).alias(f"{t}_hex"))
+    staged = staged.select(*cols, f"{t}_hex", (F.length(hx) / 2).cast("int").alias(f"{t}_n"))
+    nblocks = F.floor(n / 4).cast("int")
+    # raw little-endian words in one projection, mixed in the next: each
+    # conv() result is then a column reference, not a repeated expression
+    raw = [
+        F.when(nblocks > i, F.conv(F.substring(hx, 8 * i + 1, 8), 16, 10).cast("bigint")).alias(f"{t}_b{i}")
+        for i in range(UNROLLED_BLOCKS)
+    ]
+    staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *raw)
+    words = [_mix_k(_swap4(F.col(f"{t}_b{i}"))).alias(f"{t}_k{i}") for i in range(UNROLLED_BLOCKS)]
+    staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *words, F.lit(0).cast("bigint").alias(f"{t}_h"))
+    for i in range(UNROLLED_BLOCKS):
+        k = F.col(f"{t}_k{i}")
+        rest = [f"{t}_k{j}" for j in range(i + 1, UNROLLED_BLOCKS)]
+        staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *rest,
+                               F.when(k.isNotNull(), _mix_h(h, k)).otherwise(h).alias(f"{t}_h"))
+    # tokens longer than the unrolled blocks: fold the remaining blocks
+    offsets = F.sequence(F.lit(UNROLLED_BLOCKS), nblocks - 1)
+    tail_words = F.transform(offsets, lambda i: _mix_k(_le_word(hx, i * 4, 4)))
+    long_h = F.aggregate(tail_words, h, lambda acc, k: _mix_h(acc, k))
+    staged = staged.select(*cols, f"{t}_hex", f"{t}_n",
+                           F.when(nblocks > UNROLLED_BLOCKS, long_h).otherwise(h).alias(f"{t}_h"))
+    staged = staged.select(*cols, f"{t}_n", f"{t}_h", murmur3_tail(hx, n).alias(f"{t}_k"))
+    mixed = h.bitwiseXOR(mix_tail(F.col(f"{t}_k"))).bitwiseXOR(n.cast("bigint"))
+    staged = staged.select(*cols, mixed.alias(f"{t}_h"))
     for step in fmix_steps():
-        staged = staged.select(*cols, step(F.col(f"{tmp}_h")).alias(f"{tmp}_h"))
-    return staged.select(*cols, to_signed32(F.col(f"{tmp}_h")).alias(out_col))
+        staged = staged.select(*cols, step(h).alias(f"{t}_h"))
+    return staged.select(*cols, to_signed32(h).alias(out_col))

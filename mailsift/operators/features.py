@@ -102,17 +102,20 @@ def feature_settings(d: int, stop_list: Iterable[str] | None = None) -> dict:
 
 
 def term_stats(df: DataFrame, group_cols: Iterable[str] = (), text_col: str = "message",
-               key_col: str = "msg_id") -> DataFrame:
+               key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
     """Per term (and group): ``term_freq`` occurrences and ``doc_freq`` messages containing it.
 
-    Each message's tokens are counted inside its own row first, so the
-    shuffle carries one row per distinct (message, term) at most, and the
-    partial aggregation folds hot terms before they leave a task.
+    Terms are the ASCII word tokens of the lower-cased text. Each message's
+    terms are counted inside its own partition first (the input is expected to
+    be partitioned by the message key), so the only shuffle carries one row per
+    distinct (message, term), and partial aggregation folds hot terms before
+    they leave a task.
     """
     groups = list(group_cols)
-    per_msg = df.select(*groups, key_col, ascii_tokens(F.col(text_col)).alias("__t"))
-    occ = per_msg.select(*groups, key_col, F.explode("__t").alias("term"))
-    per_doc = occ.groupBy(*groups, key_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    keys = list(key_cols)
+    per_msg = df.select(*groups, *keys, ascii_tokens(F.col(text_col)).alias("__t"))
+    occ = per_msg.select(*groups, *keys, F.explode("__t").alias("term"))
+    per_doc = occ.groupBy(*groups, *keys, "term").agg(F.count(F.lit(1)).alias("tf"))
     return per_doc.groupBy(*groups, "term").agg(
         F.sum("tf").cast("bigint").alias("term_freq"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")
     )

@@ -79,6 +79,21 @@ def merge_states(old: DataFrame, new: DataFrame, group_cols: list[str] | None =
     )
 
 
+def merge_moments(a, b):
+    """Merge two ``(n, mean, m2)`` triples (either may be None)."""
+    if a is None:
+        return b
+    if b is None:
+        return a
+    n1, u1, q1 = a
+    n2, u2, q2 = b
+    n = n1 + n2
+    if n == 0:
+        return (0, 0.0, 0.0)
+    delta = u2 - u1
+    return (n, u1 + delta * n2 / n, q1 + q2 + delta * delta * n1 * n2 / n)
+
+
 def epsilon(examples: DataFrame, d: int, group_cols: list[str] | None = None) -> DataFrame:
     """``1e-9 x`` the largest per-bucket population variance over all examples (1e-9 if 0)."""
     g = list(group_cols or [])

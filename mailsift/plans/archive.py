@@ -17,7 +17,7 @@ evaluation reads them back from there.
 from __future__ import annotations
 
 import json
-import math
+import os
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -621,8 +621,10 @@ def fit_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary(m, [], VOCAB_CAP)
 
 
-def vocabulary(messages: DataFrame, group_cols: list[str], cap: int | None) -> DataFrame:
-    stats = feat.term_stats(messages, group_cols).where(F.col("doc_freq") >= 2)
+def vocabulary(messages: DataFrame, group_cols: list[str], cap: int | None,
+               key_cols: tuple = ("msg_id",)) -> DataFrame:
+    """Terms in at least two messages of their group, with 0-based ``idx`` by term_freq desc, term asc."""
+    stats = feat.term_stats(messages, group_cols, key_cols=key_cols).where(F.col("doc_freq") >= 2)
     ranked = ranking.dense_rank_index(stats, group_cols, [F.col("term_freq").desc(), F.col("term").asc()], "idx")
     if cap is not None:
         ranked = ranked.where(F.col("idx") < cap)
@@ -657,3 +659,35 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     j = hashed.join(counts, "msg_id")
     return j.select("msg_id", F.lit(D + int(size)).cast("int").alias("size"),
                     F.concat(F.col("features"), F.col("cf")).alias("features"))
+
+
+# ------------------------------------------------------------ scoring with a stored model
+
+
+def score_archive(spark: SparkSession, base_dir: str, store: ModelStore, d: int = D) -> DataFrame:
+    """Classify every archive message with the newest naive Bayes version in ``store``.
+
+    Labelled or not, empty text included. The predictions are written as a
+    table, which the result reads back.
+    """
+    from mailsift.streaming.jobs import load_nb
+
+    model = load_nb(store, d)
+    m = archive_messages(spark, base_dir, "mailbox_id", "message")
+    v = feat.hash_features(m, d, key_cols=("msg_id", "mailbox_id"))
+    out = os.path.join(scratch_dir(spark, "archive-predictions"), "predictions")
+    model.predict(v).select("msg_id", "mailbox_id", "prediction").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def spam_by_mailbox(predictions: DataFrame) -> DataFrame:
+    """Per mailbox: messages, predicted spam and their share.
+
+    A plain ``groupBy(mailbox_id)``: partial aggregation counts a catch-all
+    mailbox holding a large share of all mail inside every task before the
+    shuffle, so it costs no more than any other mailbox.
+    """
+    return predictions.groupBy("mailbox_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum(F.col("prediction").cast("bigint")).cast("bigint").alias("n_spam"),
+    ).withColumn("share", F.col("n_spam") / F.col("n"))

@@ -2,8 +2,10 @@
 
 Layout under a store root::
 
-    <root>/<kind>/state/version=<batch_id>/   one table per version: the model state
-    <root>/<kind>/meta/version=<batch_id>/    one-row metadata table, written after the state
+    <root>/<kind>/state/version=<batch_id>/            one Parquet table per version: the model state
+    <root>/<kind>/meta/version=<batch_id>/meta.json   its metadata record, written after the state
+
+The metadata folder reads as a JSON table with ``spark.read.json``.
 
 A version counts as complete only once its metadata exists, so a reader that
 asks for "the newest complete version below b" never sees a half-written
@@ -18,7 +20,6 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 META_SCHEMA = "kind string, batch_id bigint, batches_seen bigint, rows_seen bigint, config string"
 
@@ -27,6 +28,9 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _state_path(self, kind: str, batch_id: int) -> str:
         return os.path.join(self.root, kind, "state", f"version={int(batch_id)}")
@@ -34,39 +38,76 @@ class ModelStore:
     def _meta_root(self, kind: str) -> str:
         return os.path.join(self.root, kind, "meta")
 
+    def _meta_file(self, kind: str, batch_id: int) -> str:
+        return os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "meta.json")
+
     def write(self, kind: str, batch_id: int, state: DataFrame, batches_seen: int, rows_seen: int,
-              config: dict) -> None:
-        """Write the state table of one version, then its metadata row."""
+              config: dict) -> dict:
+        """Write the state table of one version, then its metadata; returns the metadata."""
+        meta_file = self._meta_file(kind, batch_id)
+        # a rewritten version is incomplete until its new metadata lands
+        self._fs.delete(self._path(meta_file), False)
         state.coalesce(1).write.mode("overwrite").parquet(self._state_path(kind, batch_id))
-        meta = self.spark.createDataFrame(
-            [(kind, int(batch_id), int(batches_seen), int(rows_seen), json.dumps(config, sort_keys=True))],
-            META_SCHEMA,
-        )
-        meta.coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(self._meta_root(kind), f"version={int(batch_id)}"))
+        return self._write_meta(kind, batch_id, batches_seen, rows_seen, config)
+
+    def write_many(self, kind: str, states: DataFrame, metas: list[tuple[int, int, int]], config: dict) -> None:
+        """Write several versions at once: ``states`` has a ``version`` column (the batch id).
+
+        ``metas`` lists ``(batch_id, batches_seen, rows_seen)``. The states go
+        out in one job with dynamic partition overwrite, so only these
+        versions' folders are replaced; each metadata record follows, in order.
+        """
+        if not metas:
+            return
+        for b, _, _ in metas:
+            self._fs.delete(self._path(self._meta_file(kind, b)), False)
+        (states.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(os.path.join(self.root, kind, "state")))
+        for b, seen, rows in metas:
+            self._write_meta(kind, b, seen, rows, config)
+
+    def _write_meta(self, kind: str, batch_id: int, batches_seen: int, rows_seen: int, config: dict) -> dict:
+        meta_file = self._meta_file(kind, batch_id)
+        meta = {"kind": kind, "batch_id": int(batch_id), "batches_seen": int(batches_seen),
+                "rows_seen": int(rows_seen), "config": json.dumps(config, sort_keys=True)}
+        tmp = self._path(meta_file + ".tmp")
+        out = self._fs.create(tmp, True)
+        out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
+        out.close()
+        self._fs.rename(tmp, self._path(meta_file))
+        return meta
+
+    def versions(self, kind: str) -> list[dict]:
+        """Metadata of every complete version, by batch id (read from the file listing)."""
+        root = self._path(self._meta_root(kind))
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for st in self._fs.listStatus(root):
+            f = self._path(st.getPath(), "meta.json")
+            if not self._fs.exists(f):
+                continue
+            stream = self._fs.open(f)
+            try:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            out.append(json.loads(text))
+        return sorted(out, key=lambda m: m["batch_id"])
 
     def metadata(self, kind: str) -> DataFrame:
         """All complete versions of ``kind``: ``(kind, batch_id, batches_seen, rows_seen, config)``."""
-        root = self._meta_root(kind)
-        if not self._exists(root):
-            return self.spark.createDataFrame([], META_SCHEMA)
-        return self.spark.read.schema(META_SCHEMA + ", version bigint").parquet(root).drop("version")
+        rows = [(m["kind"], m["batch_id"], m["batches_seen"], m["rows_seen"], m["config"])
+                for m in self.versions(kind)]
+        return self.spark.createDataFrame(rows, META_SCHEMA)
 
     def latest(self, kind: str, below: int | None = None, batches_seen: int | None = None):
-        """The metadata row of the newest complete version, optionally below a batch id
-        or with a given ``batches_seen``; None when there is none."""
-        meta = self.metadata(kind)
-        if below is not None:
-            meta = meta.where(F.col("batch_id") < below)
-        if batches_seen is not None:
-            meta = meta.where(F.col("batches_seen") == batches_seen)
-        return meta.orderBy(F.col("batch_id").desc()).limit(1).first()
+        """Metadata of the newest complete version, optionally below a batch id or with a
+        given ``batches_seen``; None when there is none."""
+        found = [m for m in self.versions(kind)
+                 if (below is None or m["batch_id"] < below)
+                 and (batches_seen is None or m["batches_seen"] == batches_seen)]
+        return found[-1] if found else None
 
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._state_path(kind, batch_id))
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
