@@ -2,9 +2,9 @@
 
 Centres are k dense vectors, compiled into literal arrays for assignment, so
 each batch costs one aggregation: points are assigned to the nearest *old*
-centre, then ``groupBy(cluster, idx)`` sums their non-zero cells and
-``groupBy(cluster)`` counts them. The update ``c <- (n c + sum x) / (n + m)``
-runs on the k x d result.
+centre, then ``groupBy(cluster, idx)`` sums their non-zero cells together
+with one count cell per point. The update ``c <- (n c + sum x) / (n + m)``
+runs on the k x (d + 1) result.
 
 Seeding is a sequence of global ``min_by`` aggregates: each point gets a
 uniform number ``u`` from a hash of the seed, the round and its id; the first
@@ -86,18 +86,21 @@ def seed_centers(points: DataFrame, k: int, d: int, seed: int, key_col: str = "m
 
 
 def batch_sums(points: DataFrame, state: KMeansState, d: int, features_col: str = "features"):
-    """Counts and per-idx sums of the points assigned to each old centre (driver-sized result)."""
+    """Counts and per-idx sums of the points assigned to each old centre (driver-sized result).
+
+    One aggregation: every point adds its cells plus a count cell (idx -1) to
+    ``groupBy(cluster, idx)``; the result has at most k x (d + 1) rows.
+    """
     assigned = nearest(points, state.centers, features_col)
-    counts = {int(r["cluster"]): int(r["m"]) for r in
-              assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("m")).collect()}
-    sums = (
-        assigned.select("cluster", F.inline(features_col))
-        .groupBy("cluster", "idx").agg(F.sum("val").alias("s"))
-        .collect()
-    )
+    count_cell = F.array(F.struct(F.lit(-1).alias("idx"), F.lit(1.0).alias("val")))
+    cells = assigned.select("cluster", F.inline(F.concat(F.col(features_col), count_cell)))
+    counts: dict[int, int] = {}
     vec = {c: [0.0] * d for c in range(len(state.centers))}
-    for r in sums:
-        vec[int(r["cluster"])][int(r["idx"])] += float(r["s"])
+    for r in cells.groupBy("cluster", "idx").agg(F.sum("val").alias("s")).collect():
+        if int(r["idx"]) < 0:
+            counts[int(r["cluster"])] = int(round(r["s"]))
+        else:
+            vec[int(r["cluster"])][int(r["idx"])] += float(r["s"])
     return counts, vec
 
 

@@ -7,7 +7,7 @@ works on the confusion table, whose size is groups x classes^2.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,50 +30,56 @@ def report_from_confusion(conf: DataFrame, group_cols: list[str] | None = None)
 
     Classes are the union of true and predicted labels in each group; a zero
     denominator gives 0. Output: ``(*groups, row_name, precision, recall, f1, support, accuracy)``.
+    One job: each confusion cell adds to its true class (support, true
+    positives) and its predicted class, one ``groupBy(group, class)`` sums
+    that, and window aggregates over the group give the averages.
     """
     g = list(group_cols or [])
     whole = not g
     if whole:
         conf = conf.withColumn("__all", F.lit(0))
         g = ["__all"]
-    tp = conf.where(F.col("label") == F.col("prediction")).groupBy(*g, F.col("label").alias("cls")).agg(
-        F.sum("n").alias("tp"))
-    sup = conf.groupBy(*g, F.col("label").alias("cls")).agg(F.sum("n").alias("support"))
-    pred = conf.groupBy(*g, F.col("prediction").alias("cls")).agg(F.sum("n").alias("predicted"))
-    classes = sup.select(*g, "cls").unionByName(pred.select(*g, "cls")).distinct()
-    per = (
-        classes.join(tp, [*g, "cls"], "left").join(sup, [*g, "cls"], "left").join(pred, [*g, "cls"], "left")
-        .select(*g, "cls",
-                F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
-                F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-                F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"))
-    )
+    zero = F.lit(0).cast("bigint")
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(zero)
+    contrib = conf.select(*g, F.explode(F.array(
+        F.struct(F.col("label").alias("cls"), F.col("n").alias("support"), hit.alias("tp"), zero.alias("predicted")),
+        F.struct(F.col("prediction").alias("cls"), zero.alias("support"), zero.alias("tp"), F.col("n").alias("predicted")),
+    )).alias("c")).select(*g, "c.*")
+    per = contrib.groupBy(*g, "cls").agg(
+        F.sum("support").cast("bigint").alias("support"), F.sum("tp").alias("tp"), F.sum("predicted").alias("predicted"))
     per = per.select(*g, "cls", "support", "tp",
                      _safe_div(F.col("tp"), F.col("predicted")).alias("precision"),
                      _safe_div(F.col("tp"), F.col("support")).alias("recall"))
     per = per.withColumn("f1", _safe_div(2 * F.col("precision") * F.col("recall"),
                                          F.col("precision") + F.col("recall")))
-    totals = per.groupBy(*g).agg(
-        F.sum("support").cast("bigint").alias("total"),
-        F.sum("tp").alias("correct"),
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
+    w = Window.partitionBy(*g)
+    first = Window.partitionBy(*g).orderBy("cls")
+    per = per.select(
+        "*",
+        F.sum("support").over(w).cast("bigint").alias("total"),
+        F.sum("tp").over(w).alias("correct"),
+        F.avg("precision").over(w).alias("mp"), F.avg("recall").over(w).alias("mr"), F.avg("f1").over(w).alias("mf"),
+        F.sum(F.col("precision") * F.col("support")).over(w).alias("wp"),
+        F.sum(F.col("recall") * F.col("support")).over(w).alias("wr"),
+        F.sum(F.col("f1") * F.col("support")).over(w).alias("wf"),
+        F.row_number().over(first).alias("rn"),
+    )
+
+    def row(name, p, r, f, sup):
+        return F.struct(name.alias("row_name"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        sup.alias("support"))
+
+    tot = F.col("total")
+    class_row = F.array(row(F.col("cls").cast("string"), F.col("precision"), F.col("recall"), F.col("f1"),
+                            F.col("support")))
+    avg_rows = F.array(
+        row(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), tot),
+        row(F.lit("weighted avg"), _safe_div(F.col("wp"), tot), _safe_div(F.col("wr"), tot),
+            _safe_div(F.col("wf"), tot), tot),
     )
-    totals = totals.withColumn("accuracy", _safe_div(F.col("correct"), F.col("total")))
-    cls_rows = per.join(totals.select(*g, "accuracy"), g, "inner")
-    cls_rows = cls_rows.select(*g, F.col("cls").cast("string").alias("row_name"), "precision", "recall", "f1",
-                               "support", "accuracy")
-    macro = totals.select(*g, F.lit("macro avg").alias("row_name"), F.col("mp").alias("precision"),
-                          F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("total").alias("support"),
-                          "accuracy")
-    weighted = totals.select(*g, F.lit("weighted avg").alias("row_name"),
-                             _safe_div(F.col("wp"), F.col("total")).alias("precision"),
-                             _safe_div(F.col("wr"), F.col("total")).alias("recall"),
-                             _safe_div(F.col("wf"), F.col("total")).alias("f1"),
-                             F.col("total").alias("support"), "accuracy")
-    out = cls_rows.unionByName(macro).unionByName(weighted)
+    rows = F.when(F.col("rn") == 1, F.concat(class_row, avg_rows)).otherwise(class_row)
+    out = per.select(*g, _safe_div(F.col("correct"), tot).alias("accuracy"), F.explode(rows).alias("r")).select(
+        *g, "r.row_name", "r.precision", "r.recall", "r.f1", "r.support", "accuracy")
     return out.drop("__all") if whole else out
 
 

@@ -194,3 +194,66 @@ class GaussianNBModel:
             best_label = F.when(better, F.lit(self.labels[i])).otherwise(best_label)
             best_score = F.greatest(best_score, F.col(names[i]))
         return scored.withColumn("prediction", best_label.cast("int")).drop(*names)
+
+
+# ----------------------------------------------------------- batch-by-batch state
+
+
+def moments_by_batch(examples: DataFrame, d: int, batch_col: str) -> dict[int, dict]:
+    """One aggregation for every batch: ``{batch: {(label, idx): (n, mean, m2)}}``.
+
+    The result has batches x labels x buckets entries: model-sized, fetched
+    to the driver to be folded in batch order.
+    """
+    out: dict[int, dict] = {}
+    for r in batch_moments(examples, d, [batch_col]).collect():
+        out.setdefault(int(r[batch_col]), {})[(int(r["label"]), int(r["idx"]))] = (
+            int(r["n"]), float(r["mean"]), float(r["m2"]))
+    return out
+
+
+def fold(start: dict, per_batch: dict, batches: list[int]) -> list[tuple[int, dict, int]]:
+    """Merge each batch into the state in order: ``[(batch, state, examples added)]``.
+
+    A label first seen in a later batch joins the state from then on.
+    """
+    state = dict(start)
+    out = []
+    for b in batches:
+        cur = per_batch.get(b, {})
+        added = {}
+        for key, m in cur.items():
+            state[key] = merge_moments(state.get(key), m)
+            added[key[0]] = m[0]
+        out.append((b, dict(state), sum(added.values())))
+    return out
+
+
+def state_from_rows(rows) -> dict:
+    return {(int(r["label"]), int(r["idx"])): (int(r["n"]), float(r["mean"]), float(r["m2"])) for r in rows}
+
+
+def state_rows(state: dict) -> list[tuple]:
+    return [(k[0], k[1], v[0], v[1], v[2]) for k, v in sorted(state.items())]
+
+
+def model_rows(state: dict) -> list[tuple]:
+    """``(label, idx, n, mean, var, epsilon)`` for a state; epsilon from the pooled variance."""
+    pooled: dict[int, list] = {}
+    for (label, idx), (n, mean, m2) in state.items():
+        p = pooled.setdefault(idx, [0, 0.0, 0.0])
+        p[0] += n
+        p[1] += n * mean
+        p[2] += m2 + n * mean * mean
+    vmax = 0.0
+    for n, s1, s2 in pooled.values():
+        if n:
+            vmax = max(vmax, max(s2 / n - (s1 / n) ** 2, 0.0))
+    eps = vmax * EPSILON_SCALE if vmax > 0 else EPSILON_SCALE
+    return [(label, idx, n, mean, (m2 / n if n else 0.0), eps)
+            for (label, idx), (n, mean, m2) in sorted(state.items())]
+
+
+def model_from_state(state: dict, d: int) -> "GaussianNBModel":
+    rows = [dict(zip(("label", "idx", "n", "mean", "var", "epsilon"), r)) for r in model_rows(state)]
+    return GaussianNBModel.from_rows(rows, d)

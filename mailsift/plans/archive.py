@@ -125,36 +125,42 @@ class Archive:
 
     # ------------------------------------------------------------ learners
 
-    def nb_states(self) -> list[tuple[int, DataFrame]]:
-        """Naive Bayes state (label, idx, n, mean, m2) after each batch, merged batch by batch."""
+    def nb_states(self) -> list[tuple[int, dict, int]]:
+        """Naive Bayes state after each batch, ``[(batch, {(label, idx): (n, mean, m2)}, added)]``.
+
+        One aggregation computes every batch's moments; the folding and the
+        stored versions (written together, metadata last) are model-sized.
+        """
         def build():
-            per = self._persist(nb.batch_moments(self.examples(), self.d, ["batch_id"]))
-            out, state = [], None
-            for b in BATCHES:
-                cur = per.where(F.col("batch_id") == b).drop("batch_id")
-                state = cur if state is None else nb.merge_states(state, cur)
-                state = self._persist(state)
-                out.append((b, state))
+            per = nb.moments_by_batch(self.examples(), self.d, "batch_id")
+            out = nb.fold({}, per, BATCHES)
+            rows, metas, seen = [], [], 0
+            for i, (b, state, added) in enumerate(out):
+                seen += added
+                rows += [(b, *r) for r in nb.state_rows(state)]
+                metas.append((b, i + 1, seen))
+            states = self.spark.createDataFrame(
+                rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")
+            self.store.write_many("gaussian_nb", states, metas,
+                                  self.config({"kind": "gaussian_nb", "epsilon_scale": nb.EPSILON_SCALE}))
             return out
         return self._memo("nb_states", build)
 
     def nb_model_rows(self, upto: int = 3) -> DataFrame:
-        state = dict(self.nb_states())[upto]
-        return nb.with_variance(state)
+        state = {b: st for b, st, _ in self.nb_states()}[upto]
+        return self.spark.createDataFrame(nb.model_rows(state),
+                                          "label int, idx int, n bigint, mean double, var double, epsilon double")
+
+    def nb_model_from(self, state: dict) -> nb.GaussianNBModel:
+        return nb.model_from_state(state, self.d)
 
     def train_nb(self) -> nb.GaussianNBModel:
-        """Train over batches 0..3, save each version, load the last one back."""
+        """Train over batches 0..3 (a stored version per batch) and load the newest version back."""
         def build():
-            rows_seen = 0
-            counts = {int(r["batch_id"]): int(r["n"]) for r in
-                      self.examples().groupBy("batch_id").count().withColumnRenamed("count", "n").collect()}
-            for i, (b, state) in enumerate(self.nb_states()):
-                rows_seen += counts.get(b, 0)
-                self.store.write("gaussian_nb", b, state, i + 1, rows_seen,
-                                 self.config({"kind": "gaussian_nb", "epsilon_scale": nb.EPSILON_SCALE}))
+            self.nb_states()
             meta = self.store.latest("gaussian_nb")
-            loaded = nb.with_variance(self.store.read_state("gaussian_nb", meta["batch_id"]))
-            return nb.GaussianNBModel.from_rows(loaded.collect(), self.d)
+            state = nb.state_from_rows(self.store.read_state("gaussian_nb", meta["batch_id"]).collect())
+            return nb.model_from_state(state, self.d)
         return self._memo("nb_model", build)
 
     def linear_fit(self, kind: str, sharded: bool) -> list[tuple[int, lin.LinearModel]]:
@@ -166,12 +172,12 @@ class Archive:
             else:
                 res = lin.fit_sequential(ex, rule, BATCHES, ["msg_id"])
             name = f"{kind}_sharded" if sharded else kind
-            for i, (b, m) in enumerate(res):
-                state = self.spark.createDataFrame(
-                    [(list(m.weights), float(m.intercept), int(m.t))],
-                    "weights array<double>, intercept double, t bigint")
-                cfg = dict(rule.config(), shards=N_SHARDS if sharded else 1)
-                self.store.write(name, b, state, i + 1, m.rows_seen, self.config(cfg))
+            states = self.spark.createDataFrame(
+                [(b, list(m.weights), float(m.intercept), int(m.t)) for b, m in res],
+                "version bigint, weights array<double>, intercept double, t bigint")
+            cfg = dict(rule.config(), shards=N_SHARDS if sharded else 1)
+            self.store.write_many(name, states, [(b, i + 1, m.rows_seen) for i, (b, m) in enumerate(res)],
+                                  self.config(cfg))
             return res
         return self._memo(("linear", kind, sharded), build)
 
@@ -189,17 +195,19 @@ class Archive:
     def kmeans_fit(self) -> list[tuple[int, km.KMeansState, int]]:
         def build():
             state = self.kmeans_seeds()
-            out, seen = [], 0
+            out, seen, rows = [], 0, []
             pts = self.points()
-            for i, b in enumerate(BATCHES):
+            for b in BATCHES:
                 counts, sums = km.batch_sums(pts.where(F.col("batch_id") == b), state, self.d)
                 state = km.update(state, counts, sums)
                 seen += sum(counts.values())
-                rows = [(c, state.seed_ids[c], state.counts[c], state.centers[c]) for c in range(KMEANS_K)]
-                sdf = self.spark.createDataFrame(rows, "cluster int, seed_msg_id bigint, n bigint, center array<double>")
-                self.store.write("kmeans", b, sdf, i + 1, seen, self.config(
-                    {"kind": "kmeans", "k": KMEANS_K, "seed": KMEANS_SEED, "init": "k-means++"}))
+                rows += [(b, c, state.seed_ids[c], state.counts[c], state.centers[c]) for c in range(KMEANS_K)]
                 out.append((b, state, seen))
+            sdf = self.spark.createDataFrame(
+                rows, "version bigint, cluster int, seed_msg_id bigint, n bigint, center array<double>")
+            self.store.write_many("kmeans", sdf, [(b, i + 1, seen_) for i, (b, _, seen_) in enumerate(out)],
+                                  self.config({"kind": "kmeans", "k": KMEANS_K, "seed": KMEANS_SEED,
+                                               "init": "k-means++"}))
             return out
         return self._memo("kfit", build)
 
@@ -333,15 +341,9 @@ def gaussian_nb_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def gaussian_nb_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes state after each batch, each a stored version merged from the previous one."""
     a = Archive(spark, base_dir)
-    a.train_nb()
-    meta = a.store.metadata("gaussian_nb").select("batch_id").collect()
-    parts = [a.store.read_state("gaussian_nb", r["batch_id"]).select(
-        F.lit(int(r["batch_id"])).cast("bigint").alias("batch_id"), "label", "idx", "n", "mean", "m2")
-        for r in sorted(meta, key=lambda r: r["batch_id"])]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    a.nb_states()
+    return a.store.read_versions("gaussian_nb").select(
+        F.col("version").cast("bigint").alias("batch_id"), "label", "idx", "n", "mean", "m2")
 
 
 def sgd_svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -499,23 +501,23 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def learning_curve_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out naive Bayes accuracy after each training batch."""
+    """Held-out naive Bayes accuracy after each training batch (epsilon from the rows seen so far).
+
+    One pass over the held-out rows scores every batch's model side by side.
+    """
     a = Archive(spark, base_dir)
-    h = a.heldout().where(F.col("label").isNotNull())
-    counts = {int(r["batch_id"]): int(r["count"]) for r in a.examples().groupBy("batch_id").count().collect()}
-    parts, seen = [], 0
-    for b, state in a.nb_states():
-        seen += counts.get(b, 0)
-        model = nb.GaussianNBModel.from_rows(nb.with_variance(state).collect(), a.d)
-        p = model.predict(h)
-        parts.append(p.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                           F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
-                     .select(F.lit(b).cast("bigint").alias("batch_id"), F.lit(seen).cast("bigint").alias("rows_seen"),
-                             "n", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = a.heldout().where(F.col("label").isNotNull())
+    seen, steps = 0, []
+    for b, state, added in a.nb_states():
+        seen += added
+        steps.append((b, seen))
+        scored = a.nb_model_from(state).predict(scored).withColumnRenamed("prediction", f"p{b}")
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
+    aggs += [F.sum((F.col("label") == F.col(f"p{b}")).cast("bigint")).alias(f"c{b}") for b, _ in steps]
+    row = scored.agg(*aggs).first()
+    n = int(row["n"])
+    rows = [(b, s_, n, (int(row[f"c{b}"] or 0) / n) if n else 0.0) for b, s_ in steps]
+    return spark.createDataFrame(rows, "batch_id bigint, rows_seen bigint, n bigint, accuracy double")
 
 
 def model_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

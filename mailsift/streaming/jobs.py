@@ -176,25 +176,12 @@ class TrainHandler:
         """One aggregation for all batches of the micro-batch; the moment tables
         (labels x buckets per batch) are merged in order on the driver."""
         meta, (bs, rs) = self._previous(batches[0])
-        state = {}
-        if meta is not None:
-            for r in self.store.read_state(self.kind, meta["batch_id"]).collect():
-                state[(int(r["label"]), int(r["idx"]))] = (int(r["n"]), float(r["mean"]), float(r["m2"]))
-        per: dict[int, list] = {}
-        for r in nb.batch_moments(vecs, self.d, ["batch_seq"]).collect():
-            per.setdefault(int(r["batch_seq"]), []).append(r)
+        start = {} if meta is None else nb.state_from_rows(
+            self.store.read_state(self.kind, meta["batch_id"]).collect())
         rows, metas = [], []
-        for b in batches:
-            added = 0
-            counted = set()
-            for r in per.get(b, []):
-                key = (int(r["label"]), int(r["idx"]))
-                state[key] = nb.merge_moments(state.get(key), (int(r["n"]), float(r["mean"]), float(r["m2"])))
-                if key[0] not in counted:
-                    counted.add(key[0])
-                    added += int(r["n"])
+        for b, state, added in nb.fold(start, nb.moments_by_batch(vecs, self.d, "batch_seq"), batches):
             bs, rs = bs + 1, rs + added
-            rows += [(b, k[0], k[1], v[0], v[1], v[2]) for k, v in sorted(state.items())]
+            rows += [(b, *r) for r in nb.state_rows(state)]
             metas.append((b, bs, rs))
         states = self.spark.createDataFrame(
             rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")

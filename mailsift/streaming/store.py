@@ -109,5 +109,12 @@ class ModelStore:
                  and (batches_seen is None or m["batches_seen"] == batches_seen)]
         return found[-1] if found else None
 
+    def read_versions(self, kind: str) -> DataFrame:
+        """Every complete version's state in one table, with its ``version`` column."""
+        done = [m["batch_id"] for m in self.versions(kind)]
+        root = os.path.join(self.root, kind, "state")
+        return self.spark.read.option("basePath", root).parquet(
+            *[os.path.join(root, f"version={b}") for b in done])
+
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._state_path(kind, batch_id))
