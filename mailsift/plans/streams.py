@@ -1,10 +1,11 @@
-"""Streaming jobs over feed folders: ingest, train, score and monitor.
-
-Each function runs a Structured Streaming query over a folder of feed files
-(one Parquet file per arrival interval, see :func:`mailsift.streaming.jobs.feed_stream`)
-until the folder is drained, then returns the tables the query wrote. Every
-run keeps its checkpoint and outputs under ``work_dir``; running again with the
-same ``work_dir`` resumes from the checkpoint and processes only new files.
+"""Streaming jobs over feeds: ingest, train, score and monitor.
+
+``ingest``, ``train``, ``score`` and ``batch_summary`` run a Structured
+Streaming query over a feed path (a folder the feed writer fills with Parquet
+files, or a pattern; see :func:`mailsift.streaming.jobs.feed_stream`) until it
+is drained, then return the tables the query wrote. Every run keeps its
+checkpoint and outputs under ``work_dir``; running again with the same
+``work_dir`` resumes from the checkpoint and processes only new files.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators import naive_bayes as nb
+from mailsift.plans.archive import score_archive, spam_by_mailbox
+from mailsift.session import scratch_dir
+from mailsift.sources.tables import label_index, table_glob
 from mailsift.streaming import jobs
 from mailsift.streaming.store import ModelStore
 
@@ -124,3 +128,76 @@ def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFram
     w = Window.orderBy("batch_seq")
     return s.where(F.col("n_lines") > 0).select(
         "batch_seq", F.row_number().over(w).cast("bigint").alias("seq"), "n_lines", "n_valid", "n_rejects")
+
+
+# ------------------------------------------------------------------ jobs over the feed tables
+#
+# Each job below streams a feed table (``<base_dir>/train_feed.parquet`` or
+# ``score_feed.parquet``) through the same handlers, with a fresh work folder
+# under the session's checkpoint folder.
+
+
+def _train_table(spark: SparkSession, base_dir: str, kind: str) -> ModelStore:
+    work = scratch_dir(spark, f"train-{kind}")
+    return train(spark, table_glob(base_dir, "train_feed"), kind, label_index(spark, base_dir), work)
+
+
+def _score_table(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    store = _train_table(spark, base_dir, kind)
+    work = scratch_dir(spark, f"score-{kind}")
+    return score(spark, table_glob(base_dir, "score_feed"), store, kind, label_index(spark, base_dir), work)
+
+
+def ingest_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid training-feed messages, ingested as a stream, once per (line_id, pos)."""
+    return ingest(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "ingest"))
+
+
+def stream_train_passive_aggressive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PA-I trained over the training feed stream; the stored version of every batch."""
+    return linear_versions(_train_table(spark, base_dir, "pa"), "pa")
+
+
+def stream_train_sgd_svm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SGD linear SVM trained over the training feed stream; the stored version of every batch."""
+    return linear_versions(_train_table(spark, base_dir, "sgd"), "sgd")
+
+
+def stream_train_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive Bayes trained over the training feed stream; the final class moments."""
+    return nb_final_state(_train_table(spark, base_dir, "gaussian_nb"))
+
+
+def stream_train_minibatch_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mini-batch k-means over the training feed stream; the final centres."""
+    return kmeans_final(_train_table(spark, base_dir, "kmeans"))
+
+
+def stream_score_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch metrics of the scoring feed under the streamed naive Bayes model."""
+    return _score_table(spark, base_dir, "gaussian_nb")
+
+
+def stream_score_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch metrics of the scoring feed under the streamed PA-I model."""
+    return _score_table(spark, base_dir, "pa")
+
+
+def stream_score_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch cluster agreement of the scoring feed under the streamed k-means centres."""
+    return _score_table(spark, base_dir, "kmeans")
+
+
+def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each non-empty batch of the training feed stream holds."""
+    return batch_summary(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "batches"))
+
+
+def score_archive_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive message classified by the naive Bayes model streamed from the training feed."""
+    return score_archive(spark, base_dir, _train_table(spark, base_dir, "gaussian_nb"))
+
+
+def predicted_spam_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mailbox, how many archive messages the streamed model flags as spam."""
+    return spam_by_mailbox(score_archive_messages(spark, base_dir))

@@ -89,26 +89,31 @@ def validate(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Output: ``(*keep, pos, subject, message, category, reason, raw)``; ``raw`` is
     the whole line for a reject and null for a valid record. A malformed line
-    is one ``bad_json`` row with ``pos`` null.
+    is one ``bad_json`` row with ``pos`` null. One pass: each line is parsed
+    once and yields an array of output rows, which is exploded.
     """
     keep = keep or ["line_id", "batch_seq"]
     p = parsed(lines)
-    recs = records(p, keep + ["value"])
-    reason = record_reason(F.col("n_fields"), F.col("subject"), F.col("message"), F.col("category"))
-    rec_rows = recs.select(
-        *keep, "pos", "subject", "message", "category", reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("value")).alias("raw"),
+    null_s = F.lit(None).cast("string")
+
+    def out_row(pos, subject, message, category, reason):
+        return F.struct(pos.cast("int").alias("pos"), subject.alias("subject"), message.alias("message"),
+                        category.alias("category"), reason.alias("reason"))
+
+    def rec_row(rec, i):
+        vals = F.map_values(rec)
+        subject, message, category = F.get(vals, 0), F.get(vals, 1), F.get(vals, 2)
+        return out_row(i, subject, message, category, record_reason(F.size(rec), subject, message, category))
+
+    recs = F.transform(F.map_values(F.col("env")), rec_row)
+    bad = F.array(out_row(F.lit(None), null_s, null_s, null_s, F.lit("bad_json")))
+    rows = (F.when(F.col("line_state") == "ok", recs)
+            .when(F.col("line_state") == "bad_json", bad))
+    out = p.select(*keep, "value", F.explode(rows).alias("r"))
+    return out.select(
+        *keep, "r.pos", "r.subject", "r.message", "r.category", "r.reason",
+        F.when(F.col("r.reason").isNotNull(), F.col("value")).alias("raw"),
     )
-    bad_rows = p.where(F.col("line_state") == "bad_json").select(
-        *keep,
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("string").alias("message"),
-        F.lit(None).cast("string").alias("category"),
-        F.lit("bad_json").alias("reason"),
-        F.col("value").alias("raw"),
-    )
-    return rec_rows.unionByName(bad_rows)
 
 
 def split_pieces(value: Column) -> Column:

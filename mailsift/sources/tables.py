@@ -28,6 +28,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A path pattern that matches exactly one table's file or folder.
+
+    A file stream source needs a folder or a pattern; this lets a table stored
+    as a single file be read as a stream.
+    """
+    return os.path.join(base_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 

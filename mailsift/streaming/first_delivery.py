@@ -16,6 +16,19 @@ import pandas as pd
 FEED_COLUMNS = ["line_id", "batch_seq", "arrived_at", "sent_at", "value"]
 
 
+def _earliest(pdf: pd.DataFrame) -> pd.DataFrame:
+    if len(pdf) == 1:
+        return pdf
+    arrived = pdf["arrived_at"]
+    if arrived.isna().all():
+        pick = pdf["batch_seq"].to_numpy().argmin()
+    else:
+        first = arrived.min()
+        tied = pdf[arrived == first]
+        pick = pdf.index.get_loc(tied["batch_seq"].idxmin())
+    return pdf.iloc[[pick]]
+
+
 def keep_first(key, chunks, state):
     if state.exists:
         for _ in chunks:
@@ -25,14 +38,8 @@ def keep_first(key, chunks, state):
     for pdf in chunks:
         if len(pdf) == 0:
             continue
-        ordered = pdf.sort_values(["arrived_at", "batch_seq"], kind="mergesort", na_position="last")
-        row = ordered.iloc[:1]
-        if best is None:
-            best = row
-        else:
-            both = pd.concat([best, row]).sort_values(["arrived_at", "batch_seq"], kind="mergesort",
-                                                      na_position="last")
-            best = both.iloc[:1]
+        row = _earliest(pdf)
+        best = row if best is None else _earliest(pd.concat([best, row], ignore_index=True))
     state.update((True,))
     if best is not None:
         yield best[FEED_COLUMNS]

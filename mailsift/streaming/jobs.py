@@ -84,7 +84,9 @@ class _Prepared:
 
     def __init__(self, batch: DataFrame, index: dict, quarantine: str | None, epoch: int,
                  require_label: bool):
-        v = feed.validate(batch, keep=["line_id", "batch_seq"])
+        # the micro-batch is computed once: its plan holds the keyed dedup state
+        self.batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        v = feed.validate(self.batch, keep=["line_id", "batch_seq"])
         v = v.withColumn("label", label_of(F.col("category"), index))
         if require_label:
             v = v.withColumn("reason", F.when(F.col("reason").isNull() & F.col("label").isNull(),
@@ -105,6 +107,7 @@ class _Prepared:
 
     def release(self) -> None:
         self.rows.unpersist()
+        self.batch.unpersist()
 
 
 def feed_message(col):
@@ -158,7 +161,9 @@ class TrainHandler:
             batches = p.batches()
             if not batches:
                 return
-            vecs = p.vectors(self.d).persist(StorageLevel.MEMORY_AND_DISK)
+            vecs = p.vectors(self.d)
+            if self.kind == "kmeans":  # one pass per logical batch
+                vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 {"gaussian_nb": self._nb, "pa": self._linear, "sgd": self._linear,
                  "kmeans": self._kmeans}[self.kind](vecs, batches)
@@ -269,6 +274,7 @@ class BatchSummaryHandler:
         self.summary_dir = summary_dir
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         lines = batch.groupBy("batch_seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
         v = feed.validate(batch, keep=["line_id", "batch_seq"]).groupBy("batch_seq").agg(
             F.sum(F.col("reason").isNull().cast("bigint")).cast("bigint").alias("n_valid"),
@@ -278,6 +284,7 @@ class BatchSummaryHandler:
             F.coalesce("n_rejects", F.lit(0)).cast("bigint").alias("n_rejects"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_seq").parquet(self.summary_dir))
+        batch.unpersist()
 
 
 # ------------------------------------------------------------------ models

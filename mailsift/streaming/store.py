@@ -2,8 +2,10 @@
 
 Layout under a store root::
 
-    <root>/<kind>/state/version=<batch_id>/            one Parquet table per version: the model state
-    <root>/<kind>/meta/version=<batch_id>/meta.json   its metadata record, written after the state
+    <root>/<kind>/state/v<first>-<last>/               Parquet table of the states of versions
+                                                      first..last, with a ``version`` column
+    <root>/<kind>/meta/version=<batch_id>/meta.json   one metadata record per version, written
+                                                      after the state, naming its segment
 
 The metadata folder reads as a JSON table with ``spark.read.json``.
 
@@ -20,6 +22,7 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 META_SCHEMA = "kind string, batch_id bigint, batches_seen bigint, rows_seen bigint, config string"
 
@@ -32,8 +35,8 @@ class ModelStore:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _state_path(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self.root, kind, "state", f"version={int(batch_id)}")
+    def _segment_path(self, kind: str, segment: str) -> str:
+        return os.path.join(self.root, kind, "state", segment)
 
     def _meta_root(self, kind: str) -> str:
         return os.path.join(self.root, kind, "meta")
@@ -42,34 +45,33 @@ class ModelStore:
         return os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "meta.json")
 
     def write(self, kind: str, batch_id: int, state: DataFrame, batches_seen: int, rows_seen: int,
-              config: dict) -> dict:
-        """Write the state table of one version, then its metadata; returns the metadata."""
-        meta_file = self._meta_file(kind, batch_id)
-        # a rewritten version is incomplete until its new metadata lands
-        self._fs.delete(self._path(meta_file), False)
-        state.coalesce(1).write.mode("overwrite").parquet(self._state_path(kind, batch_id))
-        return self._write_meta(kind, batch_id, batches_seen, rows_seen, config)
+              config: dict) -> None:
+        """Write one version's state table, then its metadata."""
+        self.write_many(kind, state.withColumn("version", F.lit(int(batch_id)).cast("bigint")),
+                        [(batch_id, batches_seen, rows_seen)], config)
 
     def write_many(self, kind: str, states: DataFrame, metas: list[tuple[int, int, int]], config: dict) -> None:
-        """Write several versions at once: ``states`` has a ``version`` column (the batch id).
+        """Write several versions: ``states`` carries a ``version`` column (the batch id).
 
-        ``metas`` lists ``(batch_id, batches_seen, rows_seen)``. The states go
-        out in one job with dynamic partition overwrite, so only these
-        versions' folders are replaced; each metadata record follows, in order.
+        ``metas`` lists ``(batch_id, batches_seen, rows_seen)`` in batch order.
+        The states of these versions form one segment, written in one job
+        (they are model-sized); then each version's metadata follows, naming
+        the segment. Rewriting the same versions rewrites the same segment.
         """
         if not metas:
             return
         for b, _, _ in metas:
             self._fs.delete(self._path(self._meta_file(kind, b)), False)
-        (states.repartition("version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(os.path.join(self.root, kind, "state")))
+        segment = f"v{int(metas[0][0])}-{int(metas[-1][0])}"
+        states.coalesce(1).write.mode("overwrite").parquet(self._segment_path(kind, segment))
         for b, seen, rows in metas:
-            self._write_meta(kind, b, seen, rows, config)
+            self._write_meta(kind, b, seen, rows, config, segment)
 
-    def _write_meta(self, kind: str, batch_id: int, batches_seen: int, rows_seen: int, config: dict) -> dict:
+    def _write_meta(self, kind: str, batch_id: int, batches_seen: int, rows_seen: int, config: dict,
+                    segment: str) -> dict:
         meta_file = self._meta_file(kind, batch_id)
         meta = {"kind": kind, "batch_id": int(batch_id), "batches_seen": int(batches_seen),
-                "rows_seen": int(rows_seen), "config": json.dumps(config, sort_keys=True)}
+                "rows_seen": int(rows_seen), "config": json.dumps(config, sort_keys=True), "segment": segment}
         tmp = self._path(meta_file + ".tmp")
         out = self._fs.create(tmp, True)
         out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
@@ -110,11 +112,25 @@ class ModelStore:
         return found[-1] if found else None
 
     def read_versions(self, kind: str) -> DataFrame:
-        """Every complete version's state in one table, with its ``version`` column."""
-        done = [m["batch_id"] for m in self.versions(kind)]
-        root = os.path.join(self.root, kind, "state")
-        return self.spark.read.option("basePath", root).parquet(
-            *[os.path.join(root, f"version={b}") for b in done])
+        """Every complete version's state in one table, with its ``version`` column.
+
+        Each version is read from the segment its metadata names (a version
+        rewritten later lives in a newer segment).
+        """
+        metas = self.versions(kind)
+        parts = []
+        for seg in sorted({m["segment"] for m in metas}):
+            vs = [m["batch_id"] for m in metas if m["segment"] == seg]
+            parts.append(self.spark.read.parquet(self._segment_path(kind, seg)).where(F.col("version").isin(vs)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._state_path(kind, batch_id))
+        """The state of one complete version (without its ``version`` column)."""
+        meta = next((m for m in self.versions(kind) if m["batch_id"] == int(batch_id)), None)
+        if meta is None:
+            raise ValueError(f"no complete version {batch_id} of {kind}")
+        seg = self.spark.read.parquet(self._segment_path(kind, meta["segment"]))
+        return seg.where(F.col("version") == int(batch_id)).drop("version")
