@@ -3,8 +3,8 @@
 The feed lands as Parquet files of ``(line_id, batch_seq, arrived_at, sent_at,
 value)`` rows, one or more files per arrival interval. :func:`feed_stream`
 reads it with a fixed schema and drops replayed lines with keyed streaming
-state (the first delivery of a ``line_id`` wins; the state store is
-partitioned by key). Each micro-batch then goes to a ``foreachBatch`` handler
+state (the first delivery of a ``line_id`` wins; the state is a bitmap of
+delivered ids per id range, partitioned by range). Each micro-batch then goes to a ``foreachBatch`` handler
 that works on ordinary DataFrames:
 
 * :class:`IngestHandler` writes valid messages and rejects,
@@ -50,18 +50,21 @@ ORDER = ["line_id", "pos"]
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed as a stream, with replayed lines dropped.
 
-    Deduplication is keyed state on ``line_id``
+    Deduplication is keyed streaming state
     (:func:`mailsift.streaming.first_delivery.keep_first`): a line's first
     delivery wins even when its copies share a micro-batch, and every id ever
-    seen is remembered in the state store, partitioned by key.
+    delivered is remembered, one bit per id, in state partitioned by id range.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     s = reader.parquet(path).select(*first_delivery.FEED_COLUMNS)
+    size = first_delivery.RANGE
+    # floor(line_id / RANGE) in exact integer arithmetic, negative ids included
+    line_range = ((F.col("line_id") - F.pmod(F.col("line_id"), F.lit(size))) / F.lit(size)).cast("bigint")
     fn = first_delivery.keep_first
-    return s.groupBy("line_id").applyInPandasWithState(
-        fn, FEED_SCHEMA, "seen boolean", "append", "NoTimeout")
+    return s.withColumn(first_delivery.RANGE_COLUMN, line_range).groupBy(first_delivery.RANGE_COLUMN) \
+        .applyInPandasWithState(fn, FEED_SCHEMA, first_delivery.STATE_SCHEMA, "append", "NoTimeout")
 
 
 def run_stream(stream: DataFrame, handler: Callable, checkpoint: str, available_now: bool = True,
@@ -102,8 +105,13 @@ class _Prepared:
         return sorted(int(r["batch_seq"]) for r in self.good.select("batch_seq").distinct().collect())
 
     def vectors(self, d: int) -> DataFrame:
+        """Hashed vectors keyed by ``(line_id, pos, batch_seq, label)``.
+
+        Records are hash-partitioned by ``line_id`` once, which both
+        featurization aggregations (by key and bucket, then by key) reuse.
+        """
         m = self.good.select(*ORDER, "batch_seq", "label", feed_message(F.col("message")).alias("message"))
-        return feat.hash_features(m, d, key_cols=(*ORDER, "batch_seq", "label"))
+        return feat.hash_features(m.repartition("line_id"), d, key_cols=(*ORDER, "batch_seq", "label"))
 
     def release(self) -> None:
         self.rows.unpersist()
