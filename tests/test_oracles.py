@@ -14,6 +14,8 @@ TABLES = ["mail_archive", "train_feed", "score_feed", "stop_words", "label_map"]
 def norm(v):
     if isinstance(v, float):
         return round(v + 0.0, 6)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
