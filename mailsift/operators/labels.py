@@ -24,17 +24,20 @@ def with_label(df: DataFrame, index: Mapping[str, int], category_col: str = "cat
     return df.withColumn("label", label_of(F.col(category_col), index))
 
 
-def frequency_index(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def frequency_index(df: DataFrame, group_cols: Sequence[str] = (), keep_empty: bool = False) -> DataFrame:
     """Rank normalized categories by message count, most frequent first.
 
     Returns ``(*group_cols, category, n, label)`` where ``label`` is the 0-based
-    rank by ``n`` descending, ties by category. Empty and null categories are
-    left out. The ranking window runs over the already aggregated counts, whose
-    size is the number of distinct categories per group.
+    rank by ``n`` descending, ties by category. Null categories are left out,
+    and empty ones too unless ``keep_empty``. The ranking window runs over the
+    already aggregated counts, whose size is the number of distinct categories
+    per group.
     """
     norm = df.select(*group_cols, normalize_category(F.col("category")).alias("category"))
+    present = F.col("category").isNotNull() if keep_empty else (
+        F.col("category").isNotNull() & (F.col("category") != ""))
     counts = (
-        norm.where(F.col("category").isNotNull() & (F.col("category") != ""))
+        norm.where(present)
         .groupBy(*group_cols, "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import (
-    CLUSTER_STOP_LIST, ascii_tokens, drop_words, remove_stop_words as strip_stop_words,
+    CLUSTER_STOP_LIST, ascii_tokens, drop_words, normalize_category, remove_stop_words as strip_stop_words,
     whitespace_tokens, word_tokens,
 )
 from mailsift.functions.vectors import to_dense
@@ -693,3 +693,38 @@ def spam_by_mailbox(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.sum(F.col("prediction").cast("bigint")).cast("bigint").alias("n_spam"),
     ).withColumn("share", F.col("n_spam") / F.col("n"))
+
+
+# ------------------------------------------------------------ data quality and trends
+
+
+def category_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw category spelling with its normalized form, fixed label and message count.
+
+    Shows which case, white-space and junk variants reach the label index and
+    which are left unlabelled; a null category is one row with nulls.
+    """
+    a = Archive(spark, base_dir)
+    m = a.messages().select("category", "label")
+    return m.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.first("label").alias("label")
+    ).select("category", normalize_category(F.col("category")).alias("normalized"), "label", "n")
+
+
+def daily_spam_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC delivery day: messages, labelled messages, spam among them and its share.
+
+    Messages without a delivery time form the row with a null day.
+    """
+    index = label_index(spark, base_dir)
+    m = archive_messages(spark, base_dir, "received_at", "category").withColumn(
+        "label", label_of(F.col("category"), index))
+    day = F.to_date(F.col("received_at")).alias("day")
+    agg = m.groupBy(day).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count("label").cast("bigint").alias("n_labelled"),
+        F.sum((F.col("label") == F.lit(index.get("spam", 1))).cast("bigint")).cast("bigint").alias("n_spam"),
+    )
+    return agg.select("day", "n", "n_labelled", F.coalesce("n_spam", F.lit(0)).cast("bigint").alias("n_spam"),
+                      F.when(F.col("n_labelled") > 0, F.coalesce("n_spam", F.lit(0)) / F.col("n_labelled"))
+                      .alias("spam_share"))

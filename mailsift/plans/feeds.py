@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import normalize_category, remove_stop_words
+from mailsift.functions.text import remove_stop_words
 from mailsift.operators.labels import frequency_index, label_of
 from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import vocabulary
@@ -117,7 +117,7 @@ def index_labels_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency-ordered label index of each scoring batch against the fixed index."""
     idx = label_index(spark, base_dir)
     m = valid_messages(spark, base_dir, "score_feed")
-    per = frequency_index(m.select("batch_seq", "category"), ["batch_seq"])
+    per = frequency_index(m.select("batch_seq", "category"), ["batch_seq"], keep_empty=True)
     fixed = label_of(F.col("category"), idx)
     return per.select(
         "batch_seq", "category", "n", F.col("label").alias("batch_label"), fixed.alias("fixed_label"),
@@ -132,6 +132,3 @@ def label_balance_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("label").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
     return per.withColumn("n_total", F.sum("n").over(w).cast("bigint"))
 
-
-def normalized_category(col):
-    return normalize_category(col)
