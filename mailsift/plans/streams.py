@@ -61,20 +61,21 @@ def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir:
 
 
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
-    """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version."""
-    parts = []
-    for m in store.versions(kind):
-        st = store.read_state(kind, m["batch_id"])
-        parts.append(st.select(F.lit(m["batch_id"]).cast("bigint").alias("batch_seq"),
-                               F.lit(m["batches_seen"]).cast("bigint").alias("batches_seen"),
-                               F.lit(m["rows_seen"]).cast("bigint").alias("rows_seen"), "weights", "intercept"))
-    if not parts:
-        return store.spark.createDataFrame(
-            [], "batch_seq bigint, batches_seen bigint, rows_seen bigint, weights array<double>, intercept double")
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+    """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version.
+
+    One listing of the metadata and one read of the state segments; the
+    metadata table has one row per version.
+    """
+    metas = store.versions(kind)
+    schema = "batch_seq bigint, batches_seen bigint, rows_seen bigint, weights array<double>, intercept double"
+    if not metas:
+        return store.spark.createDataFrame([], schema)
+    meta = store.spark.createDataFrame(
+        [(m["batch_id"], m["batches_seen"], m["rows_seen"]) for m in metas],
+        "version bigint, batches_seen bigint, rows_seen bigint")
+    st = store.read_versions(kind, metas)
+    return st.join(F.broadcast(meta), "version").select(
+        F.col("version").alias("batch_seq"), "batches_seen", "rows_seen", "weights", "intercept")
 
 
 def nb_final_state(store: ModelStore) -> DataFrame:

@@ -79,23 +79,23 @@ class ModelStore:
         self._fs.rename(tmp, self._path(meta_file))
         return meta
 
+    def complete_ids(self, kind: str) -> list[int]:
+        """Batch ids of the complete versions, from one listing (no file is read)."""
+        pattern = self._path(os.path.join(self._meta_root(kind), "version=*", "meta.json"))
+        found = self._fs.globStatus(pattern) or []
+        return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found)
+
+    def _read_meta(self, kind: str, batch_id: int) -> dict:
+        stream = self._fs.open(self._path(self._meta_file(kind, batch_id)))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
     def versions(self, kind: str) -> list[dict]:
-        """Metadata of every complete version, by batch id (read from the file listing)."""
-        root = self._path(self._meta_root(kind))
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in self._fs.listStatus(root):
-            f = self._path(st.getPath(), "meta.json")
-            if not self._fs.exists(f):
-                continue
-            stream = self._fs.open(f)
-            try:
-                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            out.append(json.loads(text))
-        return sorted(out, key=lambda m: m["batch_id"])
+        """Metadata of every complete version, by batch id."""
+        return [self._read_meta(kind, b) for b in self.complete_ids(kind)]
 
     def metadata(self, kind: str) -> DataFrame:
         """All complete versions of ``kind``: ``(kind, batch_id, batches_seen, rows_seen, config)``."""
@@ -105,19 +105,25 @@ class ModelStore:
 
     def latest(self, kind: str, below: int | None = None, batches_seen: int | None = None):
         """Metadata of the newest complete version, optionally below a batch id or with a
-        given ``batches_seen``; None when there is none."""
-        found = [m for m in self.versions(kind)
-                 if (below is None or m["batch_id"] < below)
-                 and (batches_seen is None or m["batches_seen"] == batches_seen)]
-        return found[-1] if found else None
-
-    def read_versions(self, kind: str) -> DataFrame:
+        given ``batches_seen``; None when there is none. Reads one metadata record
+        unless a ``batches_seen`` has to be matched."""
+        ids = [b for b in self.complete_ids(kind) if below is None or b < below]
+        if batches_seen is None:
+            return self._read_meta(kind, ids[-1]) if ids else None
+        for b in reversed(ids):
+            m = self._read_meta(kind, b)
+            if m["batches_seen"] == batches_seen:
+                return m
+        return None
+
+    def read_versions(self, kind: str, metas: list[dict] | None = None) -> DataFrame:
         """Every complete version's state in one table, with its ``version`` column.
 
         Each version is read from the segment its metadata names (a version
-        rewritten later lives in a newer segment).
+        rewritten later lives in a newer segment). ``metas`` may pass a listing
+        already made.
         """
-        metas = self.versions(kind)
+        metas = self.versions(kind) if metas is None else metas
         parts = []
         for seg in sorted({m["segment"] for m in metas}):
             vs = [m["batch_id"] for m in metas if m["segment"] == seg]
@@ -129,8 +135,8 @@ class ModelStore:
 
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
         """The state of one complete version (without its ``version`` column)."""
-        meta = next((m for m in self.versions(kind) if m["batch_id"] == int(batch_id)), None)
-        if meta is None:
+        if int(batch_id) not in self.complete_ids(kind):
             raise ValueError(f"no complete version {batch_id} of {kind}")
+        meta = self._read_meta(kind, batch_id)
         seg = self.spark.read.parquet(self._segment_path(kind, meta["segment"]))
         return seg.where(F.col("version") == int(batch_id)).drop("version")
