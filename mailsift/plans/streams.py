@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import naive_bayes as nb
+from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import score_archive, spam_by_mailbox
 from mailsift.session import scratch_dir
 from mailsift.sources.tables import label_index, table_glob
@@ -125,10 +126,10 @@ def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFram
     p = _paths(work_dir)
     jobs.run_stream(jobs.feed_stream(spark, feed_dir), jobs.BatchSummaryHandler(p["summary"]), p["checkpoint"])
     s = spark.read.schema("n_lines bigint, n_valid bigint, n_rejects bigint, batch_seq bigint").parquet(p["summary"])
-    # one row per batch: the window ranks the small summary table, not the feed
-    w = Window.orderBy("batch_seq")
-    return s.where(F.col("n_lines") > 0).select(
-        "batch_seq", F.row_number().over(w).cast("bigint").alias("seq"), "n_lines", "n_valid", "n_rejects")
+    # the batch count grows for as long as the stream runs: rank with a global sort, not one window task
+    ranked = dense_rank_index(s.where(F.col("n_lines") > 0), [], [F.col("batch_seq").asc()], "seq")
+    return ranked.select("batch_seq", (F.col("seq") + 1).cast("bigint").alias("seq"), "n_lines", "n_valid",
+                         "n_rejects")
 
 
 # ------------------------------------------------------------------ jobs over the feed tables
