@@ -728,3 +728,11 @@ def daily_spam_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.select("day", "n", "n_labelled", F.coalesce("n_spam", F.lit(0)).cast("bigint").alias("n_spam"),
                       F.when(F.col("n_labelled") > 0, F.coalesce("n_spam", F.lit(0)) / F.col("n_labelled"))
                       .alias("spam_share"))
+
+
+def porter_stems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Porter stems of every message's word tokens, in order (repeats kept; empty list without tokens)."""
+    from mailsift.operators.stemming import stem_tokens
+
+    m = archive_messages(spark, base_dir, "message")
+    return stem_tokens(m, "msg_id", word_tokens(F.col("message")), "porter")
