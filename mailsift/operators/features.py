@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.murmur import with_murmur3
 from mailsift.functions.text import ascii_tokens, drop_words, word_tokens
-from mailsift.functions.vectors import VECTOR_TYPE, empty_vector, l2_normalize, sq_norm
+from mailsift.functions.vectors import l2_normalize, sq_norm
 
 DEFAULT_BUCKETS = 100
 
@@ -120,9 +120,3 @@ def term_stats(df: DataFrame, group_cols: Iterable[str] = (), text_col: str = "m
         F.sum("tf").cast("bigint").alias("term_freq"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")
     )
 
-
-def empty_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", empty_vector())
-
-
-VECTOR_SCHEMA = VECTOR_TYPE

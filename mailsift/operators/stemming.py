@@ -15,11 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions import porter
+from mailsift.functions import porter, snowball
 
 cloudpickle.register_pickle_by_value(porter)
+cloudpickle.register_pickle_by_value(snowball)
 
-STEMMERS = {"porter": porter.stem}
+STEMMERS = {"porter": porter.stem, "snowball": snowball.stem}
 
 
 def _stem_batches(batches, name: str):

@@ -20,14 +20,13 @@ import json
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import (
     CLUSTER_STOP_LIST, ascii_tokens, drop_words, normalize_category, remove_stop_words as strip_stop_words,
     whitespace_tokens, word_tokens,
 )
-from mailsift.functions.vectors import to_dense
 from mailsift.operators import features as feat
 from mailsift.operators import kmeans as km
 from mailsift.operators import linear as lin
@@ -736,3 +735,11 @@ def porter_stems(spark: SparkSession, base_dir: str) -> DataFrame:
 
     m = archive_messages(spark, base_dir, "message")
     return stem_tokens(m, "msg_id", word_tokens(F.col("message")), "porter")
+
+
+def snowball_stems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snowball English stems of every message's word tokens, in order (repeats kept)."""
+    from mailsift.operators.stemming import stem_tokens
+
+    m = archive_messages(spark, base_dir, "message")
+    return stem_tokens(m, "msg_id", word_tokens(F.col("message")), "snowball")

@@ -2,6 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from mailsift.functions import snowball
 from mailsift.functions.porter import stem
 from mailsift.operators.stemming import stem_tokens
 from mailsift.plans import archive
@@ -32,3 +33,22 @@ def test_archive_stems_match_direct_stemming(spark, odd_dir):
     bad = [r["msg_id"] for r in msgs
            if got[r["msg_id"]] != [stem(t) for t in re.findall(r"[^\W]{2,}", r["message"].lower())]]
     assert not bad
+
+
+# Snowball English stems of the same kind of words, worked from the published rules.
+SNOWBALL = {"caresses": "caress", "ponies": "poni", "hopping": "hop", "relational": "relat", "ties": "tie",
+            "fairly": "fair", "generously": "generous", "skies": "sky", "consolingly": "consol",
+            "knightly": "knight", "cried": "cri", "kiwis": "kiwi", "innings": "inning", "dying": "die",
+            "generation": "generat", "luxuriating": "luxuri", "conspiracy": "conspiraci"}
+
+
+def test_snowball_golden_words():
+    assert {w: snowball.stem(w) for w in SNOWBALL} == SNOWBALL
+
+
+def test_archive_snowball_stems_match_direct_stemming(spark, odd_dir):
+    got = {r["msg_id"]: r["stems"] for r in archive.snowball_stems(spark, odd_dir).collect()}
+    msgs = archive.Archive(spark, odd_dir).messages().select("msg_id", "message").collect()
+    bad = [r["msg_id"] for r in msgs
+           if got[r["msg_id"]] != [snowball.stem(t) for t in re.findall(r"[^\W]{2,}", r["message"].lower())]]
+    assert not bad
