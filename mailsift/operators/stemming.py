@@ -10,6 +10,8 @@ the planner (AQE broadcasts it only when it is actually small).
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from mailsift.functions import porter, snowball
 
+# the per-token helpers and the batch function below travel to the workers by value
 cloudpickle.register_pickle_by_value(porter)
 cloudpickle.register_pickle_by_value(snowball)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEMMERS = {"porter": porter.stem, "snowball": snowball.stem}
 
