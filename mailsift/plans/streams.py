@@ -64,8 +64,8 @@ def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir:
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
     """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version.
 
-    One listing of the metadata and one read of the state segments; the
-    metadata table has one row per version.
+    One listing of the metadata and one read of the state segments, joined
+    on the version (one metadata row per version; the planner picks the join).
     """
     metas = store.versions(kind)
     schema = "batch_seq bigint, batches_seen bigint, rows_seen bigint, weights array<double>, intercept double"
@@ -75,7 +75,7 @@ def linear_versions(store: ModelStore, kind: str) -> DataFrame:
         [(m["batch_id"], m["batches_seen"], m["rows_seen"]) for m in metas],
         "version bigint, batches_seen bigint, rows_seen bigint")
     st = store.read_versions(kind, metas)
-    return st.join(F.broadcast(meta), "version").select(
+    return st.join(meta, "version").select(
         F.col("version").alias("batch_seq"), "batches_seen", "rows_seen", "weights", "intercept")
 
 

@@ -109,3 +109,22 @@ def test_learning_curve_ends_at_the_full_model(spark, sf01):
     assert [r["batch_id"] for r in curve] == [0, 1, 2, 3]
     assert curve[-1]["accuracy"] == pytest.approx(full)
     assert curve[0]["rows_seen"] < curve[-1]["rows_seen"]
+
+
+def test_dense_rank_index_with_groups_spanning_many_partitions(spark):
+    # made-up rows for the test: one group spread over every range partition, small groups around it
+    rows = [("m", i, f"x{i:05d}") for i in range(3000)] + [(g, i, f"y{i}") for g in ("a", "z") for i in range(5)]
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "g string, score int, term string").repartition(4)
+        out = ranking.dense_rank_index(df, ["g"], [F.col("score").asc()], "idx")
+        got = out.collect()
+        n_parts = df.orderBy("g", "score").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert n_parts > 2
+    pos = {(r["g"], r["score"]): r["idx"] for r in got}
+    assert [pos[("m", i)] for i in range(3000)] == list(range(3000))
+    assert [pos[("a", i)] for i in range(5)] == list(range(5)) and [pos[("z", i)] for i in range(5)] == list(range(5))
