@@ -199,16 +199,38 @@ class GaussianNBModel:
 # ----------------------------------------------------------- batch-by-batch state
 
 
+def class_sums(examples: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One aggregation: per (group, label, idx) the sum and sum of squares of the cells.
+
+    Every example also adds a count cell at idx -1 (value 1), so that row's
+    ``s1`` is the class count; the result has groups x labels x (d + 1) rows.
+    """
+    count_cell = F.array(F.struct(F.lit(-1).alias("idx"), F.lit(1.0).alias("val")))
+    cells = examples.select(*group_cols, "label", F.inline(F.concat(F.col("features"), count_cell)))
+    return cells.groupBy(*group_cols, "label", "idx").agg(
+        F.sum("val").alias("s1"), F.sum(F.col("val") * F.col("val")).alias("s2"))
+
+
 def moments_by_batch(examples: DataFrame, d: int, batch_col: str) -> dict[int, dict]:
-    """One aggregation for every batch: ``{batch: {(label, idx): (n, mean, m2)}}``.
+    """Every batch's moments from one aggregation: ``{batch: {(label, idx): (n, mean, m2)}}``.
 
-    The result has batches x labels x buckets entries: model-sized, fetched
-    to the driver to be folded in batch order.
+    The aggregated sums are model-sized (batches x labels x buckets) and are
+    turned into moments on the driver, to be folded in batch order.
     """
+    sums: dict = {}
+    counts: dict = {}
+    for r in class_sums(examples, [batch_col]).collect():
+        key = (int(r[batch_col]), int(r["label"]))
+        if int(r["idx"]) < 0:
+            counts[key] = int(round(r["s1"]))
+        else:
+            sums[(*key, int(r["idx"]))] = (float(r["s1"]), float(r["s2"]))
     out: dict[int, dict] = {}
-    for r in batch_moments(examples, d, [batch_col]).collect():
-        out.setdefault(int(r[batch_col]), {})[(int(r["label"]), int(r["idx"]))] = (
-            int(r["n"]), float(r["mean"]), float(r["m2"]))
+    for (b, label), n in counts.items():
+        per = out.setdefault(b, {})
+        for idx in range(d):
+            s1, s2 = sums.get((b, label, idx), (0.0, 0.0))
+            per[(label, idx)] = (n, s1 / n, max(s2 - s1 * s1 / n, 0.0))
     return out
 
 
