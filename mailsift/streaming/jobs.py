@@ -166,17 +166,21 @@ class TrainHandler:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=self.kind != "kmeans")
         try:
-            batches = p.batches()
-            if not batches:
-                return
             vecs = p.vectors(self.d)
             if self.kind == "kmeans":  # one pass per logical batch
-                vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                {"gaussian_nb": self._nb, "pa": self._linear, "sgd": self._linear,
-                 "kmeans": self._kmeans}[self.kind](vecs, batches)
-            finally:
-                vecs.unpersist()
+                batches = p.batches()
+                if batches:
+                    vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
+                    try:
+                        self._kmeans(vecs, batches)
+                    finally:
+                        vecs.unpersist()
+            elif self.kind == "gaussian_nb":
+                self._nb(vecs)
+            else:
+                first = p.good.agg(F.min("batch_seq").alias("b")).first()["b"]
+                if first is not None:
+                    self._linear(vecs, int(first))
         finally:
             p.release()
 
@@ -185,14 +189,19 @@ class TrainHandler:
         seen = (meta["batches_seen"], meta["rows_seen"]) if meta else (0, 0)
         return meta, seen
 
-    def _nb(self, vecs: DataFrame, batches: list[int]) -> None:
+    def _nb(self, vecs: DataFrame) -> None:
         """One aggregation for all batches of the micro-batch; the moment tables
-        (labels x buckets per batch) are merged in order on the driver."""
+        (labels x buckets per batch) are merged in order on the driver. The
+        batches are those the aggregation finds (empty ones are not counted)."""
+        per = nb.moments_by_batch(vecs, self.d, "batch_seq")
+        batches = sorted(per)
+        if not batches:
+            return
         meta, (bs, rs) = self._previous(batches[0])
         start = {} if meta is None else nb.state_from_rows(
             self.store.read_state(self.kind, meta["batch_id"]).collect())
         rows, metas = [], []
-        for b, state, added in nb.fold(start, nb.moments_by_batch(vecs, self.d, "batch_seq"), batches):
+        for b, state, added in nb.fold(start, per, batches):
             bs, rs = bs + 1, rs + added
             rows += [(b, *r) for r in nb.state_rows(state)]
             metas.append((b, bs, rs))
@@ -200,8 +209,10 @@ class TrainHandler:
             rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")
         self.store.write_many(self.kind, states, metas, self.config())
 
-    def _linear(self, vecs: DataFrame, batches: list[int]) -> None:
-        meta, (bs, rs) = self._previous(batches[0])
+    def _linear(self, vecs: DataFrame, first: int) -> None:
+        """One sequential pass over every batch of the micro-batch, starting from the newest
+        complete version below the first; the batches are the segments the pass reports."""
+        meta, (bs, rs) = self._previous(first)
         if meta is None:
             start = lin.LinearModel.zero(self.d)
         else:
@@ -211,7 +222,7 @@ class TrainHandler:
         by_batch = {int(r["segment"]): r for r in out}
         model = start
         rows, metas = [], []
-        for b in batches:
+        for b in sorted(by_batch):
             r = by_batch[b]
             n = int(r["n_rows"])
             model = lin.LinearModel(list(r["weights"]), float(r["intercept"]), model.t + n, model.rows_seen + n)
