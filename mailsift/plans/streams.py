@@ -125,7 +125,8 @@ def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFram
     """What each non-empty batch of the feed holds, with its 1-based rank among such batches."""
     p = _paths(work_dir)
     jobs.run_stream(jobs.feed_stream(spark, feed_dir), jobs.BatchSummaryHandler(p["summary"]), p["checkpoint"])
-    s = spark.read.schema("n_lines bigint, n_valid bigint, n_rejects bigint, batch_seq bigint").parquet(p["summary"])
+    parts = read_epochs(spark, p["summary"], "batch_seq bigint, n_lines bigint, n_valid bigint, n_rejects bigint")
+    s = parts.groupBy("batch_seq").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_lines", "n_valid", "n_rejects")])
     # the batch count grows for as long as the stream runs: rank with a global sort, not one window task
     ranked = dense_rank_index(s.where(F.col("n_lines") > 0), [], [F.col("batch_seq").asc()], "seq")
     return ranked.select("batch_seq", (F.col("seq") + 1).cast("bigint").alias("seq"), "n_lines", "n_valid",

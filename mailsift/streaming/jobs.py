@@ -287,23 +287,29 @@ class ScoreHandler:
 
 
 class BatchSummaryHandler:
-    """Per logical batch: distinct lines, valid records and rejects."""
+    """Per logical batch: distinct lines, valid records and rejects.
+
+    Counts are written per micro-batch (overwritten on replay) and summed per
+    batch when read, so a batch whose files land across two triggers still
+    counts every line once.
+    """
 
     def __init__(self, summary_dir: str):
         self.summary_dir = summary_dir
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        lines = batch.groupBy("batch_seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-        v = feed.validate(batch, keep=["line_id", "batch_seq"]).groupBy("batch_seq").agg(
-            F.sum(F.col("reason").isNull().cast("bigint")).cast("bigint").alias("n_valid"),
-            F.sum(F.col("reason").isNotNull().cast("bigint")).cast("bigint").alias("n_rejects"))
-        out = lines.join(v, "batch_seq", "left").select(
-            "batch_seq", "n_lines", F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
-            F.coalesce("n_rejects", F.lit(0)).cast("bigint").alias("n_rejects"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_seq").parquet(self.summary_dir))
-        batch.unpersist()
+        try:
+            lines = batch.groupBy("batch_seq").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+            v = feed.validate(batch, keep=["line_id", "batch_seq"]).groupBy("batch_seq").agg(
+                F.sum(F.col("reason").isNull().cast("bigint")).cast("bigint").alias("n_valid"),
+                F.sum(F.col("reason").isNotNull().cast("bigint")).cast("bigint").alias("n_rejects"))
+            out = lines.join(v, "batch_seq", "left").select(
+                "batch_seq", "n_lines", F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
+                F.coalesce("n_rejects", F.lit(0)).cast("bigint").alias("n_rejects"))
+            out.write.mode("overwrite").parquet(_epoch_path(self.summary_dir, epoch))
+        finally:
+            batch.unpersist()
 
 
 # ------------------------------------------------------------------ models
