@@ -3,11 +3,12 @@
 Plan shape of :func:`hash_counts` on a table of messages already partitioned by
 ``msg_id`` (as :func:`mailsift.sources.tables.archive_messages` returns):
 
-    explode_outer(tokens) -> murmur3 per token -> groupBy(msg_id, idx) -> groupBy(msg_id)
+    explode_outer(tokens) -> groupBy(msg_id, token).count() -> murmur3 per distinct token
+    -> groupBy(msg_id, idx) -> groupBy(msg_id)
 
-Both aggregations are satisfied by the input's ``HashPartitioning(msg_id)``,
+All three aggregations are satisfied by the input's ``HashPartitioning(msg_id)``,
 so featurization adds no shuffle of its own, and a message never leaves its
-task. Token hashing is evaluated once per token occurrence, in the JVM.
+task. Token hashing runs in the JVM, once per distinct token of a message.
 Messages without tokens, or whose bucket sums all cancel, keep their row with
 an empty vector.
 """
@@ -27,9 +28,13 @@ DEFAULT_BUCKETS = 100
 
 
 def token_hashes(df: DataFrame, key_cols: list[str], tokens_col: str) -> DataFrame:
-    """One row per token occurrence with its signed hash; a message without tokens keeps one row with a null hash."""
+    """``(*key_cols, __n, __h)``: each distinct token of a message with its count and signed hash.
+
+    A message without tokens keeps one row with a null hash.
+    """
     exploded = df.select(*key_cols, F.explode_outer(tokens_col).alias("__tok"))
-    return with_murmur3(exploded, "__tok", "__h").drop("__tok")
+    counted = exploded.groupBy(*key_cols, "__tok").agg(F.count(F.lit(1)).alias("__n"))
+    return with_murmur3(counted, "__tok", "__h").drop("__tok")
 
 
 def hash_counts(
@@ -49,10 +54,11 @@ def hash_counts(
     if stop_list:
         toks = drop_words(toks, stop_list)
     hashed = token_hashes(df.select(*keys, toks.alias("__tokens")), keys, "__tokens")
+    signed = F.when(F.col("__h") >= 0, F.col("__n")).when(F.col("__h") < 0, -F.col("__n"))
     cells = hashed.select(
         *keys,
         (F.abs(F.col("__h")) % F.lit(d)).cast("int").alias("idx"),
-        F.when(F.col("__h") >= 0, F.lit(1)).when(F.col("__h") < 0, F.lit(-1)).cast("bigint").alias("sgn"),
+        signed.cast("bigint").alias("sgn"),
     )
     summed = cells.groupBy(*keys, "idx").agg(F.sum("sgn").alias("val"))
     cell = F.when(F.col("idx").isNotNull() & (F.col("val") != 0), F.struct("idx", "val"))
