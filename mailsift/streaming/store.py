@@ -2,24 +2,25 @@
 
 Layout under a store root::
 
-    <root>/<kind>/state/v<first>-<last>/               Parquet table of the states of versions
+    <root>/<kind>/state/v<first>-<last>-<id>/         Parquet table of the states of versions
                                                       first..last, with a ``version`` column
-    <root>/<kind>/meta/version=<batch_id>/meta.json   one metadata record per version, written
-                                                      after the state, naming its segment
+    <root>/<kind>/meta/version=<batch_id>/meta.json   one metadata record per version, switched
+                                                      to a new segment by an atomic rename
 
 The metadata folder reads as a JSON table with ``spark.read.json``.
 
 A version counts as complete only once its metadata exists, so a reader that
 asks for "the newest complete version below b" never sees a half-written
-state. Writing a version overwrites that version's folders only, which makes a
-replayed batch idempotent: it recomputes the same state from the same older
-version and writes the same content again.
+state. Segments are immutable: rewriting a version (a replayed batch) writes a
+new segment with the same content, recomputed from the same older version,
+and then switches the version's metadata to it.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,15 @@ class ModelStore:
         """Write several versions: ``states`` carries a ``version`` column (the batch id).
 
         ``metas`` lists ``(batch_id, batches_seen, rows_seen)`` in batch order.
-        The states of these versions form one segment, written in one job
-        (they are model-sized); then each version's metadata follows, naming
-        the segment. Rewriting the same versions rewrites the same segment.
+        The states go to a new segment folder, written in one job (they are
+        model-sized); then each version's metadata is switched to it by an
+        atomic rename. Segments are never rewritten and nothing is deleted, so
+        a reader sees either the old or the new complete version.
         """
         if not metas:
             return
-        for b, _, _ in metas:
-            self._fs.delete(self._path(self._meta_file(kind, b)), False)
-        segment = f"v{int(metas[0][0])}-{int(metas[-1][0])}"
-        states.coalesce(1).write.mode("overwrite").parquet(self._segment_path(kind, segment))
+        segment = f"v{int(metas[0][0])}-{int(metas[-1][0])}-{uuid.uuid4().hex[:12]}"
+        states.coalesce(1).write.mode("errorifexists").parquet(self._segment_path(kind, segment))
         for b, seen, rows in metas:
             self._write_meta(kind, b, seen, rows, config, segment)
 
@@ -72,13 +72,22 @@ class ModelStore:
         meta_file = self._meta_file(kind, batch_id)
         meta = {"kind": kind, "batch_id": int(batch_id), "batches_seen": int(batches_seen),
                 "rows_seen": int(rows_seen), "config": json.dumps(config, sort_keys=True), "segment": segment}
-        tmp = self._path(meta_file + ".tmp")
-        out = self._fs.create(tmp, True)
+        tmp = self._path(f"{meta_file}.{uuid.uuid4().hex[:12]}.tmp")
+        out = self._fs.create(tmp, False)
         out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
         out.close()
-        self._fs.rename(tmp, self._path(meta_file))
+        self._replace(tmp, self._path(meta_file))
         return meta
 
+    def _replace(self, src, dst) -> None:
+        """Atomic rename of ``src`` onto ``dst``, replacing an existing file."""
+        jvm = self.spark.sparkContext._jvm
+        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            dst.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        opts = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(src, dst, opts)
+
     def complete_ids(self, kind: str) -> list[int]:
         """Batch ids of the complete versions, from one listing (no file is read)."""
         pattern = self._path(os.path.join(self._meta_root(kind), "version=*", "meta.json"))
