@@ -4,8 +4,8 @@ Layout under a store root::
 
     <root>/<kind>/state/v<first>-<last>-<id>/         Parquet table of the states of versions
                                                       first..last, with a ``version`` column
-    <root>/<kind>/meta/version=<batch_id>/meta.json   one metadata record per version, switched
-                                                      to a new segment by an atomic rename
+    <root>/<kind>/meta/version=<batch_id>/part-*.json one metadata record per version, naming
+                                                      its segment, written after the state
 
 The metadata folder reads as a JSON table with ``spark.read.json``.
 
@@ -13,7 +13,7 @@ A version counts as complete only once its metadata exists, so a reader that
 asks for "the newest complete version below b" never sees a half-written
 state. Segments are immutable: rewriting a version (a replayed batch) writes a
 new segment with the same content, recomputed from the same older version,
-and then switches the version's metadata to it.
+and then replaces that version's metadata folder to name it.
 """
 
 from __future__ import annotations
@@ -42,9 +42,6 @@ class ModelStore:
     def _meta_root(self, kind: str) -> str:
         return os.path.join(self.root, kind, "meta")
 
-    def _meta_file(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "meta.json")
-
     def write(self, kind: str, batch_id: int, state: DataFrame, batches_seen: int, rows_seen: int,
               config: dict) -> None:
         """Write one version's state table, then its metadata."""
@@ -55,52 +52,37 @@ class ModelStore:
         """Write several versions: ``states`` carries a ``version`` column (the batch id).
 
         ``metas`` lists ``(batch_id, batches_seen, rows_seen)`` in batch order.
-        The states go to a new segment folder, written in one job (they are
-        model-sized); then each version's metadata is switched to it by an
-        atomic rename. Segments are never rewritten and nothing is deleted, so
-        a reader sees either the old or the new complete version.
+        The states go to a new, immutable segment folder in one job (they are
+        model-sized); then one more job writes the metadata records, one
+        partition folder per version, naming that segment. A version without
+        a metadata record is not complete, so readers never see a half-written
+        state; rewriting a version replaces only its own metadata folder.
         """
         if not metas:
             return
         segment = f"v{int(metas[0][0])}-{int(metas[-1][0])}-{uuid.uuid4().hex[:12]}"
         states.coalesce(1).write.mode("errorifexists").parquet(self._segment_path(kind, segment))
-        for b, seen, rows in metas:
-            self._write_meta(kind, b, seen, rows, config, segment)
-
-    def _write_meta(self, kind: str, batch_id: int, batches_seen: int, rows_seen: int, config: dict,
-                    segment: str) -> dict:
-        meta_file = self._meta_file(kind, batch_id)
-        meta = {"kind": kind, "batch_id": int(batch_id), "batches_seen": int(batches_seen),
-                "rows_seen": int(rows_seen), "config": json.dumps(config, sort_keys=True), "segment": segment}
-        tmp = self._path(f"{meta_file}.{uuid.uuid4().hex[:12]}.tmp")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(json.dumps(meta, sort_keys=True).encode("utf-8")))
-        out.close()
-        self._replace(tmp, self._path(meta_file))
-        return meta
-
-    def _replace(self, src, dst) -> None:
-        """Atomic rename of ``src`` onto ``dst``, replacing an existing file."""
-        jvm = self.spark.sparkContext._jvm
-        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            dst.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        opts = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        ctx.rename(src, dst, opts)
+        text = json.dumps(config, sort_keys=True)
+        rows = [(kind, int(b), int(seen), int(n), text, segment, int(b)) for b, seen, n in metas]
+        meta = self.spark.createDataFrame(rows, META_SCHEMA + ", segment string, version bigint")
+        (meta.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").json(self._meta_root(kind)))
 
     def complete_ids(self, kind: str) -> list[int]:
         """Batch ids of the complete versions, from one listing (no file is read)."""
-        pattern = self._path(os.path.join(self._meta_root(kind), "version=*", "meta.json"))
+        pattern = self._path(os.path.join(self._meta_root(kind), "version=*", "part-*"))
         found = self._fs.globStatus(pattern) or []
-        return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found)
+        return sorted({int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found})
 
     def _read_meta(self, kind: str, batch_id: int) -> dict:
-        stream = self._fs.open(self._path(self._meta_file(kind, batch_id)))
+        pattern = self._path(os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "part-*"))
+        found = sorted(st.getPath().toString() for st in (self._fs.globStatus(pattern) or []))
+        stream = self._fs.open(self._path(found[0]))
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text)
+        return json.loads(text.strip().splitlines()[0])
 
     def versions(self, kind: str) -> list[dict]:
         """Metadata of every complete version, by batch id."""

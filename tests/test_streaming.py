@@ -101,7 +101,8 @@ def test_training_versions_skip_empty_batches_and_survive_replay(spark, work):
     assert _versions(store, "pa")[5][0] == 6
     # a crash after the last version's state but before its metadata, then a replay
     last = max(first)
-    os.remove(os.path.join(job, "models", "pa", "meta", f"version={last}", "meta.json"))
+    for f in glob.glob(os.path.join(job, "models", "pa", "meta", f"version={last}", "*part-*")):
+        os.remove(f)
     drop_commits(job, 1)
     store = streams.train(spark, os.path.join(src, "*"), "pa", INDEX, job)
     again = {r["batch_seq"]: (r["weights"], r["intercept"]) for r in streams.linear_versions(store, "pa").collect()}
