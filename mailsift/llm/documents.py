@@ -14,6 +14,8 @@ from mailsift.session import scratch_dir
 #: White space that separates words, in bytes: space, tab, line feed, VT, FF, carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SHINGLE_WORDS = 5
+#: Entries of 8 bytes that may be broadcast: 32 MB of them.
+BROADCAST_ENTRIES = 4_000_000
 
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +35,22 @@ def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi", entries: Column | None = None) -> DataFrame:
+    """``docs`` joined on ``id`` with a written table of far fewer ids.
+
+    If the table has up to ``BROADCAST_ENTRIES`` entries (rows, or the sum of ``entries``), it is
+    sent to every executor and the texts stay where they are; beyond that both sides are shuffled.
+    """
+    size = ids.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return docs.join(F.broadcast(ids) if size <= BROADCAST_ENTRIES else ids, "id", how)
+
+
+def chosen(docs: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` as they are, but only rows whose id is, or with ``left_anti`` is not, in ``ids(id)``."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).cast("long").alias("id"))
+    return with_ids(rows, ids, how).select("row.*")
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit changes about half of the output bits."""
     x = x ^ (x >> np.uint64(30))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected_components
-from mailsift.llm.documents import mixed, shingle_set, text_or_empty, texts, written
+from mailsift.llm.documents import mixed, shingle_set, text_or_empty, texts, with_ids, written
 
 #: 80 values in 20 bands of 4 miss a link at similarity 0.85 about 4 times in ten million.
 PERMUTATIONS = 40
@@ -41,15 +41,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")).where(
         "id is not null")
-    signed = written(docs.mapInArrow(_signatures, "id long, n long, set1 long, set2 long, bands array<long>, "
-                                                  "sketch binary"), "signatures")
+    signed = written(docs.mapInArrow(_signatures, "id long, n long, set1 long, set2 long, bands array<long>"),
+                     "signatures")
     classes = written(signed.where("n > 0").groupBy("set1", "set2", "n").agg(
-        F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
+        F.min("id").alias("class"), F.first("bands").alias("bands")), "classes")
     members = written(_buckets(classes), "buckets")
-    sets = written(
-        members.select(F.col("class").alias("id")).distinct().join(docs, "id")
-        .join(classes.select(F.col("class").alias("id"), "sketch"), "id").mapInArrow(
-            _shingle_sets, "class long, sketch binary, shingles binary"), "shingles")
+    compared = written(members.select(F.col("class").alias("id")).distinct(), "compared")
+    sets = written(with_ids(docs, compared).mapInArrow(
+        _shingle_sets, "class long, sketch binary, shingles binary"), "shingles")
 
     in_block = F.pmod(F.xxhash64("class"), "blocks")
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -100,15 +99,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for data in contents:
             shingles = shingle_set(data)
-            values = min_max_values(shingles)
             rows.append((len(shingles), int(mixed(shingles).sum().view(np.int64)),
                          int(np.bitwise_xor.reduce(mixed(~shingles)).view(np.int64)) if len(shingles) else 0,
-                         band_keys(values).view(np.int64), values.astype(np.uint8).tobytes()))
-        n, set1, set2, bands, sketch = zip(*rows)
+                         band_keys(min_max_values(shingles)).view(np.int64)))
+        n, set1, set2, bands = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n, pa.int64()), pa.array(set1, pa.int64()), pa.array(set2, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
-            ["id", "n", "set1", "set2", "bands", "sketch"])
+             pa.array(bands, pa.list_(pa.int64()))],
+            ["id", "n", "set1", "set2", "bands"])
 
 
 def min_max_values(shingles: np.ndarray) -> np.ndarray:
@@ -133,8 +131,10 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, contents in texts(batches):
+        sets = [shingle_set(data) for data in contents]
+        sketches = [min_max_values(shingles).astype(np.uint8).tobytes() for shingles in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array([shingle_set(data).tobytes() for data in contents], pa.binary())],
+            [batch.column(0), pa.array(sketches, pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
             ["class", "sketch", "shingles"])
 
 

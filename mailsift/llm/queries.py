@@ -2,12 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailsift.llm import minhash
+from mailsift.llm import lines, minhash, mixing, packing, quality
 from mailsift.sources.tables import read_table
 
+#: White-space separated words, the unit of the source budgets.
+WORDS = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+#: Long and short texts are the domains; below them come languages and sources.
+SOURCE_TREE = {"domain": F.when(F.char_length("text") >= 4000, "long").otherwise("short"),
+               "lang": F.col("lang"), "source": F.col("source")}
+TARGET_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}}
+
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies (similarity 0.85 or more), and the one to keep of each group."""
     return minhash.near_duplicates(read_table(spark, base_dir, "documents"), percent=85)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document; a fixed third of the ids is never learned from."""
+    docs = read_table(spark, base_dir, "documents")
+    net = quality.train(docs, read_table(spark, base_dir, "labels"), ~held_out("id"))
+    return quality.scored(docs.select("doc_id", "text"), net).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def held_out(column: str) -> Column:
+    return F.crc32(F.col(column).cast("string")) % 3 == 1
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines of each document repeat an earlier one, and a digest of what remains."""
+    found = lines.without_repeated_lines(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_repeated", F.char_length("text").alias("n_kept_chars"),
+                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A corpus as large as the given one, with half of it English and as much from each source."""
+    return mixing.mixed_documents(read_table(spark, base_dir, "documents"), SOURCE_TREE, WORDS, TARGET_WEIGHTS)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens."""
+    return packing.packed(read_table(spark, base_dir, "documents"), packing.default_vocabulary())
