@@ -86,10 +86,22 @@ def _links(lines: DataFrame, edits: int) -> DataFrame:
                      .where("own and low <> high").select(F.col("key").alias("id")), "segments")
     found = written(with_ids(probes.select(F.col("key").alias("id"), F.col("id").alias("line"), "own"), shared)
                     .groupBy("id", "line").agg(F.max("own").alias("own")), "probes")
-    pairs = written(
-        found.where("own").select("id", F.col("line").alias("other")).join(found, "id").where("line <> other")
-        .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "line-pairs")
-    wanted = written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
-    text = written(with_ids(lines, wanted).groupBy("id").agg(F.min("line").alias("line")), "line-texts")
-    return pairs.join(text.toDF("a", "line_a"), "a").join(text.toDF("b", "line_b"), "b").where(
-        F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
+    wanted = written(found.select(F.col("line").alias("id")).distinct(), "line-ids")
+    text = with_ids(lines, wanted).groupBy(F.col("id").alias("line")).agg(F.min("line").alias("text"))
+    found = written(found.join(text, "line"), "line-texts")
+
+    def near(a: str, b: str) -> Column:
+        return F.levenshtein(a, b, edits) >= 0
+
+    # a large group hangs together by the first line of its bucket; then only lines outside it are compared
+    centres = found.where("own").groupBy("id").agg(F.min("line").alias("a"), F.min_by("text", "line").alias("text_a"))
+    links = written(found.join(centres, "id").where((F.col("line") != F.col("a")) & near("text", "text_a")).select(
+        "a", F.col("line").alias("b")).distinct(), "line-links")
+    parts = found.join(connected_components(links).select(F.col("id").alias("line"), F.col("component_id").alias("part")),
+                       "line", "left").withColumn("part", F.coalesce("part", "line"))
+    main = parts.groupBy("id", "part").count().groupBy("id").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    outside = parts.join(main, "id").where("part <> main").select(
+        "id", F.col("line").alias("a"), F.col("own").alias("own_a"), F.col("text").alias("text_a"), F.col("part").alias("part_a"))
+    return links.union(outside.join(parts, "id").where(
+        (F.col("part") != F.col("part_a")) & (F.col("own") | F.col("own_a")) & near("text", "text_a")).select(
+        "a", F.col("line").alias("b")).distinct())

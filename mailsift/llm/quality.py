@@ -66,8 +66,8 @@ def log_odds(net: Network, rows: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, epochs: int = 12, seed: int = 7) -> Network:
-    """Train on chunks with Adam; with no or only one label, the result is that label's constant."""
+def fit(parts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, epochs: int = 12, seed: int = 7) -> Network:
+    """Train on the bytes of single chunks with Adam; with no or only one label, the result is that label's constant."""
     rng = np.random.default_rng(seed)
     net = Network(*(x.astype(np.float32) for x in (
         rng.normal(0, 0.15, (WIDTH * 8, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.25, (FILTERS, HIDDEN)),
@@ -77,12 +77,12 @@ def fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, epochs: int =
         net.out_bias[:] = 0 if not len(labels) else 4 if labels[0] else -4
         return net
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in net.parameters()]
-    step, total = 0, epochs * -(-len(rows) // 64)
+    step, total = 0, epochs * -(-len(parts) // 64)
     for _ in range(epochs):
-        order = rng.permutation(len(rows))
+        order = rng.permutation(len(parts))
         for at in range(0, len(order), 64):
             pick = order[at:at + 64]
-            windows = _windows(np.ascontiguousarray(rows[pick]))
+            windows = _windows(np.concatenate([chunks(parts[i])[:1] for i in pick]))
             response = windows @ net.filters
             best = response.argmax(1)
             pooled = np.take_along_axis(response, best[:, None], 1)[:, 0] + net.bias
@@ -121,9 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")).join(
         F.broadcast(sample), "id").mapInArrow(_sampled, "id long, label int, chunk binary, share float").toPandas()
     rows = rows.sort_values(["id", "chunk"], kind="stable")
-    data = [np.frombuffer(x, np.uint8) for x in rows["chunk"]]
-    bits = np.concatenate([chunks(x)[:1] for x in data]) if data else np.zeros((0, CHUNK * 8), np.float32)
-    return fit(bits, rows["label"].to_numpy(np.float32), rows["share"].to_numpy(np.float32))
+    return fit([np.frombuffer(x, np.uint8) for x in rows["chunk"]], rows["label"].to_numpy(np.float32), rows["share"].to_numpy(np.float32))
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
