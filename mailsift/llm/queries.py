@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import lines, minhash, mixing, packing, quality
+from mailsift.llm import licences, lines, main_text, minhash, mixing, neighbours, packing, passages, quality, simhash
 from mailsift.sources.tables import read_table
 
 #: White-space separated words, the unit of the source budgets.
@@ -48,3 +48,30 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1,024 tokens."""
     return packing.packed(read_table(spark, base_dir, "documents"), packing.default_vocabulary())
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, by inner product, of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, base_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how close each is to an edited version and to its neighbour."""
+    return simhash.edited_fingerprints(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extracted(read_table(spark, base_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that documents are or state in a line."""
+    return licences.licensed(read_table(spark, base_dir, "documents"), licences.known_licences(spark))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a digest of what remains."""
+    found = passages.without_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
