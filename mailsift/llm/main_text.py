@@ -135,11 +135,10 @@ def main_text(html: str | None) -> str:
     return "\n\n".join(line[0] for line, inside, r in zip(lines, chosen[region], ratio) if inside and r > 0)
 
 
-@F.pandas_udf("string")
-def _main_text(html: pd.Series) -> pd.Series:
-    return html.map(main_text)
-
-
 def extracted(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the main text of each whole page; a null or empty page has the empty text."""
-    return pages.withColumn(text_col, _main_text(F.coalesce(F.col(html_col), F.lit(""))))
+    @F.pandas_udf("string")
+    def text_of(html: pd.Series) -> pd.Series:
+        return html.map(main_text)
+
+    return pages.withColumn(text_col, text_of(F.coalesce(F.col(html_col), F.lit(""))))

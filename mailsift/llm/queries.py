@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from mailsift.llm import licences, lines, main_text, minhash, mixing, neighbours, packing, passages, quality, simhash
 from mailsift.sources.tables import read_table
 
-#: White-space separated words, the unit of the source budgets.
-WORDS = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
-#: Long and short texts are the domains; below them come languages and sources.
-SOURCE_TREE = {"domain": F.when(F.char_length("text") >= 4000, "long").otherwise("short"),
-               "lang": F.col("lang"), "source": F.col("source")}
+#: Weights by level and value; all other values weigh 1.
 TARGET_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}}
 
 
+def words() -> Column:
+    """The number of white-space separated words, the unit of the source budgets."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+
+
+def source_tree() -> dict[str, Column]:
+    """Long and short texts are the domains; below them come languages and sources."""
+    return {"domain": F.when(F.char_length("text") >= 4000, "long").otherwise("short"),
+            "lang": F.col("lang"), "source": F.col("source")}
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies (similarity 0.85 or more), and the one to keep of each group."""
     return minhash.near_duplicates(read_table(spark, base_dir, "documents"), percent=85)
@@ -42,7 +49,7 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """A corpus as large as the given one, with half of it English and as much from each source."""
-    return mixing.mixed_documents(read_table(spark, base_dir, "documents"), SOURCE_TREE, WORDS, TARGET_WEIGHTS)
+    return mixing.mixed_documents(read_table(spark, base_dir, "documents"), source_tree(), words(), TARGET_WEIGHTS)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
