@@ -1,10 +1,7 @@
-"""Approximate counting: distinct tokens per group and frequent tokens.
+"""Counting tokens: distinct tokens per group and frequent tokens.
 
-Distinct counts use Spark's DataSketches HLL aggregate. Its buffers merge
-partially inside each task, so the shuffle carries one sketch per group and
-task whatever the data size. The sketch keeps exact coupons while a group is
-small, and the estimate is replaced by an exact count for the groups that
-the sketch reports as small, so small counts come out exact.
+Both are exact at every size. They aggregate by token, so a token that occurs in
+most messages costs one shuffled row per task.
 """
 
 from __future__ import annotations
@@ -12,40 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_K = 14  # about 0.8% relative standard error
-EXACT_BELOW = 2_000
-
 
 def distinct_per_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """Estimated distinct ``value_col`` per non-null ``group_col`` value and overall (group null).
+    """Distinct non-null ``value_col`` per non-null ``group_col`` value and overall (group null).
 
-    One pass with grouping sets ``(group)`` and ``()``; the per-group row of
-    null groups is dropped, since the overall row already covers them.
+    A group whose values are all null has a row with 0.
     """
-    est = (
-        df.rollup(group_col)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), HLL_LG_K)).alias("n_distinct"),
-             F.grouping(group_col).alias("__all"))
-        .where((F.col("__all") == 1) | F.col(group_col).isNotNull())
-    )
-    rows = est.collect()  # one row per group: the label index is small
-    small = [r for r in rows if r["n_distinct"] is not None and r["n_distinct"] < EXACT_BELOW]
-    exact: dict = {}
-    if small:
-        keys = [r[group_col] for r in small if r["__all"] == 0]
-        want_all = any(r["__all"] == 1 for r in small)
-        if keys:
-            for r in (df.where(F.col(group_col).isin(keys)).groupBy(group_col)
-                      .agg(F.countDistinct(value_col).alias("n")).collect()):
-                exact[(0, r[group_col])] = int(r["n"])
-        if want_all:
-            exact[(1, None)] = int(df.agg(F.countDistinct(value_col).alias("n")).first()["n"])
-    out = []
-    for r in rows:
-        key = (int(r["__all"]), None if r["__all"] == 1 else r[group_col])
-        out.append((None if r["__all"] == 1 else r[group_col], int(exact.get(key, r["n_distinct"] or 0))))
-    dtype = dict(df.dtypes)[group_col]
-    return df.sparkSession.createDataFrame(out, f"{group_col} {dtype}, n_distinct bigint")
+    pairs = df.select(group_col, value_col).distinct()
+    n = F.count(value_col).cast("bigint").alias("n_distinct")
+    overall = pairs.select(value_col).distinct().agg(n).select(
+        F.lit(None).cast(dict(df.dtypes)[group_col]).alias(group_col), "n_distinct")
+    return pairs.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(n).union(overall)
 
 
 def frequent_tokens(messages: DataFrame, key_col: str, tokens: Column, share: float) -> DataFrame:

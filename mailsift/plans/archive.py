@@ -19,7 +19,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,23 +66,12 @@ class Archive:
         self.base = base_dir
         self.d = d
         self._cache: dict = {}
-        self._persisted: list[DataFrame] = []
 
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
-    def _persist(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     @property
     def index(self) -> dict[str, int]:
         return self._memo("index", lambda: label_index(self.spark, self.base))
@@ -94,10 +82,13 @@ class Archive:
                           .withColumn("label", label_of(F.col("category"), self.index)))
 
     def vectors(self) -> DataFrame:
-        """``(msg_id, label, features)`` for every message, persisted for reuse."""
+        """``(msg_id, label, features)`` for every message, written once per job for reuse."""
         def build():
             m = self.messages().select("msg_id", "label", "message")
-            return self._persist(feat.hash_features(m, self.d, key_cols=("msg_id", "label")))
+            vectors = feat.hash_features(m, self.d, key_cols=("msg_id", "label"))
+            path = scratch_dir(self.spark, "vectors")
+            vectors.write.parquet(path)
+            return self.spark.read.schema(vectors.schema).parquet(path)
         return self._memo("vectors", build)
 
     def examples(self) -> DataFrame:
@@ -294,7 +285,6 @@ def featurize_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     ex.write.mode("overwrite").parquet(f"{out_dir}/examples")
     spark.createDataFrame([(json.dumps(a.config({}), sort_keys=True),)], "settings string") \
         .coalesce(1).write.mode("overwrite").json(f"{out_dir}/settings")
-    a.release()
     return spark.read.parquet(f"{out_dir}/examples")
 
 
@@ -604,9 +594,9 @@ def token_frequencies_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct word tokens per label and over all messages (label null)."""
+    """Distinct word tokens per label and over all messages (label null)."""
     a = Archive(spark, base_dir)
-    m = a.messages().select("label", F.explode(word_tokens(F.col("message"))).alias("token"))
+    m = a.messages().select("label", F.explode_outer(word_tokens(F.col("message"))).alias("token"))
     return sketches.distinct_per_group(m, "label", "token")
 
 
@@ -718,7 +708,8 @@ def daily_spam_share(spark: SparkSession, base_dir: str) -> DataFrame:
     index = label_index(spark, base_dir)
     m = archive_messages(spark, base_dir, "received_at", "category").withColumn(
         "label", label_of(F.col("category"), index))
-    day = F.to_date(F.col("received_at")).alias("day")
+    # from the epoch, so that the session's time zone doesn't move the day
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")
     agg = m.groupBy(day).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.count("label").cast("bigint").alias("n_labelled"),

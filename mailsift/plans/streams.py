@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.operators import metrics
 from mailsift.operators import naive_bayes as nb
 from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import score_archive, spam_by_mailbox
@@ -28,7 +29,7 @@ D = 100
 
 def _paths(work_dir: str) -> dict:
     return {k: os.path.join(work_dir, k) for k in ("checkpoint", "messages", "quarantine", "models", "metrics",
-                                                   "summary")}
+                                                   "summary", "vectors")}
 
 
 def ingest(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
@@ -52,12 +53,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jp)
 
 
-def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir: str, d: int = D) -> ModelStore:
+def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir: str, d: int = D,
+          max_files_per_trigger: int | None = None) -> ModelStore:
     """Train ``kind`` over the feed, one stored version per non-empty batch."""
     p = _paths(work_dir)
     store = ModelStore(spark, p["models"])
-    handler = jobs.TrainHandler(spark, kind, store, index, d, p["quarantine"])
-    jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
+    handler = jobs.TrainHandler(spark, kind, store, index, d, p["quarantine"], p["vectors"])
+    jobs.run_stream(jobs.feed_stream(spark, feed_dir, max_files_per_trigger), handler, p["checkpoint"])
     return store
 
 
@@ -92,7 +94,7 @@ def kmeans_final(store: ModelStore) -> DataFrame:
 
 
 def score(spark: SparkSession, feed_dir: str, store: ModelStore, kind: str, index: dict, work_dir: str,
-          d: int = D) -> DataFrame:
+          d: int = D, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the feed batch by batch with the newest stored ``kind`` model; per-batch metrics."""
     p = _paths(work_dir)
     if kind == "gaussian_nb":
@@ -104,21 +106,19 @@ def score(spark: SparkSession, feed_dir: str, store: ModelStore, kind: str, inde
     else:
         state = jobs.load_kmeans(store)
         handler = jobs.ScoreHandler(state.assign, index, d, p["metrics"], p["quarantine"], clusters=True)
-    jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
+    jobs.run_stream(jobs.feed_stream(spark, feed_dir, max_files_per_trigger), handler, p["checkpoint"])
     return read_metrics(spark, p["metrics"], clusters=kind == "kmeans")
 
 
 def read_metrics(spark: SparkSession, metrics_dir: str, clusters: bool = False) -> DataFrame:
-    if clusters:
-        schema = "n bigint, raw double, aligned double, batch_seq bigint"
-        cols = ["batch_seq", "n", "raw", "aligned"]
-    else:
-        schema = ("row_name string, precision double, recall double, f1 double, support bigint, "
-                  "accuracy double, batch_seq bigint")
-        cols = ["batch_seq", "row_name", "precision", "recall", "f1", "support", "accuracy"]
-    if not _exists(spark, metrics_dir):
-        return spark.createDataFrame([], schema).select(*cols)
-    return spark.read.schema(schema).parquet(metrics_dir).select(*cols)
+    """Metrics of every scored batch, from the counts of all micro-batches that held a part of it."""
+    counts = read_epochs(spark, metrics_dir, "label int, prediction int, n bigint, batch_seq bigint").groupBy(
+        "batch_seq", "label", "prediction").agg(F.sum("n").alias("n"))
+    if not clusters:
+        return metrics.report_from_confusion(counts, ["batch_seq"])
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    return counts.groupBy("batch_seq").agg(F.sum("n").alias("n"), (hits / F.sum("n")).alias("raw")).select(
+        "batch_seq", "n", "raw", F.greatest(F.col("raw"), 1 - F.col("raw")).alias("aligned"))
 
 
 def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:

@@ -19,10 +19,6 @@ from mailsift.functions.text import message_text, normalize_category
 
 FEED_SCHEMA = "line_id bigint, batch_seq bigint, arrived_at timestamp, sent_at timestamp, value string"
 
-# A label index or stop list is a small fixed table; it is compiled into an
-# expression only when it stays under this many rows.
-MAX_INLINE_ROWS = 100_000
-
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -59,11 +55,8 @@ def label_index(spark: SparkSession, base_dir: str) -> dict[str, int]:
     rows = (
         read_table(spark, base_dir, "label_map")
         .select(normalize_category(F.col("category")).alias("category"), "label")
-        .limit(MAX_INLINE_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError("label_map is too large to be a label index")
     return {r["category"]: int(r["label"]) for r in rows}
 
 
@@ -74,11 +67,8 @@ def stop_words(spark: SparkSession, base_dir: str, list_name: str = "english") -
         .where(F.col("list_name") == list_name)
         .select("word")
         .distinct()
-        .limit(MAX_INLINE_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_INLINE_ROWS:
-        raise ValueError("stop list is too large to inline")
     return sorted(r["word"] for r in rows if r["word"] is not None)
 
 

@@ -30,6 +30,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailsift.operators import features as feat
 from mailsift.operators import kmeans as km
@@ -89,11 +90,12 @@ class _Prepared:
                  require_label: bool):
         # the micro-batch is computed once: its plan holds the keyed dedup state
         self.batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        v = feed.validate(self.batch, keep=["line_id", "batch_seq"])
+        v = feed.validate(self.batch.withColumn("line", F.col("value")), keep=["line_id", "batch_seq", "line"])
         v = v.withColumn("label", label_of(F.col("category"), index))
         if require_label:
             v = v.withColumn("reason", F.when(F.col("reason").isNull() & F.col("label").isNull(),
                                               F.lit("no_label")).otherwise(F.col("reason")))
+        v = v.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("line")
         self.rows = v.persist(StorageLevel.MEMORY_AND_DISK)
         if quarantine:
             self.rows.where(F.col("reason").isNotNull()).select(
@@ -143,10 +145,16 @@ class TrainHandler:
 
     ``kind`` is ``'gaussian_nb'``, ``'pa'``, ``'sgd'`` or ``'kmeans'``. Linear
     rules run one sequential pass per batch in ``(line_id, pos)`` order.
+
+    The vectors of every micro-batch are kept under ``vectors_dir``. A logical batch
+    may arrive over several micro-batches: when it gains rows, it and the batches
+    after it are trained again from all their rows, so the versions don't depend
+    on how the feed's files fall into triggers.
     """
 
     def __init__(self, spark: SparkSession, kind: str, store: ModelStore, index: dict, d: int,
-                 quarantine_dir: str | None, k: int = 2, seed: int = 2018):
+                 quarantine_dir: str | None, vectors_dir: str, k: int = 2, seed: int = 2018):
+        self.vectors_dir = vectors_dir
         self.spark = spark
         self.kind = kind
         self.store = store
@@ -166,23 +174,25 @@ class TrainHandler:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=self.kind != "kmeans")
         try:
-            vecs = p.vectors(self.d)
-            if self.kind == "kmeans":  # one pass per logical batch
-                batches = p.batches()
-                if batches:
-                    vecs = vecs.persist(StorageLevel.MEMORY_AND_DISK)
-                    try:
-                        self._kmeans(vecs, batches)
-                    finally:
-                        vecs.unpersist()
-            elif self.kind == "gaussian_nb":
-                self._nb(vecs)
-            else:
-                first = p.good.agg(F.min("batch_seq").alias("b")).first()["b"]
-                if first is not None:
-                    self._linear(vecs, int(first))
+            vecs, first = self._since_first(p.vectors(self.d), epoch)
         finally:
             p.release()
+        if first is None:
+            return
+        if self.kind == "kmeans":  # one pass per logical batch
+            self._kmeans(vecs, sorted(int(r["batch_seq"]) for r in vecs.select("batch_seq").distinct().collect()))
+        elif self.kind == "gaussian_nb":
+            self._nb(vecs)
+        else:
+            self._linear(vecs, first)
+
+    def _since_first(self, vecs: DataFrame, epoch: int) -> tuple[DataFrame, int | None]:
+        """All vectors seen so far from this micro-batch's first logical batch on, and that batch."""
+        path = _epoch_path(self.vectors_dir, epoch)
+        vecs.write.mode("overwrite").partitionBy("batch_seq").parquet(path)
+        first = self.spark.read.schema(vecs.schema).parquet(path).agg(F.min("batch_seq").alias("b")).first()["b"]
+        seen = self.spark.read.schema(T.StructType([*vecs.schema, T.StructField("epoch", T.LongType())])).parquet(self.vectors_dir)
+        return seen.where((F.col("epoch") <= epoch) & (F.col("batch_seq") >= F.lit(first))).drop("epoch"), first
 
     def _previous(self, b: int):
         meta = self.store.latest(self.kind, below=b)
@@ -259,8 +269,9 @@ class ScoreHandler:
     """Scores labelled messages with a model loaded once and writes per-batch metrics.
 
     ``predict`` adds ``prediction`` (classifiers) or ``cluster`` (k-means) to a
-    vector table. Metrics are written partitioned by ``batch_seq`` with dynamic
-    partition overwrite, so a replayed batch replaces only its own partitions.
+    vector table. Counts of (label, prediction) are written by micro-batch and
+    ``batch_seq`` and summed when read, so a replayed micro-batch replaces only its
+    own counts and a batch that arrives over several triggers is counted whole.
     """
 
     def __init__(self, predict: Callable[[DataFrame], DataFrame], index: dict, d: int, metrics_dir: str,
@@ -276,12 +287,8 @@ class ScoreHandler:
         p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=True)
         try:
             scored = self.predict(p.vectors(self.d))
-            if self.clusters:
-                out = metrics.agreement(scored, ["batch_seq"])
-            else:
-                out = metrics.classification_report(scored, ["batch_seq"])
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_seq").parquet(self.metrics_dir))
+            counts = metrics.confusion(scored, ["batch_seq"], "label", "cluster" if self.clusters else "prediction")
+            counts.write.mode("overwrite").partitionBy("batch_seq").parquet(_epoch_path(self.metrics_dir, epoch))
         finally:
             p.release()
 

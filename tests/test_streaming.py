@@ -143,3 +143,34 @@ def test_scoring_metrics_are_idempotent_on_replay(spark, work):
     assert again == first
     assert {r[0] for r in first} == {0, 1, 2, 3, 4, 5}
     assert all(r[-1] == pytest.approx(1.0) for r in first)
+
+
+@pytest.mark.parametrize("kind", ["gaussian_nb", "pa", "sgd", "kmeans"])
+def test_a_batch_that_arrives_over_two_triggers_counts_whole(spark, kind):
+    """Every interval split over two files and triggers gives the models and metrics of one trigger."""
+    # without the line whose later copy would land in the earlier file
+    rows, results = [r for r in make_feed() if r[:2] != (902, 5)], []
+    for parts in (1, 2):
+        root = tempfile.mkdtemp(prefix="mailsift-split-")
+        feed_dir = os.path.join(root, "feed")
+        for i in range(parts):
+            write_part(spark, feed_dir, [r for k, r in enumerate(sorted(rows, key=lambda r: r[2])) if k % parts == i], f"part{i}")
+        path = os.path.join(feed_dir, "*")
+        store = streams.train(spark, path, kind, INDEX, os.path.join(root, "train"), d=20, max_files_per_trigger=1)
+        seen = [(m["batch_id"], m["batches_seen"], m["rows_seen"]) for m in store.versions(kind)]
+        state = [[x if not isinstance(x, float) else round(x, 9) for x in r] for r in sorted(
+            store.read_state(kind, store.latest(kind)["batch_id"]).collect(), key=str)]
+        scored = streams.score(spark, path, store, kind, INDEX, os.path.join(root, "score"), d=20, max_files_per_trigger=1)
+        results.append((sorted(seen), str(state), sorted(map(str, scored.collect()))))
+    assert results[0][0] == results[1][0]
+    assert results[0][2] == results[1][2]
+    if kind != "gaussian_nb":
+        assert results[0][1] == results[1][1]
+
+
+def test_unlabelled_records_keep_their_line_in_quarantine(spark, work):
+    line = envelope([("s", "some text", "neither")])
+    write_part(spark, os.path.join(work, "feed"), [(1, 0, T0, None, line)], "a")
+    streams.train(spark, os.path.join(work, "feed", "*"), "pa", INDEX, os.path.join(work, "run"), d=20)
+    kept = spark.read.parquet(os.path.join(work, "run", "quarantine")).collect()
+    assert [(r["reason"], r["raw"]) for r in kept] == [("no_label", line)]
