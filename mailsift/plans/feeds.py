@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import remove_stop_words
@@ -132,3 +132,19 @@ def label_balance_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("label").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)
     return per.withColumn("n_total", F.sum("n").over(w).cast("bigint"))
 
+
+
+def late_arrivals_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and arrival interval: deliveries, those sent before the interval began, and how far back.
+
+    Sizes the window that a replay must cover, so repeated deliveries count.
+    """
+    def interval(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / 5_000_000)
+
+    late = interval("arrived_at") - interval("sent_at")
+    feeds = [feed_lines(spark, base_dir, table).withColumn("feed", F.lit(name)) for name, table in FEEDS.items()]
+    return feeds[0].union(feeds[1]).groupBy("feed", "batch_seq").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(late > 0).alias("n_late"),
+        F.count_if(F.col("sent_at").isNull()).alias("n_unknown"),
+        F.greatest(F.max(F.coalesce(late, F.lit(0))), F.lit(0)).cast("bigint").alias("max_batches_late"))

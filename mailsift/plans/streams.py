@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import metrics
 from mailsift.operators import naive_bayes as nb
+from mailsift.operators.labels import label_of
 from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import score_archive, spam_by_mailbox
 from mailsift.session import scratch_dir
-from mailsift.sources.tables import label_index, table_glob
+from mailsift.sources.tables import archive_messages, label_index, table_glob
 from mailsift.streaming import jobs
 from mailsift.streaming.store import ModelStore
 
@@ -204,3 +205,13 @@ def score_archive_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def predicted_spam_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per mailbox, how many archive messages the streamed model flags as spam."""
     return spam_by_mailbox(score_archive_messages(spark, base_dir))
+
+
+def predicted_share_by_mailbox_and_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mailbox and UTC day: the share of mail flagged by the streamed model and the share labelled spam."""
+    mail = archive_messages(spark, base_dir, "received_at", "category").withColumn(
+        "label", label_of(F.col("category"), label_index(spark, base_dir)))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")
+    return score_archive_messages(spark, base_dir).join(mail, "msg_id").groupBy("mailbox_id", day).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == 1).cast("double")).alias("predicted_share"),
+        F.count("label").alias("n_labelled"), F.avg((F.col("label") == 1).cast("double")).alias("labelled_share"))
