@@ -1,8 +1,8 @@
 """Sparse vectors as ``array<struct<idx:int, val:double>>`` sorted by ``idx``.
 
 Vectors keep only non-zero cells, so every formula here is written for the
-sparse form. Model parameters are small, fixed-size arrays, passed in as
-literals so that scoring is a plain projection with no join.
+sparse form. Model parameters are fixed-size arrays, passed in as one constant each,
+so that scoring is a plain projection with no join, however wide the model.
 """
 
 from __future__ import annotations
@@ -29,16 +29,23 @@ def l2_normalize(vec: Column, norm: Column) -> Column:
         c["idx"].alias("idx"), (c["val"] / norm).alias("val")))).otherwise(empty_vector())
 
 
+def dense(values: Sequence[float]) -> Column:
+    """A constant ``array<double>``. It is parsed from one string, as a plan with an expression for
+    each of 100,000 values would take long to compile."""
+    if not len(values):
+        return F.array().cast("array<double>")
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def dot_dense(vec: Column, weights: Sequence[float]) -> Column:
     """``w · x`` for a literal dense weight list."""
-    w = F.array(*[F.lit(float(v)) for v in weights])
+    w = dense(weights)
     return F.aggregate(vec, F.lit(0.0), lambda acc, c: acc + c["val"] * w[c["idx"]])
 
 
 def weighted_sum(vec: Column, a: Sequence[float], b: Sequence[float]) -> Column:
     """``Σ (a[i]·x_i² + b[i]·x_i)`` over the non-zero cells, for literal lists ``a`` and ``b``."""
-    wa = F.array(*[F.lit(float(v)) for v in a])
-    wb = F.array(*[F.lit(float(v)) for v in b])
+    wa, wb = dense(a), dense(b)
     return F.aggregate(
         vec,
         F.lit(0.0),

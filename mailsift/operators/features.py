@@ -104,6 +104,12 @@ def feature_settings(d: int, stop_list: Iterable[str] | None = None) -> dict:
     }
 
 
+def features_by(settings: dict, df: DataFrame, text_col: str = "message",
+                key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
+    """Unit-length hashed vectors by the settings saved with a model (see :func:`feature_settings`)."""
+    return hash_features(df, settings["buckets"], text_col, key_cols, settings["stop_list"])
+
+
 # ---------------------------------------------------------------- vocabulary
 
 

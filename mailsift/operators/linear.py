@@ -8,13 +8,14 @@ by row count. The shard count is a saved model parameter, never the
 partition count; one shard gives the plain sequential rule.
 
 The pass itself is :func:`mailsift.operators.online_kernels.run_online` inside
-``mapInPandas``: rows are hash-partitioned by shard and sorted within the
-partition, so a task streams its shards' rows in order with bounded memory.
+``mapInPandas``: every shard has its own partition, sorted, so a task streams
+its shard's rows in order with bounded memory.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,7 +86,7 @@ def run_pass(examples: DataFrame, rule: OnlineRule, start: LinearModel, shard: C
              segment: Column, order_cols: list[str], n_partitions: int) -> list:
     """One Spark job: every (shard, segment) model after its rows, as driver rows (model-sized)."""
     data = _kernel_input(examples, shard, segment, order_cols)
-    data = data.repartition(n_partitions, "shard").sortWithinPartitions("shard", "segment", *order_cols)
+    data = data.repartitionById(n_partitions, F.pmod("shard", F.lit(n_partitions)).cast("int")).sortWithinPartitions("shard", "segment", *order_cols)
     params = dict(rule.config())
     params["start"] = {"weights": list(start.weights), "intercept": start.intercept, "t": start.t}
     payload = json.dumps(params)
@@ -110,21 +111,20 @@ def average(rows, start: LinearModel) -> LinearModel:
 
 
 def fit_sharded(examples: DataFrame, rule: OnlineRule, batches: list[int], n_shards_col: Column,
-                n_shards: int, start: LinearModel | None = None, on_batch=None) -> list[tuple[int, LinearModel]]:
+                n_shards: int, start: LinearModel | None = None, order_cols: Sequence[str] = ("msg_id",),
+                batch_col: str = "batch_id") -> list[tuple[int, LinearModel]]:
     """Per batch (in order): each shard starts from the current model, then average.
 
-    ``examples`` needs ``batch_id``, ``msg_id``, ``label`` and ``features``.
+    ``examples`` needs ``label``, ``features`` and the columns of batch and order.
     Returns the model after each batch; an empty batch repeats the model.
     """
     model = start or LinearModel.zero(rule.d)
     out = []
     for b in batches:
-        part = examples.where(F.col("batch_id") == b)
-        rows = run_pass(part, rule, model, n_shards_col, F.lit(0), ["msg_id"], n_shards)
+        part = examples.where(F.col(batch_col) == b)
+        rows = run_pass(part, rule, model, n_shards_col, F.lit(0), list(order_cols), n_shards)
         model = average(rows, model)
         out.append((b, model))
-        if on_batch:
-            on_batch(b, model)
     return out
 
 

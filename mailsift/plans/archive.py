@@ -655,17 +655,17 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scoring with a stored model
 
 
-def score_archive(spark: SparkSession, base_dir: str, store: ModelStore, d: int = D) -> DataFrame:
+def score_archive(spark: SparkSession, base_dir: str, store: ModelStore) -> DataFrame:
     """Classify every archive message with the newest naive Bayes version in ``store``.
 
-    Labelled or not, empty text included. The predictions are written as a
+    Labelled or not, empty text included, with the text settings saved with the model. The predictions are written as a
     table, which the result reads back.
     """
-    from mailsift.streaming.jobs import load_nb
+    from mailsift.streaming.jobs import load_config, load_nb
 
-    model = load_nb(store, d)
+    model = load_nb(store)
     m = archive_messages(spark, base_dir, "mailbox_id", "message")
-    v = feat.hash_features(m, d, key_cols=("msg_id", "mailbox_id"))
+    v = feat.features_by(load_config(store, "gaussian_nb")["features"], m, key_cols=("msg_id", "mailbox_id"))
     out = os.path.join(scratch_dir(spark, "archive-predictions"), "predictions")
     model.predict(v).select("msg_id", "mailbox_id", "prediction").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

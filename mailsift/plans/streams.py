@@ -11,6 +11,7 @@ checkpoint and outputs under ``work_dir``; running again with the same
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,30 +56,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir: str, d: int = D,
-          max_files_per_trigger: int | None = None) -> ModelStore:
-    """Train ``kind`` over the feed, one stored version per non-empty batch."""
+          max_files_per_trigger: int | None = None, stop_list: Iterable[str] | None = None, shards: int = 1) -> ModelStore:
+    """Train ``kind`` over the feed, one stored version per non-empty batch, saved with its text settings."""
     p = _paths(work_dir)
     store = ModelStore(spark, p["models"])
-    handler = jobs.TrainHandler(spark, kind, store, index, d, p["quarantine"], p["vectors"])
+    handler = jobs.TrainHandler(spark, kind, store, index, d, p["quarantine"], p["vectors"], stop_list=stop_list,
+                                shards=shards)
     jobs.run_stream(jobs.feed_stream(spark, feed_dir, max_files_per_trigger), handler, p["checkpoint"])
     return store
 
 
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
-    """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version.
-
-    One listing of the metadata and one read of the state segments, joined
-    on the version (one metadata row per version; the planner picks the join).
-    """
-    metas = store.versions(kind)
+    """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version."""
     schema = "batch_seq bigint, batches_seen bigint, rows_seen bigint, weights array<double>, intercept double"
-    if not metas:
+    if not store.complete_ids(kind):
         return store.spark.createDataFrame([], schema)
-    meta = store.spark.createDataFrame(
-        [(m["batch_id"], m["batches_seen"], m["rows_seen"]) for m in metas],
-        "version bigint, batches_seen bigint, rows_seen bigint")
-    st = store.read_versions(kind, metas)
-    return st.join(meta, "version").select(
+    return store.read_versions(kind).join(store.metadata(kind).withColumnRenamed("batch_id", "version"), "version").select(
         F.col("version").alias("batch_seq"), "batches_seen", "rows_seen", "weights", "intercept")
 
 
@@ -94,19 +87,20 @@ def kmeans_final(store: ModelStore) -> DataFrame:
                                        "cluster int, n bigint, center array<double>")
 
 
-def score(spark: SparkSession, feed_dir: str, store: ModelStore, kind: str, index: dict, work_dir: str,
-          d: int = D, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score the feed batch by batch with the newest stored ``kind`` model; per-batch metrics."""
+def score(spark: SparkSession, feed_dir: str, store: ModelStore, kind: str, work_dir: str,
+          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the feed batch by batch with the newest stored ``kind`` model; per-batch metrics.
+
+    Width, stop list and labels are those that the model was trained and saved with.
+    """
     p = _paths(work_dir)
     if kind == "gaussian_nb":
-        model = jobs.load_nb(store, d)
-        handler = jobs.ScoreHandler(model.predict, index, d, p["metrics"], p["quarantine"])
-    elif kind in ("pa", "sgd"):
-        model = jobs.load_linear(store, kind)
-        handler = jobs.ScoreHandler(model.predict, index, d, p["metrics"], p["quarantine"])
+        predict = jobs.load_nb(store).predict
+    elif kind == "kmeans":
+        predict = jobs.load_kmeans(store).assign
     else:
-        state = jobs.load_kmeans(store)
-        handler = jobs.ScoreHandler(state.assign, index, d, p["metrics"], p["quarantine"], clusters=True)
+        predict = jobs.load_linear(store, kind).predict
+    handler = jobs.ScoreHandler(predict, jobs.load_config(store, kind), p["metrics"], p["quarantine"], clusters=kind == "kmeans")
     jobs.run_stream(jobs.feed_stream(spark, feed_dir, max_files_per_trigger), handler, p["checkpoint"])
     return read_metrics(spark, p["metrics"], clusters=kind == "kmeans")
 
@@ -141,15 +135,15 @@ def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFram
 # under the session's checkpoint folder.
 
 
-def _train_table(spark: SparkSession, base_dir: str, kind: str) -> ModelStore:
+def _train_table(spark: SparkSession, base_dir: str, kind: str, shards: int = 1) -> ModelStore:
     work = scratch_dir(spark, f"train-{kind}")
-    return train(spark, table_glob(base_dir, "train_feed"), kind, label_index(spark, base_dir), work)
+    return train(spark, table_glob(base_dir, "train_feed"), kind, label_index(spark, base_dir), work, shards=shards)
 
 
 def _score_table(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     store = _train_table(spark, base_dir, kind)
     work = scratch_dir(spark, f"score-{kind}")
-    return score(spark, table_glob(base_dir, "score_feed"), store, kind, label_index(spark, base_dir), work)
+    return score(spark, table_glob(base_dir, "score_feed"), store, kind, work)
 
 
 def ingest_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,6 +161,11 @@ def stream_train_sgd_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     return linear_versions(_train_table(spark, base_dir, "sgd"), "sgd")
 
 
+def stream_train_passive_aggressive_sharded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PA-I trained over the training feed stream in four shards per batch; the stored version of every batch."""
+    return linear_versions(_train_table(spark, base_dir, "pa", shards=4), "pa")
+
+
 def stream_train_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes trained over the training feed stream; the final class moments."""
     return nb_final_state(_train_table(spark, base_dir, "gaussian_nb"))
@@ -182,6 +181,14 @@ def stream_score_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
     return _score_table(spark, base_dir, "gaussian_nb")
 
 
+def metrics_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The metrics table that scoring with the streamed naive Bayes model fills, one partition per batch.
+
+    A batch that is scored again replaces its own partition.
+    """
+    return _score_table(spark, base_dir, "gaussian_nb")
+
+
 def stream_score_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-batch metrics of the scoring feed under the streamed PA-I model."""
     return _score_table(spark, base_dir, "pa")

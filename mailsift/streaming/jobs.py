@@ -24,8 +24,9 @@ replayed micro-batch rewrites the same content.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +107,14 @@ class _Prepared:
     def batches(self) -> list[int]:
         return sorted(int(r["batch_seq"]) for r in self.good.select("batch_seq").distinct().collect())
 
-    def vectors(self, d: int) -> DataFrame:
+    def vectors(self, settings: dict) -> DataFrame:
         """Hashed vectors keyed by ``(line_id, pos, batch_seq, label)``.
 
         Records are hash-partitioned by ``line_id`` once, which both
         featurization aggregations (by key and bucket, then by key) reuse.
         """
         m = self.good.select(*ORDER, "batch_seq", "label", feed_message(F.col("message")).alias("message"))
-        return feat.hash_features(m.repartition("line_id"), d, key_cols=(*ORDER, "batch_seq", "label"))
+        return feat.features_by(settings, m.repartition("line_id"), key_cols=(*ORDER, "batch_seq", "label"))
 
     def release(self) -> None:
         self.rows.unpersist()
@@ -144,7 +145,9 @@ class TrainHandler:
     """Updates one model kind batch by batch and stores a version per non-empty batch.
 
     ``kind`` is ``'gaussian_nb'``, ``'pa'``, ``'sgd'`` or ``'kmeans'``. Linear
-    rules run one sequential pass per batch in ``(line_id, pos)`` order.
+    rules run one sequential pass per batch in ``(line_id, pos)`` order, or with
+    ``shards`` above 1 as many passes side by side, whose models are averaged. Each
+    version is saved with its text settings and labels, which scoring takes from there.
 
     The vectors of every micro-batch are kept under ``vectors_dir``. A logical batch
     may arrive over several micro-batches: when it gains rows, it and the batches
@@ -153,7 +156,10 @@ class TrainHandler:
     """
 
     def __init__(self, spark: SparkSession, kind: str, store: ModelStore, index: dict, d: int,
-                 quarantine_dir: str | None, vectors_dir: str, k: int = 2, seed: int = 2018):
+                 quarantine_dir: str | None, vectors_dir: str, k: int = 2, seed: int = 2018,
+                 stop_list: Iterable[str] | None = None, shards: int = 1):
+        self.features = feat.feature_settings(d, stop_list)
+        self.shards = shards
         self.vectors_dir = vectors_dir
         self.spark = spark
         self.kind = kind
@@ -166,25 +172,24 @@ class TrainHandler:
         self.rule = lin.OnlineRule(kind, d) if kind in ("pa", "sgd") else None
 
     def config(self) -> dict:
-        learner = self.rule.config() if self.rule else {"kind": self.kind}
+        learner = {**self.rule.config(), "shards": self.shards} if self.rule else {"kind": self.kind}
         if self.kind == "kmeans":
             learner.update({"k": self.k, "seed": self.seed, "init": "k-means++"})
-        return {"features": feat.feature_settings(self.d), "labels": self.index, "learner": learner}
+        return {"features": self.features, "labels": self.index, "learner": learner}
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=self.kind != "kmeans")
         try:
-            vecs, first = self._since_first(p.vectors(self.d), epoch)
+            vecs, first = self._since_first(p.vectors(self.features), epoch)
         finally:
             p.release()
         if first is None:
             return
-        if self.kind == "kmeans":  # one pass per logical batch
-            self._kmeans(vecs, sorted(int(r["batch_seq"]) for r in vecs.select("batch_seq").distinct().collect()))
-        elif self.kind == "gaussian_nb":
+        if self.kind == "gaussian_nb":
             self._nb(vecs)
-        else:
-            self._linear(vecs, first)
+            return
+        batches = sorted(int(r["batch_seq"]) for r in vecs.select("batch_seq").distinct().collect())
+        (self._kmeans if self.kind == "kmeans" else self._linear)(vecs, batches)
 
     def _since_first(self, vecs: DataFrame, epoch: int) -> tuple[DataFrame, int | None]:
         """All vectors seen so far from this micro-batch's first logical batch on, and that batch."""
@@ -219,27 +224,22 @@ class TrainHandler:
             rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")
         self.store.write_many(self.kind, states, metas, self.config())
 
-    def _linear(self, vecs: DataFrame, first: int) -> None:
-        """One sequential pass over every batch of the micro-batch, starting from the newest
-        complete version below the first; the batches are the segments the pass reports."""
-        meta, (bs, rs) = self._previous(first)
+    def _linear(self, vecs: DataFrame, batches: list[int]) -> None:
+        """Every batch in order, starting from the newest complete version below the first."""
+        meta, (bs, rs) = self._previous(batches[0])
         if meta is None:
             start = lin.LinearModel.zero(self.d)
         else:
             st = self.store.read_state(self.kind, meta["batch_id"]).first()
             start = lin.LinearModel(list(st["weights"]), float(st["intercept"]), int(st["t"]), rs)
-        out = lin.run_pass(vecs, self.rule, start, F.lit(0), F.col("batch_seq"), ORDER, 1)
-        by_batch = {int(r["segment"]): r for r in out}
-        model = start
-        rows, metas = [], []
-        for b in sorted(by_batch):
-            r = by_batch[b]
-            n = int(r["n_rows"])
-            model = lin.LinearModel(list(r["weights"]), float(r["intercept"]), model.t + n, model.rows_seen + n)
-            bs += 1
-            rows.append((b, model.weights, model.intercept, model.t))
-            metas.append((b, bs, model.rows_seen))
-        states = self.spark.createDataFrame(rows, "version bigint, weights array<double>, intercept double, t bigint")
+        if self.shards == 1:
+            steps = lin.fit_sequential(vecs, self.rule, batches, ORDER, "batch_seq", start)
+        else:
+            shard = F.pmod(F.expr("line_id div 10"), F.lit(self.shards))
+            steps = lin.fit_sharded(vecs, self.rule, batches, shard, self.shards, start, ORDER, "batch_seq")
+        states = self.spark.createDataFrame([(b, m.weights, m.intercept, m.t) for b, m in steps],
+                                            "version bigint, weights array<double>, intercept double, t bigint")
+        metas = [(b, bs + i, m.rows_seen) for i, (b, m) in enumerate(steps, 1)]
         self.store.write_many(self.kind, states, metas, self.config())
 
     def _kmeans(self, vecs: DataFrame, batches: list[int]) -> None:
@@ -269,24 +269,24 @@ class ScoreHandler:
     """Scores labelled messages with a model loaded once and writes per-batch metrics.
 
     ``predict`` adds ``prediction`` (classifiers) or ``cluster`` (k-means) to a
-    vector table. Counts of (label, prediction) are written by micro-batch and
+    vector table. ``config`` is what the model was saved with: its text settings and
+    labels are applied here too. Counts of (label, prediction) are written by micro-batch and
     ``batch_seq`` and summed when read, so a replayed micro-batch replaces only its
     own counts and a batch that arrives over several triggers is counted whole.
     """
 
-    def __init__(self, predict: Callable[[DataFrame], DataFrame], index: dict, d: int, metrics_dir: str,
+    def __init__(self, predict: Callable[[DataFrame], DataFrame], config: dict, metrics_dir: str,
                  quarantine_dir: str | None, clusters: bool = False):
         self.predict = predict
-        self.index = index
-        self.d = d
+        self.config = config
         self.metrics_dir = metrics_dir
         self.quarantine_dir = quarantine_dir
         self.clusters = clusters
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=True)
+        p = _Prepared(batch, self.config["labels"], self.quarantine_dir, epoch, require_label=True)
         try:
-            scored = self.predict(p.vectors(self.d))
+            scored = self.predict(p.vectors(self.config["features"]))
             counts = metrics.confusion(scored, ["batch_seq"], "label", "cluster" if self.clusters else "prediction")
             counts.write.mode("overwrite").partitionBy("batch_seq").parquet(_epoch_path(self.metrics_dir, epoch))
         finally:
@@ -322,11 +322,20 @@ class BatchSummaryHandler:
 # ------------------------------------------------------------------ models
 
 
-def load_nb(store: ModelStore, d: int, kind: str = "gaussian_nb") -> nb.GaussianNBModel:
+def load_config(store: ModelStore, kind: str) -> dict:
+    """The ``features``, ``labels`` and ``learner`` settings saved with the newest version."""
+    meta = store.latest(kind)
+    if meta is None:
+        raise ValueError(f"no complete {kind} version")
+    return json.loads(meta["config"])
+
+
+def load_nb(store: ModelStore, kind: str = "gaussian_nb") -> nb.GaussianNBModel:
     meta = store.latest(kind)
     if meta is None:
         raise ValueError("no complete naive Bayes version")
-    return nb.GaussianNBModel.from_rows(nb.with_variance(store.read_state(kind, meta["batch_id"])).collect(), d)
+    rows = nb.with_variance(store.read_state(kind, meta["batch_id"])).collect()
+    return nb.GaussianNBModel.from_rows(rows, json.loads(meta["config"])["features"]["buckets"])
 
 
 def load_linear(store: ModelStore, kind: str) -> lin.LinearModel:

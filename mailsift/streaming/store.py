@@ -7,7 +7,7 @@ Layout under a store root::
     <root>/<kind>/meta/version=<batch_id>/part-*.json one metadata record per version, naming
                                                       its segment, written after the state
 
-The metadata folder reads as a JSON table with ``spark.read.json``.
+All metadata and all states are read as one table each, however many versions there are.
 
 A version counts as complete only once its metadata exists, so a reader that
 asks for "the newest complete version below b" never sees a half-written
@@ -42,12 +42,6 @@ class ModelStore:
     def _meta_root(self, kind: str) -> str:
         return os.path.join(self.root, kind, "meta")
 
-    def write(self, kind: str, batch_id: int, state: DataFrame, batches_seen: int, rows_seen: int,
-              config: dict) -> None:
-        """Write one version's state table, then its metadata."""
-        self.write_many(kind, state.withColumn("version", F.lit(int(batch_id)).cast("bigint")),
-                        [(batch_id, batches_seen, rows_seen)], config)
-
     def write_many(self, kind: str, states: DataFrame, metas: list[tuple[int, int, int]], config: dict) -> None:
         """Write several versions: ``states`` carries a ``version`` column (the batch id).
 
@@ -84,15 +78,20 @@ class ModelStore:
             stream.close()
         return json.loads(text.strip().splitlines()[0])
 
+    def records(self, kind: str) -> DataFrame:
+        """The metadata records of all complete versions, with their segments, from one read."""
+        schema = META_SCHEMA + ", segment string, version bigint"
+        if not self.complete_ids(kind):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self._meta_root(kind))
+
     def versions(self, kind: str) -> list[dict]:
         """Metadata of every complete version, by batch id."""
-        return [self._read_meta(kind, b) for b in self.complete_ids(kind)]
+        return [r.asDict() for r in self.records(kind).orderBy("batch_id").collect()]
 
     def metadata(self, kind: str) -> DataFrame:
         """All complete versions of ``kind``: ``(kind, batch_id, batches_seen, rows_seen, config)``."""
-        rows = [(m["kind"], m["batch_id"], m["batches_seen"], m["rows_seen"], m["config"])
-                for m in self.versions(kind)]
-        return self.spark.createDataFrame(rows, META_SCHEMA)
+        return self.records(kind).drop("segment", "version")
 
     def latest(self, kind: str, below: int | None = None, batches_seen: int | None = None):
         """Metadata of the newest complete version, optionally below a batch id or with a
@@ -101,28 +100,21 @@ class ModelStore:
         ids = [b for b in self.complete_ids(kind) if below is None or b < below]
         if batches_seen is None:
             return self._read_meta(kind, ids[-1]) if ids else None
-        for b in reversed(ids):
-            m = self._read_meta(kind, b)
-            if m["batches_seen"] == batches_seen:
-                return m
-        return None
+        found = self.records(kind).where(F.col("batches_seen") == batches_seen)
+        if below is not None:
+            found = found.where(F.col("batch_id") < below)
+        row = found.orderBy(F.col("batch_id").desc()).first()
+        return row.asDict() if row else None
 
-    def read_versions(self, kind: str, metas: list[dict] | None = None) -> DataFrame:
+    def read_versions(self, kind: str) -> DataFrame:
         """Every complete version's state in one table, with its ``version`` column.
 
-        Each version is read from the segment its metadata names (a version
-        rewritten later lives in a newer segment). ``metas`` may pass a listing
-        already made.
+        Of the rows in all segments, those count that lie in the segment which
+        their version's metadata names (a version rewritten later has a newer one).
         """
-        metas = self.versions(kind) if metas is None else metas
-        parts = []
-        for seg in sorted({m["segment"] for m in metas}):
-            vs = [m["batch_id"] for m in metas if m["segment"] == seg]
-            parts.append(self.spark.read.parquet(self._segment_path(kind, seg)).where(F.col("version").isin(vs)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        segment = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        states = self.spark.read.parquet(self._segment_path(kind, "*")).withColumn("segment", segment)
+        return states.join(self.records(kind).select("version", "segment"), ["version", "segment"]).drop("segment")
 
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
         """The state of one complete version (without its ``version`` column)."""

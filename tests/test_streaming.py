@@ -137,9 +137,9 @@ def test_scoring_metrics_are_idempotent_on_replay(spark, work):
     write_part(spark, src, rows, "part-a")
     store = streams.train(spark, os.path.join(src, "*"), "gaussian_nb", INDEX, os.path.join(work, "train"))
     job = os.path.join(work, "score")
-    first = sorted(map(tuple, streams.score(spark, os.path.join(src, "*"), store, "gaussian_nb", INDEX, job).collect()))
+    first = sorted(map(tuple, streams.score(spark, os.path.join(src, "*"), store, "gaussian_nb", job).collect()))
     drop_commits(job)
-    again = sorted(map(tuple, streams.score(spark, os.path.join(src, "*"), store, "gaussian_nb", INDEX, job).collect()))
+    again = sorted(map(tuple, streams.score(spark, os.path.join(src, "*"), store, "gaussian_nb", job).collect()))
     assert again == first
     assert {r[0] for r in first} == {0, 1, 2, 3, 4, 5}
     assert all(r[-1] == pytest.approx(1.0) for r in first)
@@ -160,7 +160,7 @@ def test_a_batch_that_arrives_over_two_triggers_counts_whole(spark, kind):
         seen = [(m["batch_id"], m["batches_seen"], m["rows_seen"]) for m in store.versions(kind)]
         state = [[x if not isinstance(x, float) else round(x, 9) for x in r] for r in sorted(
             store.read_state(kind, store.latest(kind)["batch_id"]).collect(), key=str)]
-        scored = streams.score(spark, path, store, kind, INDEX, os.path.join(root, "score"), d=20, max_files_per_trigger=1)
+        scored = streams.score(spark, path, store, kind, os.path.join(root, "score"), max_files_per_trigger=1)
         results.append((sorted(seen), str(state), sorted(map(str, scored.collect()))))
     assert results[0][0] == results[1][0]
     assert results[0][2] == results[1][2]
