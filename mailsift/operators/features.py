@@ -17,23 +17,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.murmur import with_murmur3
-from mailsift.functions.text import ascii_tokens, drop_words, word_tokens
+from mailsift.functions.text import ascii_tokens, drop_words, remove_stop_words, word_tokens
 from mailsift.functions.vectors import l2_normalize, sq_norm
+from mailsift.operators.stemming import stem_of
 
 DEFAULT_BUCKETS = 100
 
 
-def token_hashes(df: DataFrame, key_cols: list[str], tokens_col: str) -> DataFrame:
+def token_hashes(df: DataFrame, key_cols: list[str], tokens_col: str, stemmer: str | None = None) -> DataFrame:
     """``(*key_cols, __n, __h)``: each distinct token of a message with its count and signed hash.
 
-    A message without tokens keeps one row with a null hash.
+    With a ``stemmer``, a token's stem is hashed. A message without tokens keeps one row with a null hash.
     """
     exploded = df.select(*key_cols, F.explode_outer(tokens_col).alias("__tok"))
     counted = exploded.groupBy(*key_cols, "__tok").agg(F.count(F.lit(1)).alias("__n"))
+    if stemmer:
+        counted = counted.withColumn("__tok", stem_of(F.col("__tok"), stemmer))
     return with_murmur3(counted, "__tok", "__h").drop("__tok")
 
 
@@ -43,6 +46,7 @@ def hash_counts(
     text_col: str = "message",
     key_cols: Iterable[str] = ("msg_id",),
     stop_list: Iterable[str] | None = None,
+    stemmer: str | None = None,
 ) -> DataFrame:
     """Signed hashed token counts: ``(*key_cols, features array<struct<idx:int,val:bigint>>)``.
 
@@ -53,7 +57,7 @@ def hash_counts(
     toks = word_tokens(F.col(text_col))
     if stop_list:
         toks = drop_words(toks, stop_list)
-    hashed = token_hashes(df.select(*keys, toks.alias("__tokens")), keys, "__tokens")
+    hashed = token_hashes(df.select(*keys, toks.alias("__tokens")), keys, "__tokens", stemmer)
     signed = F.when(F.col("__h") >= 0, F.col("__n")).when(F.col("__h") < 0, -F.col("__n"))
     cells = hashed.select(
         *keys,
@@ -83,9 +87,10 @@ def hash_features(
     text_col: str = "message",
     key_cols: Iterable[str] = ("msg_id",),
     stop_list: Iterable[str] | None = None,
+    stemmer: str | None = None,
 ) -> DataFrame:
     """Unit-length hashed vectors: ``(*key_cols, features array<struct<idx:int,val:double>>)``."""
-    return normalized(hash_counts(df, d, text_col, key_cols, stop_list))
+    return normalized(hash_counts(df, d, text_col, key_cols, stop_list, stemmer))
 
 
 def feature_cells(features: DataFrame, key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
@@ -93,21 +98,34 @@ def feature_cells(features: DataFrame, key_cols: Iterable[str] = ("msg_id",)) ->
     return features.select(*key_cols, F.inline("features"))
 
 
-def feature_settings(d: int, stop_list: Iterable[str] | None = None) -> dict:
-    """The featurization settings saved next to every model."""
+def feature_settings(d: int, stop_list: Iterable[str] | None = None, stop_words: Iterable[str] | None = None,
+                     stemmer: str | None = None) -> dict:
+    """The featurization settings saved next to every model.
+
+    ``stop_list`` drops lower-cased tokens; ``stop_words`` drops white-space separated words
+    of the text, spelled exactly so, before it is tokenized.
+    """
     return {
         "tokens": "lower-case runs of 2+ Unicode letters, digits or underscores",
         "hash": "murmur3_x86_32 seed 0, signed",
         "buckets": int(d),
         "norm": "l2",
         "stop_list": sorted(stop_list) if stop_list else [],
+        "stop_words": sorted(stop_words) if stop_words else [],
+        "stemmer": stemmer,
     }
 
 
+def cleaned(settings: dict, text: Column) -> Column:
+    """The text without the stop words of a model's settings."""
+    return remove_stop_words(text, settings["stop_words"]) if settings.get("stop_words") else text
+
+
 def features_by(settings: dict, df: DataFrame, text_col: str = "message",
                 key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
     """Unit-length hashed vectors by the settings saved with a model (see :func:`feature_settings`)."""
-    return hash_features(df, settings["buckets"], text_col, key_cols, settings["stop_list"])
+    return hash_features(df.withColumn(text_col, cleaned(settings, F.col(text_col))), settings["buckets"], text_col,
+                         key_cols, settings["stop_list"], settings.get("stemmer"))
 
 
 # ---------------------------------------------------------------- vocabulary

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import normalize_category
+from mailsift.operators.ranking import dense_rank_index
 
 
 def label_of(category: Column, index: Mapping[str, int]) -> Column:
@@ -29,9 +30,8 @@ def frequency_index(df: DataFrame, group_cols: Sequence[str] = (), keep_empty: b
 
     Returns ``(*group_cols, category, n, label)`` where ``label`` is the 0-based
     rank by ``n`` descending, ties by category. Null categories are left out,
-    and empty ones too unless ``keep_empty``. The ranking window runs over the
-    already aggregated counts, whose size is the number of distinct categories
-    per group.
+    and empty ones too unless ``keep_empty``. Categories are free text, so the
+    ranks come from a global sort, not from one task that holds them all.
     """
     norm = df.select(*group_cols, normalize_category(F.col("category")).alias("category"))
     present = F.col("category").isNotNull() if keep_empty else (
@@ -41,5 +41,5 @@ def frequency_index(df: DataFrame, group_cols: Sequence[str] = (), keep_empty: b
         .groupBy(*group_cols, "category")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy(*group_cols).orderBy(F.col("n").desc(), F.col("category"))
-    return counts.withColumn("label", (F.row_number().over(w) - 1).cast("int"))
+    ranked = dense_rank_index(counts, list(group_cols), [F.col("n").desc(), F.col("category").asc()], "label")
+    return ranked.select(*group_cols, "category", "n", F.col("label").cast("int").alias("label"))

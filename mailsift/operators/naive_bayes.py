@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.vectors import weighted_sum
@@ -211,6 +211,69 @@ def class_sums(examples: DataFrame, group_cols: list[str]) -> DataFrame:
         F.sum("val").alias("s1"), F.sum(F.col("val") * F.col("val")).alias("s2"))
 
 
+def state_from_sums(sums: DataFrame) -> DataFrame | None:
+    """State ``(label, idx, n, mean, m2)`` from class sums, which may be spread over several rows; None without any.
+
+    Sums can be added in any order, so the state doesn't depend on batches. Buckets that no
+    example uses have no rows: their mean and variance are 0. Bucket 0 always has.
+    """
+    counts = {int(r["label"]): int(r["n"]) for r in sums.where("idx < 0").groupBy("label").agg(F.sum("s1").alias("n")).collect()}
+    if not counts:
+        return None
+    per_label = [F.coalesce(F.sum(F.when((F.col("label") == k) & (F.col("idx") >= 0), F.col(c))), F.lit(0.0)).alias(f"{c}_{k}")
+                 for k in counts for c in ("s1", "s2")]
+    wide = sums.groupBy(F.greatest("idx", F.lit(0)).alias("idx")).agg(*per_label)
+
+    def moments(label: int, n: int) -> Column:
+        s1, s2 = F.col(f"s1_{label}"), F.col(f"s2_{label}")
+        return F.struct(F.lit(label).alias("label"), F.lit(n).cast("bigint").alias("n"), (s1 / n).alias("mean"),
+                        F.greatest(s2 - s1 * s1 / n, F.lit(0.0)).alias("m2"))
+
+    return wide.select("idx", F.inline(F.array(*[moments(*item) for item in sorted(counts.items())]))).select(
+        "label", "idx", "n", "mean", "m2")
+
+
+def earlier_models(sums: DataFrame, time_col: str, labels: list[int], d: int) -> DataFrame:
+    """For each time with class sums, the model of all examples of earlier times.
+
+    Returns ``(time_col, n_trained, model)``, where ``model`` lists per label seen so far its
+    constant and the factors of ``x^2`` and ``x``. Times without earlier examples have no row.
+    A window holds one bucket's sums, a row for each time.
+    """
+    every = sums.select(time_col).distinct().select(
+        time_col, F.explode(F.array(*[F.lit(k) for k in labels])).alias("label")).select(
+        "*", F.explode(F.sequence(F.lit(-1), F.lit(d - 1))).alias("idx"))
+    earlier = Window.partitionBy("label", "idx").orderBy(time_col).rowsBetween(Window.unboundedPreceding, -1)
+    past = every.join(sums, [time_col, "label", "idx"], "left").select(
+        time_col, "label", "idx", *[F.coalesce(F.sum(c).over(earlier), F.lit(0.0)).alias(c) for c in ("s1", "s2")])
+    counts = past.where("idx < 0 and s1 > 0").select(time_col, "label", F.col("s1").alias("n"))
+    cells = past.where("idx >= 0").join(counts, [time_col, "label"])
+    pooled = cells.groupBy(time_col, "idx").agg(*[F.sum(c).alias(c) for c in ("n", "s1", "s2")]).groupBy(time_col).agg(
+        F.max("n").alias("total"), F.max(F.col("s2") / F.col("n") - (F.col("s1") / F.col("n")) ** 2).alias("widest"))
+    mean, m2 = F.col("s1") / F.col("n"), F.greatest(F.col("s2") - F.col("s1") * F.col("s1") / F.col("n"), F.lit(0.0))
+    floor = F.when(F.col("widest") > 0, F.col("widest") * EPSILON_SCALE).otherwise(EPSILON_SCALE)
+    rows = cells.join(pooled, time_col).select(
+        time_col, "label", "idx", "n", "total", mean.alias("mean"), (m2 / F.col("n") + floor).alias("var"))
+    factors = F.array_sort(F.collect_list(F.struct(
+        "idx", (-0.5 / F.col("var")).alias("square"), (F.col("mean") / F.col("var")).alias("linear"))))
+    spread = F.sum(F.log(2 * math.pi * F.col("var")) + F.col("mean") * F.col("mean") / F.col("var"))
+    return rows.groupBy(time_col, "label", "n", "total").agg(factors.alias("factors"), spread.alias("spread")).groupBy(
+        time_col, F.col("total").cast("bigint").alias("n_trained")).agg(F.collect_list(F.struct(
+            "label", (F.log(F.col("n") / F.col("total")) - 0.5 * F.col("spread")).alias("constant"), "factors")).alias("model"))
+
+
+def predicted_by(model: Column, vec: Column) -> Column:
+    """The most likely label under a model column of :func:`earlier_models`, ties to the lower label."""
+    def score(label: Column) -> Column:
+        def add(total: Column, cell: Column) -> Column:
+            factor = label["factors"][cell["idx"]]
+            return total + cell["val"] * (factor["square"] * cell["val"] + factor["linear"])
+
+        return F.struct((label["constant"] + F.aggregate(vec, F.lit(0.0), add)).alias("score"), (-label["label"]).alias("lower"))
+
+    return -F.array_max(F.transform(model, score))["lower"]
+
+
 def moments_by_batch(examples: DataFrame, d: int, batch_col: str) -> dict[int, dict]:
     """Every batch's moments from one aggregation: ``{batch: {(label, idx): (n, mean, m2)}}``.
 

@@ -27,6 +27,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STEMMERS = {"porter": porter.stem, "snowball": snowball.stem}
 
 
+def stem_of(token: Column, stemmer: str) -> Column:
+    """The stem of a token column, row by row; a token that repeats within an Arrow batch is stemmed once."""
+    fn = STEMMERS[stemmer]
+
+    def stem_batch(tokens: pd.Series) -> pd.Series:
+        stems = {t: fn(t) for t in tokens.dropna().unique()}
+        return pd.Series([stems.get(t) for t in tokens], dtype=object)
+
+    return F.pandas_udf(stem_batch, "string")(token)
+
+
 def _stem_batches(batches, name: str):
     fn = STEMMERS[name]
     for pdf in batches:

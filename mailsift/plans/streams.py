@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import metrics
 from mailsift.operators import naive_bayes as nb
+from mailsift.operators.features import feature_settings
 from mailsift.operators.labels import label_of
 from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import score_archive, spam_by_mailbox
 from mailsift.session import scratch_dir
-from mailsift.sources.tables import archive_messages, label_index, table_glob
+from mailsift.sources.tables import archive_messages, label_index, stop_words, table_glob
 from mailsift.streaming import jobs
 from mailsift.streaming.store import ModelStore
 
@@ -31,7 +32,7 @@ D = 100
 
 def _paths(work_dir: str) -> dict:
     return {k: os.path.join(work_dir, k) for k in ("checkpoint", "messages", "quarantine", "models", "metrics",
-                                                   "summary", "vectors")}
+                                                   "summary", "vectors", "sums", "verdicts")}
 
 
 def ingest(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
@@ -43,6 +44,21 @@ def ingest(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
                        "line_id bigint, pos int, batch_seq bigint, subject string, message string, category string")
 
 
+def ingest_text(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
+    """Messages and rejects of a stream of text files with one JSON object per line.
+
+    Lines have no ids, so a line that arrives twice counts twice. Only ``\\n`` ends a line.
+    Messages and rejects are tables of their own; the result holds both: ``(pos, subject,
+    message, category, reason, raw)``, the last two null for messages.
+    """
+    p = _paths(work_dir)
+    jobs.run_stream(spark.readStream.option("lineSep", "\n").text(path),
+                    jobs.TextIngestHandler(p["messages"], p["quarantine"]), p["checkpoint"])
+    messages = read_epochs(spark, p["messages"], "pos int, subject string, message string, category string")
+    rejects = read_epochs(spark, p["quarantine"], "pos int, reason string, raw string")
+    return messages.unionByName(rejects, allowMissingColumns=True)
+
+
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows written by a handler under ``root/epoch=<id>``, without the epoch column."""
     if not _exists(spark, root):
@@ -66,6 +82,25 @@ def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir:
     return store
 
 
+def train_filter(spark: SparkSession, feed_dir: str, index: dict, features: dict, work_dir: str) -> ModelStore:
+    """Train the naive Bayes spam filter over the feed, at any width, and save it with its text settings."""
+    p = _paths(work_dir)
+    store = ModelStore(spark, p["models"])
+    handler = jobs.FilterTrainHandler(store, index, features, p["sums"], p["quarantine"])
+    jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
+    return store
+
+
+def classify(spark: SparkSession, feed_dir: str, store: ModelStore, work_dir: str) -> DataFrame:
+    """The newest naive Bayes model's verdict on every valid record of the feed, with the model's own text settings."""
+    p = _paths(work_dir)
+    handler = jobs.VerdictHandler(jobs.load_nb(store).predict, jobs.load_config(store, "gaussian_nb"), p["verdicts"],
+                                  p["quarantine"])
+    jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
+    return read_epochs(spark, p["verdicts"],
+                       "line_id bigint, pos int, batch_seq bigint, label int, n_tokens int, prediction int")
+
+
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
     """``(batch_seq, batches_seen, rows_seen, weights, intercept)`` of every stored version."""
     schema = "batch_seq bigint, batches_seen bigint, rows_seen bigint, weights array<double>, intercept double"
@@ -199,6 +234,17 @@ def stream_score_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     return _score_table(spark, base_dir, "kmeans")
 
 
+def classify_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spam filter as a whole: learn from the training feed, then judge every message of the scoring feed.
+
+    English stop words are dropped and tokens stemmed, by one configuration that is saved with the model.
+    """
+    features = feature_settings(100_000, stop_words=stop_words(spark, base_dir, "english"), stemmer="snowball")
+    store = train_filter(spark, table_glob(base_dir, "train_feed"), label_index(spark, base_dir), features,
+                         scratch_dir(spark, "filter"))
+    return classify(spark, table_glob(base_dir, "score_feed"), store, scratch_dir(spark, "verdicts"))
+
+
 def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each non-empty batch of the training feed stream holds."""
     return batch_summary(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "batches"))

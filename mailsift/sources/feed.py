@@ -98,7 +98,7 @@ def validate(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     is one ``bad_json`` row with ``pos`` null. One pass: each line is parsed
     once and yields an array of output rows, which is exploded.
     """
-    keep = keep or ["line_id", "batch_seq"]
+    keep = ["line_id", "batch_seq"] if keep is None else keep
     p = parsed(lines)
     null_s = F.lit(None).cast("string")
 

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsift.functions.text import word_tokens
 from mailsift.operators import features as feat
 from mailsift.operators import kmeans as km
 from mailsift.operators import linear as lin
@@ -107,14 +108,15 @@ class _Prepared:
     def batches(self) -> list[int]:
         return sorted(int(r["batch_seq"]) for r in self.good.select("batch_seq").distinct().collect())
 
-    def vectors(self, settings: dict) -> DataFrame:
-        """Hashed vectors keyed by ``(line_id, pos, batch_seq, label)``.
+    def vectors(self, settings: dict, *more_keys: str) -> DataFrame:
+        """Hashed vectors keyed by ``(line_id, pos, batch_seq, label)``, with ``n_tokens`` if named as one more key.
 
         Records are hash-partitioned by ``line_id`` once, which both
         featurization aggregations (by key and bucket, then by key) reuse.
         """
         m = self.good.select(*ORDER, "batch_seq", "label", feed_message(F.col("message")).alias("message"))
-        return feat.features_by(settings, m.repartition("line_id"), key_cols=(*ORDER, "batch_seq", "label"))
+        m = m.withColumn("n_tokens", F.size(word_tokens(feat.cleaned(settings, F.col("message"))))) if more_keys else m
+        return feat.features_by(settings, m.repartition("line_id"), key_cols=(*ORDER, "batch_seq", "label", *more_keys))
 
     def release(self) -> None:
         self.rows.unpersist()
@@ -141,6 +143,78 @@ class IngestHandler:
             p.release()
 
 
+class TextIngestHandler:
+    """Writes the messages and rejects of plain text lines, which have no ids, keyed by micro-batch id."""
+
+    def __init__(self, messages_dir: str, quarantine_dir: str):
+        self.messages_dir = messages_dir
+        self.quarantine_dir = quarantine_dir
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        rows = feed.validate(batch, keep=[]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows.where("reason is null").select("pos", "subject", "message", "category") \
+                .write.mode("overwrite").parquet(_epoch_path(self.messages_dir, epoch))
+            rows.where("reason is not null").select("pos", "reason", "raw") \
+                .write.mode("overwrite").parquet(_epoch_path(self.quarantine_dir, epoch))
+        finally:
+            rows.unpersist()
+
+
+class FilterTrainHandler:
+    """Trains naive Bayes at any width from class sums, one model version per micro-batch.
+
+    Each micro-batch's sums are a table of their own, which a replay replaces; a version adds up
+    those of all micro-batches so far and is saved with the text settings, for scoring to use.
+    Nothing but the label counts passes through the driver.
+    """
+
+    kind = "gaussian_nb"
+
+    def __init__(self, store: ModelStore, index: dict, features: dict, sums_dir: str, quarantine_dir: str | None):
+        self.store = store
+        self.config = {"features": features, "labels": index, "learner": {"kind": self.kind}}
+        self.sums_dir = sums_dir
+        self.quarantine_dir = quarantine_dir
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        p = _Prepared(batch, self.config["labels"], self.quarantine_dir, epoch, require_label=True)
+        try:
+            sums = nb.class_sums(p.vectors(self.config["features"]), [])
+            sums.write.mode("overwrite").parquet(_epoch_path(self.sums_dir, epoch))
+        finally:
+            p.release()
+        seen = self.store.spark.read.schema("label int, idx int, s1 double, s2 double, epoch bigint").parquet(
+            self.sums_dir).where(F.col("epoch") <= epoch)
+        state = nb.state_from_sums(seen)
+        if state is not None:
+            found = seen.where("idx < 0").agg(F.countDistinct("epoch").alias("batches"), F.sum("s1").alias("n")).first()
+            self.store.write_many(self.kind, state.withColumn("version", F.lit(epoch).cast("bigint")),
+                                  [(epoch, found["batches"], int(found["n"]))], self.config)
+
+
+class VerdictHandler:
+    """Writes what a model says of every valid record, labelled or not, by micro-batch and ``batch_seq``.
+
+    ``predict`` adds its columns to a vector table. Text settings and labels are those saved with
+    the model (``config``). A replayed micro-batch replaces its own rows.
+    """
+
+    def __init__(self, predict: Callable[[DataFrame], DataFrame], config: dict, verdicts_dir: str, quarantine_dir: str | None):
+        self.predict = predict
+        self.config = config
+        self.verdicts_dir = verdicts_dir
+        self.quarantine_dir = quarantine_dir
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        p = _Prepared(batch, self.config["labels"], self.quarantine_dir, epoch, require_label=False)
+        try:
+            self.predict(p.vectors(self.config["features"], "n_tokens")).drop("features") \
+                .write.mode("overwrite").partitionBy("batch_seq").parquet(_epoch_path(self.verdicts_dir, epoch))
+        finally:
+            p.release()
+
+
 class TrainHandler:
     """Updates one model kind batch by batch and stores a version per non-empty batch.
 

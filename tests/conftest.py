@@ -10,11 +10,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from mailsift.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from mailsift.session import local_session
+
     s = local_session(cores=4)
     s.conf.set("spark.sql.shuffle.partitions", "8")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mailsift-tests-"))
