@@ -10,16 +10,10 @@ from mailsift.operators import naive_bayes as nb
 from mailsift.operators.labels import label_of
 from mailsift.operators.roc import roc_curve
 from mailsift.plans.archive import D, Archive
-from mailsift.session import scratch_dir
+from mailsift.session import scratch_dir, written
 from mailsift.sources.tables import archive_messages, label_index
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def roc_curve_by_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each classifier, the spam caught at each whole percentage of wrongly flagged ham.
 
@@ -48,10 +42,10 @@ def test_then_train_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
         "msg_id", "message", label_of(F.col("category"), index).alias("label"),
         F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day")).where(
         "label is not null and day is not null")
-    vectors = _written(feat.hash_features(mail, D, key_cols=("msg_id", "day", "label")), "vectors-by-day")
-    sums = _written(nb.class_sums(vectors, ["day"]), "sums-by-day")
+    vectors = written(feat.hash_features(mail, D, key_cols=("msg_id", "day", "label")), "vectors-by-day")
+    sums = written(nb.class_sums(vectors, ["day"]), "sums-by-day")
     # one row per day, which Spark broadcasts as long as the written table is small
-    models = _written(nb.earlier_models(sums, "day", sorted(set(index.values())), D), "models-by-day")
+    models = written(nb.earlier_models(sums, "day", sorted(set(index.values())), D), "models-by-day")
     judged = vectors.join(models, "day").select(
         "day", "n_trained", "label", nb.predicted_by(F.col("model"), F.col("features")).alias("prediction"))
     return judged.groupBy("day", "n_trained").agg(

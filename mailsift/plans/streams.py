@@ -98,7 +98,8 @@ def classify(spark: SparkSession, feed_dir: str, store: ModelStore, work_dir: st
                                   p["quarantine"])
     jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
     return read_epochs(spark, p["verdicts"],
-                       "line_id bigint, pos int, batch_seq bigint, label int, n_tokens int, prediction int")
+                       "line_id bigint, pos int, label int, n_tokens int, prediction int, batch_seq bigint").select(
+        "line_id", "pos", "batch_seq", "label", "n_tokens", "prediction")
 
 
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
