@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import lines, minhash, mixing, packing, quality, queries
-from mailsift.llm.documents import chosen, written
+from mailsift.llm.documents import chosen
+from mailsift.session import written
 from mailsift.sources.tables import read_table
 
 

@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.session import scratch_dir
-
 #: White space that separates words, in bytes: space, tab, line feed, VT, FF, carriage return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 SHINGLE_WORDS = 5
@@ -25,16 +23,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """``df`` written to a new folder under the shared checkpoint folder, and read back.
-
-    This cuts the lineage, and the table outlives the executors that wrote it.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi", entries: Column | None = None) -> DataFrame:
     """``docs`` joined on ``id`` with a written table of far fewer ids.
 

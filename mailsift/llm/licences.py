@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import with_ids, written
+from mailsift.llm.documents import with_ids
+from mailsift.session import written
 
 #: Words that licence texts use interchangeably, each with the one kept.
 SPELLINGS = {

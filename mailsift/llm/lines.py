@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.components import connected_components
-from mailsift.llm.documents import text_or_empty, with_ids, written
+from mailsift.llm.documents import text_or_empty, with_ids
+from mailsift.operators.components import connected_components
+from mailsift.session import written
 
 EDITS = 2
 #: Shorter lines ("Yes.", a date) repeat by nature and are left alone.

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.components import connected_components
-from mailsift.llm.documents import mixed, shingle_set, text_or_empty, texts, with_ids, written
+from mailsift.llm.documents import mixed, shingle_set, text_or_empty, texts, with_ids
+from mailsift.operators.components import connected_components
+from mailsift.session import written
 
 #: 80 values in 20 bands of 4 miss a link at similarity 0.85 about 4 times in ten million.
 PERMUTATIONS = 40

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import text_or_empty, with_ids, written
+from mailsift.llm.documents import text_or_empty, with_ids
+from mailsift.session import written
 
 LENGTH, END, FAN = 1024, 2, 8
 #: Pieces that a task packs at once.

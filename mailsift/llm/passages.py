@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import BYTE_CODES, mixed, text_or_empty, texts, with_ids, written
+from mailsift.llm.documents import BYTE_CODES, mixed, text_or_empty, texts, with_ids
+from mailsift.session import written
 
 #: Length of a repeat in bytes, and of the strings that the rolling hash reads.
 LENGTH, ROLL = 50, 16

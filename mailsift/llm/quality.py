@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import text_or_empty, texts, written
+from mailsift.llm.documents import text_or_empty, texts
+from mailsift.session import written
 
 CHUNK, STEP = 512, 496
 WIDTH, STRIDE = 8, 2

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import text_or_empty, written
+from mailsift.llm.documents import text_or_empty
 from mailsift.operators.ranking import dense_rank_index
+from mailsift.session import written
 
 BITS, MOST_WEIGHT = 128, 15
 _PAIR = (1 << 32) | 1
