@@ -1,4 +1,4 @@
-"""Shared pieces of the text operators: rows to work on, Arrow batches, shingles, scratch tables."""
+"""Shared pieces of the text operators: rows to work on, Arrow batches, shingles."""
 
 from __future__ import annotations
 
