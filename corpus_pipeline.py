@@ -38,9 +38,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Four fifths of the words, chosen so that domains, languages and sources approach their target weights."""
-    found = mixing.mixed_documents(docs, queries.source_tree(), queries.words(), queries.TARGET_WEIGHTS, share=0.8, epochs=1)
-    return chosen(docs, written(found.select(F.col("doc_id").alias("id")).distinct(), "mixed"))
+    """Every document that has words, repeated where its domain, language or source is short of its target weight."""
+    return mixing.repeated_documents(docs, queries.source_tree(docs), queries.words(), queries.TARGET_WEIGHTS)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.llm.documents import with_ids
 from mailsift.session import written
 
 
@@ -19,11 +20,12 @@ RANGES = 4096
 
 
 def mixed_documents(docs: DataFrame, levels: dict[str, Column], tokens: Column,
-                    weights: dict[str, dict[str, float]], share: float = 1.0, epochs: int = 4, seed: int = 0,
+                    weights: dict[str, dict[str, float]], share: float | None = 1.0, epochs: int = 4, seed: int = 0,
                     id_col: str = "doc_id") -> DataFrame:
     """``(id, levels..., epoch, n_tokens, taken)``: each document once per epoch in which it is taken.
 
-    ``share`` is the budget as a part of all tokens. ``weights`` gives, by level and value, a
+    ``share`` is the budget as a part of all tokens; None is the least budget that takes every
+    document at least once. ``weights`` gives, by level and value, a
     node's weight among its siblings; others weigh 1, and a weight of 0 leaves a node out.
     ``taken`` is under ``n_tokens`` for the document at which a leaf's budget ends. No document
     is taken more than ``epochs`` times, so the result is smaller than the budget if the
@@ -58,16 +60,49 @@ def mixed_documents(docs: DataFrame, levels: dict[str, Column], tokens: Column,
     return complete.unionByName(partial).withColumnRenamed("__id", id_col)
 
 
-def _budgets(leaves: DataFrame, names: list[str], weights: dict[str, dict[str, float]], share: float,
+def repeated_documents(docs: DataFrame, levels: dict[str, Column], tokens: Column, weights: dict[str, dict[str, float]],
+                       epochs: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All of ``docs``, with the rows of sources that are short of their weight up to ``epochs`` times.
+
+    Documents are repeated whole, also the one at which a budget ends. Only those without
+    tokens and those of nodes with a weight of 0 are left out. Rows without an id count as well.
+    """
+    key = F.xxhash64(id_col, text_col, *[F.coalesce(c.cast("string"), F.lit("")) for c in levels.values()])
+    found = mixed_documents(docs.withColumn("__key", key), levels, tokens, weights, None, epochs, id_col="__key")
+    copies = written(found.groupBy(F.col("__key").alias("id")).agg((F.max("epoch") + 1).alias("copies")), "copies")
+    rows = with_ids(docs.select(F.struct(*docs.columns).alias("row"), key.alias("id")), copies, "inner", F.lit(2))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _weight(name: str, weights: dict[str, dict[str, float]]) -> Column:
+    own = F.lit(1.0)
+    for value, weight in weights.get(name, {}).items():
+        own = F.when(F.col(name) == value, F.lit(float(weight))).otherwise(own)
+    return own
+
+
+def _whole_supply(leaves: DataFrame, names: list[str], weights: dict[str, dict[str, float]], epochs: int) -> DataFrame:
+    """The least budget, as one row, that gives every leaf its supply or more."""
+    nodes = leaves.select(*names, F.col("supply").cast("double").alias("need"), (F.col("supply") * epochs).alias("most"))
+    for depth in reversed(range(len(names))):
+        above = names[:depth]
+        nodes = nodes.withColumn("weight", _weight(names[depth], weights))
+        # siblings get the same per weight, so the one that needs most per weight sets it for all
+        rate = F.max(F.when(F.col("weight") > 0, F.col("need") / F.col("weight"))).over(Window.partitionBy(*above or [F.lit(0)]))
+        nodes = nodes.withColumn("given", F.when(F.col("weight") > 0, F.least("most", rate * F.col("weight"))).otherwise(0.0)) \
+            .groupBy(*above).agg(F.sum("given").alias("need"), F.sum("most").alias("most"))
+    return nodes.select(F.col("need").alias("budget"))
+
+
+def _budgets(leaves: DataFrame, names: list[str], weights: dict[str, dict[str, float]], share: float | None,
              epochs: int) -> DataFrame:
     """``leaves`` with the whole number of tokens that each may give."""
-    budgets = leaves.agg((F.sum("supply") * share).alias("budget"))
+    budgets = _whole_supply(leaves, names, weights, epochs) if share is None else leaves.agg(
+        (F.sum("supply") * share).alias("budget"))
     for depth, name in enumerate(names):
         above, node = names[:depth], names[:depth + 1]
-        own = F.lit(1.0)
-        for value, weight in weights.get(name, {}).items():
-            own = F.when(F.col(name) == value, F.lit(float(weight))).otherwise(own)
-        nodes = leaves.groupBy(*node).agg((F.sum("supply") * epochs).alias("most")).withColumn("weight", own).where("weight > 0")
+        nodes = leaves.groupBy(*node).agg((F.sum("supply") * epochs).alias("most")).withColumn(
+            "weight", _weight(name, weights)).where("weight > 0")
         nodes = nodes.join(budgets, above) if above else nodes.crossJoin(budgets)  # one row: the whole budget
         # Siblings by how soon they run out. What is left per weight, once all before a node have
         # given everything, is largest exactly where the first node has enough.

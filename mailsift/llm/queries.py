@@ -9,7 +9,7 @@ from mailsift.llm import licences, lines, main_text, minhash, mixing, neighbours
 from mailsift.sources.tables import read_table
 
 #: Weights by level and value; all other values weigh 1.
-TARGET_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}}
+TARGET_WEIGHTS = {"lang": {"en": 3.0}}
 
 
 def words() -> Column:
@@ -17,10 +17,9 @@ def words() -> Column:
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
 
 
-def source_tree() -> dict[str, Column]:
-    """Long and short texts are the domains; below them come languages and sources."""
-    return {"domain": F.when(F.char_length("text") >= 4000, "long").otherwise("short"),
-            "lang": F.col("lang"), "source": F.col("source")}
+def source_tree(docs: DataFrame) -> dict[str, Column]:
+    """Domains, then languages and sources; in a table without a ``domain`` column every source is a domain."""
+    return {"domain": F.col("domain" if "domain" in docs.columns else "source"), "lang": F.col("lang"), "source": F.col("source")}
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,8 +47,9 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A corpus as large as the given one, with half of it English and as much from each source."""
-    return mixing.mixed_documents(read_table(spark, base_dir, "documents"), source_tree(), words(), TARGET_WEIGHTS)
+    """A corpus as large as the given one, with as much from each domain and half of that English."""
+    docs = read_table(spark, base_dir, "documents")
+    return mixing.mixed_documents(docs, source_tree(docs), words(), TARGET_WEIGHTS)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

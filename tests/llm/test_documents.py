@@ -124,6 +124,22 @@ def test_budgets_pass_to_siblings_first(spark):
     assert {(r[0], r[1]): r[2] for r in got} == {("a", "x"): 100, ("a", "y"): 700, ("b", "x"): 400, ("b", ""): 400}
 
 
+def test_mixing_repeats_documents_and_loses_none(spark):
+    import corpus_pipeline
+
+    rows = [(i, "word " * n, lang, source) for i, (n, lang, source) in enumerate(
+        [(10, "en", "a")] * 60 + [(10, "de", "a")] * 20 + [(2000, "en", "b")] + [(10, "de", "b")] * 30 + [(10, "fr", None)] * 5)]
+    rows += [(None, "no id", "en", "a"), (7, "same id", "de", "b"), (900, " ", "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.mixed_to_weights(spark, docs, "")
+    assert found.columns == docs.columns
+    copies = {tuple(r)[:4]: r["count"] for r in found.groupBy(*docs.columns).count().collect()}
+    assert set(copies) == {r for r in rows if r[0] != 900}
+    assert copies[rows[80]] == 1
+    # source a may give as much as b, 2,667 words or 3.3 times its own; the one without a name runs out first
+    assert {copies[r] for r in rows[:80]} == {3, 4} and all(copies[r] == 4 for r in rows[111:116])
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 16))
