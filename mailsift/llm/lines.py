@@ -18,8 +18,8 @@ from mailsift.operators.components import connected_components
 from mailsift.session import written
 
 EDITS = 2
-#: Shorter lines ("Yes.", a date) repeat by nature and are left alone.
-MIN_LENGTH = 30
+#: In shorter lines, a few edits make another line ("Page 12", "Page 34"), so that only equal ones repeat.
+MIN_LENGTH = 20
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH,
@@ -27,15 +27,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int
     """``docs`` without lines that repeat an earlier line, followed by ``n_repeated``, their number.
 
     Lines connected by at most ``edits`` edits (Levenshtein) form a class, of which the first
-    by document id and place stays. Lines end at ``\\n``; those under ``min_length`` characters
-    stay. A null text stays null. Rows that repeat an id lose the same lines; rows without an id
-    lose none. A column that is called ``n_repeated`` already is replaced.
+    by document id and place stays. Lines end at ``\\n``. Those under ``min_length`` characters
+    repeat only lines equal to them, and blank lines stay. A null text stays null. Rows that
+    repeat an id lose the same lines; rows without an id lose none. A column that is called ``n_repeated`` already is replaced.
     """
     lines = docs.select(F.col(id_col).cast("long").alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n"))
-                        .alias("place", "line")).where((F.char_length("line") >= min_length) & F.col("doc").isNotNull()) \
+                        .alias("place", "line")).where(F.col("line").rlike(r"\S") & F.col("doc").isNotNull()) \
         .withColumn("id", F.xxhash64("line"))
     places = written(lines.select("doc", "place", "id").distinct(), "lines")
-    classes = connected_components(_links(lines.select("id", "line"), edits))
+    classes = connected_components(_links(lines.where(F.char_length("line") >= min_length).select("id", "line"), edits))
     placed = places.join(classes, "id", "left").select(
         "doc", "place", F.coalesce("component_id", "id").alias("class"))
     first = placed.groupBy("class").agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n"))

@@ -94,11 +94,19 @@ def test_repeated_lines(spark):
     found = lines.without_repeated_lines(df)
     assert found.columns == ["doc_id", "text", "id", "n_repeated"]
     assert {r["doc_id"]: (r["text"], r["n_repeated"]) for r in found.collect()} == {
-        1: (f"{line}\nshort", 0), 2: ("new", 2), 3: (f"{line} and more than that\nshort", 0), 4: (None, 0), 5: ("", 0),
+        1: (f"{line}\nshort", 0), 2: ("new", 2), 3: (f"{line} and more than that", 1), 4: (None, 0), 5: ("", 0),
         None: (line, 0)}
     assert lines.without_repeated_lines(df.where("false")).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    rows = [(1, "All rights reserved.\n\nPage 12\nshort"), (2, "Page 34\n\nAll rights reserved.\n \nshort\nend"),
+            (3, "short\nPage 12\n \nA line of 24 characters"), (4, "A line of 25 characters!")]
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["n_repeated"]) for r in found.collect()} == {
+        1: (rows[0][1], 0), 2: ("Page 34\n\n \nend", 2), 3: (" \nA line of 24 characters", 2), 4: ("", 1)}
+
+
 def test_packing_is_whole_and_tight(docs, corpus):
     from tokenizers import Tokenizer
 
