@@ -10,6 +10,7 @@ place and needs no more than the ``FAN`` emptiest sequences of each group to pla
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -39,19 +40,22 @@ class Tokenizer(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, with a bounded memory of words seen.
 
     The vocabulary never joins what a single space separates, so a text is split there and
-    each part is looked up. The ids are those of the ``tokenizers`` library for the same
-    vocabulary, with the names of special tokens read as ordinary text.
+    each part is looked up. ``added`` are tokens outside the ranks, such as an end mark; a text
+    is cut at them first. The ids are those of the ``tokenizers`` library for the same vocabulary.
     """
 
     KEPT = 400_000
     _across = re.compile(r"\s | $")
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, added: dict[str, int]) -> None:
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens={}, mergeable_ranks={
             base64.b64decode(a): int(b) for a, b in pairs}).encode_ordinary
+        self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        # the longest of those that start at one place counts; without any, nothing matches
+        self.cuts = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
 
     def __missing__(self, part: str) -> bytes:
         ids = array("I", self.encode(" " + part)).tobytes()
@@ -60,6 +64,10 @@ class Tokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        parts = self.cuts.split(text)
+        return b"".join(self.added[part] if i % 2 else self.plain(part) for i, part in enumerate(parts))
+
+    def plain(self, text: str) -> bytes:
         if self._across.search(text):  # white space next to a space is split by what follows it
             return array("I", self.encode(text)).tobytes()
         first, *rest = text.split(" ")
@@ -72,13 +80,15 @@ def packed(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     A document is its token ids and the end token; a null text is the end token alone. Only
     what exceeds ``LENGTH`` tokens is cut, so that all pieces but the first are full. Rows are
     packed one by one: a repeated row is packed again, one without an id under a null id.
-    ``vocabulary`` is the path of the rank file, read on the driver.
+    ``vocabulary`` is the path of the rank file, read on the driver with the added tokens of the
+    ``.json`` file of the same name.
     """
     with open(vocabulary, "rb") as file:
         ranks = file.read()
+    added = added_tokens(os.path.splitext(vocabulary)[0] + ".json")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed_locally(batches, ranks)
+        return _packed_locally(batches, ranks, added)
 
     pieces = written(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
                      .mapInArrow(pack, _PACKED), "pieces")
@@ -88,6 +98,15 @@ def packed(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         F.coalesce("now", "id").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """The ids of a vocabulary's added tokens, all of which stand for exactly their own characters."""
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    if any(t[rule] for t in tokens for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 def best_fit(sizes: np.ndarray, room: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bin and the offset of every item, and the fill of every bin: largest first, into the tightest gap."""
     where, offsets, fills = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64), []
@@ -119,8 +138,8 @@ def _emptiest(fills: np.ndarray) -> np.ndarray:
     return out & (fills < LENGTH)
 
 
-def _packed_locally(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
-    tokenizer, unit, bins, rows = Tokenizer(ranks), TaskContext.get().partitionId(), 0, []
+def _packed_locally(batches: Iterator[pa.RecordBatch], ranks: bytes, added: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    tokenizer, unit, bins, rows = Tokenizer(ranks, added), TaskContext.get().partitionId(), 0, []
 
     def flushed() -> pa.RecordBatch:
         columns = [pa.array(c, t) for c, t in zip(

@@ -111,7 +111,6 @@ def test_packing_is_whole_and_tight(docs, corpus):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.packed(docs, packing.default_vocabulary()).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all()
     filled = rows.groupby("sequence_id").length.sum()
@@ -123,6 +122,20 @@ def test_packing_is_whole_and_tight(docs, corpus):
         assert rows[rows.doc_id == i].length.sum() == len(ids)
 
 
+def test_added_tokens_in_a_text_keep_their_id():
+    from tokenizers import Tokenizer
+
+    path = packing.default_vocabulary()
+    with open(path, "rb") as file:
+        ours = packing.Tokenizer(file.read(), packing.added_tokens(path.replace(".tiktoken", ".json")))
+    theirs = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    end = "<|endoftext|>"
+    for text in (end, f"one{end}two", f"one {end} two  {end}\n{end}{end} ", f"<|{end}|>", "<|endoftext |>", f" {end}  a b", ""):
+        ids = theirs.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ours.ids(text), "<u4").tolist() == ids
+        assert ids.count(50256) == text.count(end)
+
+
 def test_budgets_pass_to_siblings_first(spark):
     supply = {("a", "x"): 100, ("a", "y"): 1000, ("b", "x"): 1000, ("b", None): 1000}
     rows = [(n, d, s, 10) for d, s in supply for n in range(supply[d, s] // 10)]
