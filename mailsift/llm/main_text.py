@@ -2,7 +2,8 @@
 
 The standard library's parser reports tags and text; block elements cut the text into
 lines. Lines of menus, forms, adverts, comments and the like are left out by their element
-or its labels. Every other line has a ratio of characters to tags. The ratios are smoothed
+or its labels, unless a labelled block (other than comments) has more text than all that is
+unlabelled. Every other line has a ratio of characters to tags. The ratios are smoothed
 along the page by a Gaussian, and regions (an article, or else the nearest section) whose
 peak exceeds a threshold taken from the page's own ratios are the main text, as a whole, so
 that short paragraphs between long ones stay.
@@ -11,6 +12,8 @@ that short paragraphs between long ones stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,34 +29,45 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea "
     "title".split())
-#: Words in a class, id or role that mark what isn't the article.
+#: Names in a class, id or role that mark what isn't the article.
 LABELS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer hidden masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words that such a name may have besides ("left-sidebar"); any other word makes it another name ("no-sidebar").
+PLACES = frozenset("area bar block bottom box container inner left list main outer page panel right section site top wrap wrapper".split())
 _COMMENTS = frozenset("comment comments disqus replies".split())
 ARTICLES = frozenset(("article", "main"))
 SECTIONS = frozenset(("section", "div", "td"))
 SMOOTHING = 1.0
 
 
+@lru_cache(maxsize=10_000)
+def _labels(names: str) -> frozenset[str]:
+    """The ``LABELS`` that a class, id or role consists of."""
+    words = [frozenset(re.findall(r"[^\W\d_]+", name)) for name in names.lower().split()]
+    return frozenset().union(*(name & LABELS for name in words if name <= LABELS | PLACES))
+
+
 class Lines(HTMLParser):
-    """Collects ``(text, tags, region, in an article)`` for every line of the page."""
+    """Collects ``(text, tags, region, in an article, labelled block or 0)`` for every line of the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
         self.within: list[tuple[str, int]] = [("", 0)]
         self.article = 0
         self.left_out, self.depth, self.final = "", 0, False
+        self.blocks = self.block = self.block_depth = 0
+        self.block_tag = ""
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.within[-1][1], self.article > 0))
+            self.lines.append((text, self.tags, self.within[-1][1], self.article > 0, self.block))
             self.tags = 0
         self.text = []
 
@@ -63,12 +77,12 @@ class Lines(HTMLParser):
         hidden = False
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                labels.update(re.split(r"[^a-z]+", (value or "").lower()))
+                labels |= _labels(value or "")
             hidden |= name == "hidden" or name == "aria-hidden" and value == "true" or (
                 name == "style" and "display:none" in (value or "").replace(" ", "").lower())
         if self.left_out:
             # an unclosed advert or menu doesn't swallow the article behind it
-            if tag not in ARTICLES or self.final or labels & LABELS:
+            if tag not in ARTICLES or self.final or labels:
                 self.depth += tag == self.left_out and tag not in VOID
                 return
             self.left_out = ""
@@ -78,9 +92,21 @@ class Lines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag in LEFT_OUT or hidden or tag not in ("html", "body") and labels & LABELS or tag == "header" and not self.article:
+        if tag in ("html", "body"):
+            labels = set()
+        is_block = tag in BLOCKS or tag in SECTIONS
+        if tag in LEFT_OUT or hidden or labels and not is_block or labels & _COMMENTS or tag == "header" and not self.article:
             self.left_out, self.depth, self.final = tag, 1, bool(labels & _COMMENTS)
-        elif tag in ARTICLES:
+            return
+        if self.block and tag in ARTICLES and not labels:
+            self.block = 0
+        elif self.block:
+            self.block_depth += tag == self.block_tag
+        elif labels:
+            self.end_line()
+            self.blocks += 1
+            self.block, self.block_tag, self.block_depth = self.blocks, tag, 1
+        if tag in ARTICLES:
             self.article += 1
             if self.article == 1:
                 self.enter(tag)
@@ -100,6 +126,11 @@ class Lines(HTMLParser):
             return
         if tag in BLOCKS:
             self.end_line()
+        if self.block:
+            self.block_depth -= tag == self.block_tag
+            if self.block_depth == 0 or tag == "body":
+                self.end_line()
+                self.block = 0
         if tag in ARTICLES and self.article:
             self.article -= 1
             if self.article:
@@ -113,13 +144,30 @@ class Lines(HTMLParser):
             self.text.append(data)
 
 
+def _without_labelled(lines: list[tuple[str, int, int, bool, int]]) -> list[tuple[str, int, int, bool]]:
+    """The lines but for those of labelled blocks that have no more text than all unlabelled lines."""
+    in_article = any(inside and not block for *_, inside, block in lines)
+    sizes: Counter[int] = Counter()
+    for text, _, _, inside, block in lines:
+        if block or inside or not in_article:
+            sizes[block] += len(text)
+    kept, passed = [], 0
+    for text, tags, region, inside, block in lines:
+        if block and sizes[block] <= sizes[0]:
+            passed += tags  # they stand before the next line
+        else:
+            kept.append((text, tags + passed, region, inside))
+            passed = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: one paragraph per block, with an empty line between them."""
     parser = Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_labelled(parser.lines)
     if not lines:
         return ""
     has_article = any(line[3] for line in lines)

@@ -232,3 +232,11 @@ def test_main_text_of_pages():
     assert main_text.main_text(f"<body><div class=ad>Buy<article><p>{body}</article>") == " ".join(body.split())
     assert [main_text.main_text(x) for x in (None, "", "<", "<p>")].count("") >= 3
     assert main_text.main_text("plain &lt; text") == unescape("plain &lt; text")
+
+
+def test_labels_of_a_page_count_as_whole_names():
+    body = " ".join(["A paragraph with enough words in it to count as text."] * 4)
+    side, comments = "<div class='left-sidebar'><p>Other pages</p></div>", f"<div id=comments><p>{body * 3}</p></div>"
+    for start, end in (("<div class='content no-sidebar'>", f"</div>{side}"), ("<article class='post has-comments'>", f"</article>{side}"),
+                       ("<div class='widget'>", "</div>"), ("<table><tr><td class=notice>", "</table>")):
+        assert main_text.main_text(f"<body>{start}<p>{body}</p><p>{body}</p>{end}{comments}</body>") == f"{body}\n\n{body}"
