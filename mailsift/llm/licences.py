@@ -7,6 +7,9 @@ The digests of the whole result are joined with those of known texts.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,14 @@ from mailsift.session import written
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sublicence": "sublicense",
     "acknowledgement": "acknowledgment", "authorised": "authorized", "organisation": "organization",
-    "whilst": "while", "holder": "owner", "holders": "owners", "https": "http",
+    "whilst": "while", "holders?|owners": "owner", "https": "http",
 }
 
-#: Notices and short licences by SPDX identifier.
+#: What follows "copyright" or "(c)" where a wrapped line of running text starts with it.
+_RUNNING = ("holders?|owners?|ownership|notices?|and|or|of|on|if|are|laws?|disclaimer|interest|permission|resulting|licen[cs]e|"
+            "treaty|doctrines|statement|the software|you must|under|representations")
+
+#: Notices and short licences by SPDX identifier; whole licences lie in ``licence_texts``.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
@@ -61,7 +68,7 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text with only what tells licences apart: lower-case words, single spaces."""
-    words = F.regexp_replace(text, r"(?im)^\W*(copyright\b|\(c\)|©).*$", "")
+    words = F.regexp_replace(text, rf"(?im)^\W*((copyright\b|\(c\)|©)(?!\s+({_RUNNING})\b).*|all rights reserved\W*?)$", "")
     words = F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}\n]+", " ")
     for spelling, kept in SPELLINGS.items():
         words = F.regexp_replace(words, rf"\b{spelling}\b", kept)
@@ -72,15 +79,53 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(lines, r"\s+", " ")), 256)
 
 
+def _notices() -> list[tuple[str, str]]:
+    """The notices that licences ask for or that are usual, in one paragraph each."""
+    names = [("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License, Version 2.0"),
+             ("Apache-2.0", "Apache License 2.0"), ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+             ("MPL-1.1", "Mozilla Public License, version 1.1"), ("MPL-2.0", "Mozilla Public License, version 2.0")]
+    found = [("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                            "compliance with the License. You may obtain a copy of the License at")]
+    for short, long, work, versions in (
+            ("GPL", "GNU General Public License", "program", ("1.0", "2.0", "3.0")),
+            ("LGPL", "GNU Library General Public License", "library", ("2.0",)),
+            ("LGPL", "GNU Lesser General Public License", "library", ("2.1", "3.0"))):
+        for version in versions:
+            number = version.removesuffix(".0")
+            names += [(f"{short}-{version}-only", f"{long}, version {v}") for v in {number, version}]
+            found += [(f"{short}-{version}-or-later",
+                       f"This {w} is free software; you can redistribute it and/or modify it under the terms of the {long} as published "
+                       f"by the Free Software Foundation; either version {v} of the License, or (at your option) any later version.")
+                      for v in {number, version} for w in {work, "program"}]
+    for code, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        names += [(f"CC-{code}-4.0", f"CC {code} 4.0"), (f"CC-{code}-4.0", f"Creative Commons {kind} 4.0 International License")]
+    return found + [(licence, f"{start} under {article}{name}") for licence, name in names for article in ("", "a ", "the ")
+                    for start in ("Licensed", "Released", "Distributed", "This work is licensed", "This project is licensed")]
+
+
+def _variants(text: str) -> set[str]:
+    """A licence as it is, without its heading, without what follows its terms, and with earlier postal addresses."""
+    found = {text, re.sub(r"\A(MIT|ISC|BSD \d-Clause) License\n", "", text)}
+    found |= {re.split(r"(?<=END OF TERMS AND CONDITIONS)", t)[0] for t in found}
+    address = r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+    return found | {re.sub(address, old, t) for t in found for old in (
+        "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")}
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in notices and texts as ``(licence, text)``."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    texts = [(re.sub(r"(\.university)?\.txt$", "", file.name), file.read_text(encoding="utf-8"))
+             for file in files("mailsift.llm").joinpath("licence_texts").iterdir() if file.name.endswith(".txt")]
+    return spark.createDataFrame([(licence, t) for licence, text in KNOWN + texts for t in sorted(_variants(text))] + _notices(),
+                                 "licence string, text string")
 
 
 def licensed(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, licence, notices)``: the licence that a whole text is, and those that its lines state.
+    """``(id, licence, notices)``: the licence that a whole text is, and those that its lines or paragraphs state.
 
-    ``known`` has ``licence`` and ``text``. A text or line counts if it equals a known text after
+    ``known`` has ``licence`` and ``text``. A text, line or paragraph counts if it equals a known text after
     both are made canonical; known texts that become equal count as the first by name.
     ``notices`` is sorted and empty if there are none; ``licence`` is null if the text is none.
     A null text is none. Rows that repeat an id share their notices; those without an id have none.
@@ -88,7 +133,10 @@ def licensed(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col
     digests = known.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest")).groupBy("digest").agg(
         F.min("licence").alias("licence"))
     lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
-    notices = lines.select("id", F.explode(F.split("lines", "\n")).alias("line")).select(
+    wrapped = F.filter(F.split("lines", r"\n *\n"), lambda paragraph: F.trim(paragraph, F.lit(" \n")).contains("\n"))
+    # a text that is a single paragraph is looked up as a whole
+    wrapped = F.when(F.size(F.split("lines", r"\n *\n", 2)) > 1, wrapped).otherwise(F.array().cast("array<string>"))
+    notices = lines.select("id", F.explode(F.concat(F.split("lines", "\n"), wrapped)).alias("line")).select(
         "id", _digest(F.col("line")).alias("digest")).join(digests, "digest").groupBy("id").agg(
         F.array_sort(F.collect_set("licence")).alias("notices"))
     whole = lines.select("id", _digest(F.col("lines")).alias("digest")).join(digests, "digest", "left")

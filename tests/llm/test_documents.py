@@ -222,6 +222,30 @@ def test_licences_in_other_spellings(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"]), 3: ("MIT", ["MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
 
 
+def test_whole_licences_and_wrapped_notices(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    rows = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            text = file.read()
+        licence = name.removesuffix(".txt").removesuffix(".university")
+        rows[len(rows)] = (licence, text)
+        rows[len(rows)] = (licence, " \n".join(text.split("\n")).upper())
+    rows[100] = (None, """# A made-up file
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+code""")
+    known = licences.known_licences(spark)
+    df = spark.createDataFrame([(i, text) for i, (_, text) in rows.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licences.licensed(df, known).collect()}
+    assert {i: r["licence"] for i, r in got.items()} == {i: licence for i, (licence, _) in rows.items()}
+    assert got[100]["notices"] == ["GPL-3.0-or-later"]
+
+
 def test_main_text_of_pages():
     body = "A first paragraph with enough words in it to count as text. " * 3
     page = f"""<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
