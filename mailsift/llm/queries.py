@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import licences, lines, main_text, minhash, mixing, neighbours, packing, passages, quality, simhash
+from mailsift.llm import (
+    conversation_trie, lexical_search, licences, lines, main_text, minhash, mixing, neighbours, packing, passages, quality,
+    sharding, simhash,
+)
+from mailsift.llm.documents import text_or_empty
 from mailsift.sources.tables import read_table
 
 #: Weights by level and value; all other values weigh 1.
@@ -82,3 +86,26 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones, and a digest of what remains."""
     found = passages.without_repeats(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How conversations share their first turns, once the head of each is taken from its hundred's first one.
+
+    The head's length, up to five turns, depends on the conversation's id.
+    """
+    conv = F.col("conv_id")
+    return conversation_trie.prefix_trie(read_table(spark, base_dir, "conversations"), base=conv - conv % 100,
+                                         n_head=F.crc32(conv.cast("string")) % 6, longest_head=5)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match the text of each benchmark item best."""
+    return lexical_search.ranked(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in eight shuffled shards with equally many rows."""
+    rows = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text_or_empty()) + 1).cast("long").alias("size"), F.crc32(text_or_empty()).alias("text_crc32"))
+    return sharding.sharded(rows, by=["doc_id", "size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
