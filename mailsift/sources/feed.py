@@ -5,10 +5,10 @@ discarded. A record binds by position: first value subject, second message,
 third category. Parsing is ``from_json`` into ``map<string, map<string,string>>``,
 which keeps document order and repeated keys at both levels, gives the JSON
 text of numbers, booleans and nested values, and gives null for the whole line
-when the line is not an object or a record is not an object. The line is parsed
-as a field of an outer object with a second field behind it, which is only
-reached if the line is exactly one JSON value: the parser itself would stop at
-the end of the first.
+when the line is not an object or a record is not an object. The parser itself
+would stop at the end of the first value, so the line is parsed as the first of
+two array elements. The second is named for the line's hash: the array has two
+elements, the second by that name, only if the line is exactly one JSON value.
 
 Every function here is a stateless DataFrame transformation, so the same code
 decodes a static table and each micro-batch of a stream.
@@ -48,11 +48,11 @@ def is_blank(value: Column) -> Column:
 
 def parsed(lines: DataFrame) -> DataFrame:
     """Add ``env`` (the parsed envelope or null) and ``line_state``: 'blank', 'bad_json' or 'ok'."""
-    whole = F.from_json(F.concat(F.lit('{"line":'), F.col("value"), F.lit(',"end":1}')),
-                        f"struct<line:{ENVELOPE_TYPE},end:int>",
+    name = F.xxhash64("value").cast("string")
+    whole = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',{"'), name, F.lit('":{}}]')), f"array<{ENVELOPE_TYPE}>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    staged = lines.withColumn("whole", whole).withColumn(
-        "env", F.when(F.col("whole.end") == 1, F.col("whole.line"))).drop("whole")
+    is_one = (F.size("whole") == 2) & F.map_contains_key(F.get("whole", F.lit(1)), name)
+    staged = lines.withColumn("whole", whole).withColumn("env", F.when(is_one, F.get("whole", F.lit(0)))).drop("whole")
     bad = (
         F.col("env").isNull()
         | ~F.col("value").rlike(OBJECT_PATTERN)

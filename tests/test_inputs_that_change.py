@@ -54,6 +54,10 @@ def test_days_are_utc_in_any_session(spark, base):
 
 @pytest.mark.parametrize("line", [
     '{"a":{"s":"x","m":"y","c":"ham"}}}', '{"a":{"s":"x","m":"y","c":"ham"}} {"b":{"s":"x","m":"y","c":"ham"}}',
+    '{"a":{"s":"x","m":"y","c":"ham"}},"x":{"a":{"s":"x","m":"y","c":"ham"}}',
+    '{"a":{"s":"x","m":"y","c":"ham"}},"end":1,"line":{"a":{"s":"x","m":"y","c":"ham"}}',
+    '{"a":{"s":"x","m":"y","c":"ham"}},{"a":{"s":"x","m":"y","c":"ham"}}', '{"a":{"s":"x","m":"y","c":"ham"}}] {"a":1}',
+    '{"a":{"s":"x","m":"y","c":"ham"}},{"1":{}}] {"a":1}',
     '{"a":{"s":"x","m":"y","c":"ham"}} more }', "{'a':{'s':'x','m':'y','c':'ham'}}", '{"a":{"s":NaN,"m":"y","c":"ham"}}',
 ])
 def test_lines_that_are_not_one_json_object_are_rejected_whole(spark, line):
