@@ -11,14 +11,14 @@ unsigned 32-bit values; the multipliers are written as signed 32-bit
 constants so that no product can overflow under ANSI mode, and results are
 masked back to 32 bits.
 
-The hash of a token is expensive compared to the rest of featurization, so
+The steps are SQL texts, because building thousands of column objects would take longer
+than hashing a small batch. The hash of a token is expensive compared to the rest of featurization, so
 callers should evaluate it once per token in its own projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # MurmurHash3 x86_32 constants, as signed 32-bit values:
 # c1 = 0xcc9e2d51, c2 = 0x1b873593, the block step adds 0xe6546b64,
@@ -30,117 +30,68 @@ _F1 = -2048144789
 _F2 = -1028477387
 _MASK = 4294967295
 
-
-def _rotl(x: Column, r: int) -> Column:
-    return F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r)).bitwiseAND(F.lit(_MASK))
-
-
-def _mul(x: Column, c: int) -> Column:
-    return (x * F.lit(c)).bitwiseAND(F.lit(_MASK))
+# Blocks of short tokens are mixed by plain arithmetic, which whole-stage
+# code generation compiles; only tokens longer than this many 4-byte blocks
+# continue with the higher-order fold.
+UNROLLED_BLOCKS = 6
 
 
-def _le_word(hexstr: Column, byte_offset: Column, nbytes: int) -> Column:
-    """Little-endian unsigned value of ``nbytes`` bytes starting at ``byte_offset`` (0-based)."""
-    parts = [F.substring(hexstr, byte_offset * 2 + 1 + 2 * k, 2) for k in range(nbytes)]
-    return F.conv(F.concat(*reversed(parts)), 16, 10).cast("bigint")
+def _rotl(x: str, r: int) -> str:
+    return f"((shiftleft({x}, {r}) | shiftright({x}, {32 - r})) & {_MASK})"
 
 
-def murmur3_tail(hexstr: Column, nbytes: Column) -> Column:
-    """The mixed tail word of the last 1 to 3 bytes, or 0 without a tail."""
-    rem = (nbytes % 4).cast("int")
-    start = nbytes - rem
-    k = (
-        F.when(rem == 3, _le_word(hexstr, start, 3))
-        .when(rem == 2, _le_word(hexstr, start, 2))
-        .when(rem == 1, _le_word(hexstr, start, 1))
-        .otherwise(F.lit(0).cast("bigint"))
-    )
-    return k
+def _mul(x: str, c: int) -> str:
+    return f"(({x} * {c}L) & {_MASK})"
 
 
-def mix_tail(k: Column) -> Column:
+def _mix_k(k: str) -> str:
     return _mul(_rotl(_mul(k, _C1), 15), _C2)
 
 
-def fmix_steps():
-    """The finalizer as a list of single-reference steps on column ``h``."""
-
-    def xorshift(r):
-        return lambda h: h.bitwiseXOR(F.shiftright(h, r))
+def _mix_h(h: str, k: str) -> str:
+    return f"(({_rotl(f'({h} ^ {k})', 13)} * 5 + {_N}) & {_MASK})"
 
-    return [
-        xorshift(16),
-        lambda h: _mul(h, _F1),
-        xorshift(13),
-        lambda h: _mul(h, _F2),
-        xorshift(16),
-    ]
 
+def _word(hexes: str, offset: str, size: int) -> str:
+    """Little-endian unsigned value of ``size`` bytes from ``offset`` (0-based) on."""
+    parts = ", ".join(f"substring({hexes}, ({offset}) * 2 + {1 + 2 * k}, 2)" for k in reversed(range(size)))
+    return f"cast(conv(concat({parts}), 16, 10) as bigint)"
 
-def to_signed32(h: Column) -> Column:
-    return F.when(h >= F.lit(2147483648), h - F.lit(4294967296)).otherwise(h)
 
-
-def _swap4(be: Column) -> Column:
+def _swapped(word: str) -> str:
     """Byte-swap a 32-bit value: big-endian hex reading to little-endian word."""
-    return (
-        F.shiftleft(be.bitwiseAND(F.lit(0xFF)), 24)
-        .bitwiseOR(F.shiftleft(be.bitwiseAND(F.lit(0xFF00)), 8))
-        .bitwiseOR(F.shiftright(be, 8).bitwiseAND(F.lit(0xFF00)))
-        .bitwiseOR(F.shiftright(be, 24).bitwiseAND(F.lit(0xFF)))
-    )
-
-
-def _mix_k(k: Column) -> Column:
-    return _mul(_rotl(_mul(k, _C1), 15), _C2)
-
-
-def _mix_h(h: Column, k: Column) -> Column:
-    x = h.bitwiseXOR(k)
-    return (_rotl(x, 13) * 5 + F.lit(_N)).bitwiseAND(F.lit(_MASK))
-
-
-# Blocks of short tokens are mixed by plain arithmetic, which whole-stage
-# code generation compiles; only tokens longer than this many 4-byte blocks
-# continue with the higher-order fold.
-UNROLLED_BLOCKS = 6
+    return (f"(shiftleft({word} & 255, 24) | shiftleft({word} & 65280, 8) | (shiftright({word}, 8) & 65280)"
+            f" | (shiftright({word}, 24) & 255))")
 
 
-def with_murmur3(df, text_col: str, out_col: str):
+def with_murmur3(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: signed MurmurHash3 (seed 0) of ``text_col``'s UTF-8 bytes.
 
     Each stage is its own projection so that no intermediate value is
     expanded more than once in the generated expression.
     """
     t = f"__{out_col}"
-    cols = list(df.columns)
-    hx, n, h = F.col(f"{t}_hex"), F.col(f"{t}_n"), F.col(f"{t}_h")
-    staged = df.select(*cols, F.hex(F.encode(F.col(text_col), "UTF-8")).alias(f"{t}_hex"))
-    staged = staged.select(*cols, f"{t}_hex", (F.length(hx) / 2).cast("int").alias(f"{t}_n"))
-    nblocks = F.floor(n / 4).cast("int")
-    # raw little-endian words in one projection, mixed in the next: each
-    # conv() result is then a column reference, not a repeated expression
-    raw = [
-        F.when(nblocks > i, F.conv(F.substring(hx, 8 * i + 1, 8), 16, 10).cast("bigint")).alias(f"{t}_b{i}")
-        for i in range(UNROLLED_BLOCKS)
-    ]
-    staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *raw)
-    words = [_mix_k(_swap4(F.col(f"{t}_b{i}"))).alias(f"{t}_k{i}") for i in range(UNROLLED_BLOCKS)]
-    staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *words, F.lit(0).cast("bigint").alias(f"{t}_h"))
-    for i in range(UNROLLED_BLOCKS):
-        k = F.col(f"{t}_k{i}")
-        rest = [f"{t}_k{j}" for j in range(i + 1, UNROLLED_BLOCKS)]
-        staged = staged.select(*cols, f"{t}_hex", f"{t}_n", *rest,
-                               F.when(k.isNotNull(), _mix_h(h, k)).otherwise(h).alias(f"{t}_h"))
+    cols = [f"`{c}`" for c in df.columns]
+    hexes, n, h, k = f"{t}_hex", f"{t}_n", f"{t}_h", f"{t}_k"
+    blocks = f"cast(floor({n} / 4) as int)"
+    out = df.selectExpr(*cols, f"hex(encode(`{text_col}`, 'UTF-8')) as {hexes}").selectExpr(
+        *cols, hexes, f"cast(length({hexes}) / 2 as int) as {n}")
+    # raw words in one projection, mixed in the next: each conv() result is then a column
+    # reference, not a repeated expression
+    every = range(UNROLLED_BLOCKS)
+    out = out.selectExpr(*cols, hexes, n, *[
+        f"case when {blocks} > {i} then cast(conv(substring({hexes}, {8 * i + 1}, 8), 16, 10) as bigint) end as {t}_b{i}" for i in every])
+    out = out.selectExpr(*cols, hexes, n, *[f"{_mix_k(_swapped(f'{t}_b{i}'))} as {k}{i}" for i in every], f"0L as {h}")
+    for i in every:
+        out = out.selectExpr(*cols, hexes, n, *[f"{k}{j}" for j in every if j > i],
+                             f"if({k}{i} is not null, {_mix_h(h, f'{k}{i}')}, {h}) as {h}")
     # tokens longer than the unrolled blocks: fold the remaining blocks
-    offsets = F.sequence(F.lit(UNROLLED_BLOCKS), nblocks - 1)
-    tail_words = F.transform(offsets, lambda i: _mix_k(_le_word(hx, i * 4, 4)))
-    long_h = F.aggregate(tail_words, h, lambda acc, k: _mix_h(acc, k))
-    staged = staged.select(*cols, f"{t}_hex", f"{t}_n",
-                           F.when(nblocks > UNROLLED_BLOCKS, long_h).otherwise(h).alias(f"{t}_h"))
-    staged = staged.select(*cols, f"{t}_n", f"{t}_h", murmur3_tail(hx, n).alias(f"{t}_k"))
-    mixed = h.bitwiseXOR(mix_tail(F.col(f"{t}_k"))).bitwiseXOR(n.cast("bigint"))
-    staged = staged.select(*cols, mixed.alias(f"{t}_h"))
-    for step in fmix_steps():
-        staged = staged.select(*cols, step(h).alias(f"{t}_h"))
-    return staged.select(*cols, to_signed32(h).alias(out_col))
+    rest = f"transform(sequence({UNROLLED_BLOCKS}, {blocks} - 1), i -> {_mix_k(_word(hexes, 'i * 4', 4))})"
+    out = out.selectExpr(*cols, hexes, n, f"if({blocks} > {UNROLLED_BLOCKS}, aggregate({rest}, {h}, (a, b) -> {_mix_h('a', 'b')}), {h}) as {h}")
+    # the last 1 to 3 bytes, or 0 without any
+    tail = " ".join(f"when {size} then {_word(hexes, f'{n} - {size}', size)}" for size in (1, 2, 3))
+    out = out.selectExpr(*cols, n, h, f"case {n} % 4 {tail} else 0L end as {k}")
+    for step in (f"{h} ^ {_mix_k(k)} ^ {n}", f"{h} ^ shiftright({h}, 16)", _mul(h, _F1), f"{h} ^ shiftright({h}, 13)", _mul(h, _F2),
+                 f"{h} ^ shiftright({h}, 16)"):
+        out = out.selectExpr(*cols, f"{step} as {h}")
+    return out.selectExpr(*cols, f"if({h} >= 2147483648, {h} - 4294967296, {h}) as `{out_col}`")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +86,44 @@ def seed_centers(points: DataFrame, k: int, d: int, seed: int, key_col: str = "m
     return KMeansState(chosen, [0] * k, ids)
 
 
+#: Points that starting centres are chosen from, short runs that are compared, and the share of all points a centre needs.
+START_SAMPLE, START_RUNS, LEAST_SHARE = 1000, 8, 0.02
+
+
+def separated_centers(points: DataFrame, k: int, d: int, seed: int, key_col: str = "msg_id",
+                      features_col: str = "features") -> KMeansState:
+    """Starting centres that outliers can't take: the means of groups, from the best of several short k-means runs.
+
+    The runs use up to ``START_SAMPLE`` points, chosen by a hash of seed and id. Where there are fewer
+    distinct points than centres, some centres are equal; all but the first of those stay without points.
+    """
+    rows = points.orderBy(_uniform(seed, 0, F.col(key_col)), key_col).limit(START_SAMPLE).select(
+        F.col(key_col).cast("long"), F.col(features_col)["idx"], F.col(features_col)["val"]).collect()
+    x = np.zeros((len(rows), d))
+    for row, (_, idx, val) in zip(x, rows):
+        row[idx] = val
+    rng, best = np.random.default_rng(seed), None
+    for _ in range(START_RUNS):
+        picks = [int(rng.integers(len(x)))]
+        while len(picks) < k:
+            away = np.min([((x - x[i]) ** 2).sum(1) for i in picks], 0)
+            picks.append(int(rng.choice(len(x), p=away / away.sum())) if away.sum() > 0 else picks[0])
+        centers = x[picks]
+        for _ in range(6):
+            distance = (centers ** 2).sum(1) - 2 * x @ centers.T
+            nearest_one = distance.argmin(1)
+            total = distance.min(1).sum()
+            centers = np.stack([x[nearest_one == c].mean(0) if (nearest_one == c).any() else centers[c] for c in range(k)])
+        if best is None or total < best[0] - 1e-9:
+            best = (total, centers, picks)
+    return KMeansState(best[1].tolist(), [0] * k, [rows[i][0] for i in best[2]])
+
+
+def starved(state: KMeansState) -> bool:
+    """Whether some centre has attracted almost none of the points so far."""
+    return min(state.counts) < LEAST_SHARE * sum(state.counts)
+
+
 def batch_sums(points: DataFrame, state: KMeansState, d: int, features_col: str = "features"):
     """Counts and per-idx sums of the points assigned to each old centre (driver-sized result).
 

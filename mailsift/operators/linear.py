@@ -143,3 +143,28 @@ def fit_sequential(examples: DataFrame, rule: OnlineRule, batches: list[int], or
             model = LinearModel(list(r["weights"]), float(r["intercept"]), t, model.rows_seen + n)
         out.append((b, model))
     return out
+
+
+def next_weights(examples: DataFrame, rules: list[OnlineRule], shard: Column, shards: int, order_cols: Sequence[str],
+                 n: int, rows_before: int, state: DataFrame | None = None) -> DataFrame:
+    """``(kind, idx, weight)`` of several classifiers after one more batch of ``n`` examples, learned in shards and averaged.
+
+    ``state`` is what this returned for the batch before. Weights that are 0 have no row, and bucket
+    -1 holds the intercept. They go to the tasks as one row per classifier and shard, and no weight
+    passes through the driver, however wide the model is.
+    """
+    data = examples.select(shard.cast("long").alias("shard"), *order_cols, F.lit(None).cast("string").alias("kind"), "label",
+                           F.col("features.idx").alias("idx"), F.col("features.val").alias("val"))
+    if state is not None:
+        cells = F.collect_list(F.struct("idx", "weight"))
+        models = state.coalesce(1).groupBy("kind").agg(cells.alias("cells")).select(
+            F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("shard"), "kind",
+            F.col("cells.idx").alias("idx"), F.col("cells.weight").alias("val"))
+        data = data.unionByName(models, allowMissingColumns=True)
+    payload = json.dumps({"rules": [rule.config() for rule in rules], "t": rows_before})
+    fn = online_kernels.run_side_by_side
+    learned = data.repartitionById(shards, F.pmod("shard", F.lit(shards)).cast("int")).sortWithinPartitions(
+        "shard", F.desc_nulls_last("kind"), *order_cols).select("shard", "kind", "label", "idx", "val").mapInPandas(
+        lambda batches: fn(batches, payload), "kind string, idx int, weight double")
+    # each task has weighed its model by its examples; the sum has a row per classifier and bucket at most
+    return learned.coalesce(1).groupBy("kind", "idx").agg((F.sum("weight") / n).alias("weight")).where("weight <> 0")

@@ -89,6 +89,13 @@ def classification_report(scored: DataFrame, group_cols: list[str] | None = None
     return report_from_confusion(confusion(scored, g, label_col, pred_col), g)
 
 
+def agreement_from_confusion(conf: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The columns of :func:`agreement` from counts of (label, prediction), where the prediction is a cluster id."""
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    return conf.groupBy(*group_cols).agg(F.sum("n").alias("n"), (hits / F.sum("n")).alias("raw")).select(
+        *group_cols, "n", "raw", F.greatest(F.col("raw"), 1 - F.col("raw")).alias("aligned"))
+
+
 def agreement(scored: DataFrame, group_cols: list[str] | None = None, label_col: str = "label",
               cluster_col: str = "cluster") -> DataFrame:
     """Raw share of cluster == label, and the better of the two id-to-label mappings (k = 2)."""

@@ -4,8 +4,8 @@ State is one row per ``(label, idx)`` with the class count ``n``, the mean
 and ``m2`` (sum of squared deviations) of feature ``idx`` over *all* examples
 of the class, implicit zeros included. A batch is summarized by one
 aggregation over the non-zero cells (sums and sums of squares) plus the class
-counts, and merged into the stored state with the pairwise update of Chan,
-Golub and LeVeque, so any batching gives the same model as one pass.
+counts, and added to the stored state, so any batching gives the same model as
+one pass.
 
 Prediction compiles the model (classes x buckets numbers) into literal arrays:
 the log-likelihood at ``x = 0`` is a constant per class, and each non-zero
@@ -15,6 +15,7 @@ cell adds ``-(x^2 - 2 x mean) / (2 v)``. No join and no per-row Python.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,47 +54,6 @@ def batch_moments(examples: DataFrame, d: int, group_cols: list[str] | None = No
     )
 
 
-def merge_states(old: DataFrame, new: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """Chan et al. pairwise merge of two moment tables keyed by (group, label, idx)."""
-    g = list(group_cols or [])
-    a = old.select(*g, "label", "idx", F.col("n").alias("n1"), F.col("mean").alias("u1"), F.col("m2").alias("q1"))
-    b = new.select(*g, "label", "idx", F.col("n").alias("n2"), F.col("mean").alias("u2"), F.col("m2").alias("q2"))
-    j = a.join(b, on=[*g, "label", "idx"], how="full_outer")
-    n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("bigint")
-    n2 = F.coalesce(F.col("n2"), F.lit(0)).cast("bigint")
-    u1 = F.coalesce(F.col("u1"), F.lit(0.0))
-    u2 = F.coalesce(F.col("u2"), F.lit(0.0))
-    q1 = F.coalesce(F.col("q1"), F.lit(0.0))
-    q2 = F.coalesce(F.col("q2"), F.lit(0.0))
-    staged = j.select(*g, "label", "idx", n1.alias("n1"), n2.alias("n2"), u1.alias("u1"), u2.alias("u2"),
-                      q1.alias("q1"), q2.alias("q2"))
-    n = F.col("n1") + F.col("n2")
-    delta = F.col("u2") - F.col("u1")
-    return staged.select(
-        *g,
-        "label",
-        "idx",
-        n.alias("n"),
-        (F.col("u1") + delta * F.col("n2") / n).alias("mean"),
-        (F.col("q1") + F.col("q2") + delta * delta * F.col("n1") * F.col("n2") / n).alias("m2"),
-    )
-
-
-def merge_moments(a, b):
-    """Merge two ``(n, mean, m2)`` triples (either may be None)."""
-    if a is None:
-        return b
-    if b is None:
-        return a
-    n1, u1, q1 = a
-    n2, u2, q2 = b
-    n = n1 + n2
-    if n == 0:
-        return (0, 0.0, 0.0)
-    delta = u2 - u1
-    return (n, u1 + delta * n2 / n, q1 + q2 + delta * delta * n1 * n2 / n)
-
-
 def epsilon(examples: DataFrame, d: int, group_cols: list[str] | None = None) -> DataFrame:
     """``1e-9 x`` the largest per-bucket population variance over all examples (1e-9 if 0)."""
     g = list(group_cols or [])
@@ -211,6 +171,33 @@ def class_sums(examples: DataFrame, group_cols: list[str]) -> DataFrame:
         F.sum("val").alias("s1"), F.sum(F.col("val") * F.col("val")).alias("s2"))
 
 
+def as_sums(state: DataFrame) -> DataFrame:
+    """A state as class sums ``(label, idx, s1, s2)``, the form in which batches can be added to it."""
+    cell = F.struct("idx", (F.col("n") * F.col("mean")).alias("s1"), (F.col("m2") + F.col("n") * F.col("mean") ** 2).alias("s2"))
+    count = F.struct(F.lit(-1).alias("idx"), F.col("n").cast("double").alias("s1"), F.col("n").cast("double").alias("s2"))
+    return state.select("label", F.inline(F.when(F.col("idx") == 0, F.array(cell, count)).otherwise(F.array(cell))))
+
+
+def next_states(sums: DataFrame, batch_col: str, labels: Iterable[int], d: int, state: DataFrame | None = None) -> DataFrame:
+    """The state after each batch with ``sums`` (see :func:`class_sums`), each built on the one before, the first on ``state``.
+
+    Returns ``(version, label, idx, n, mean, m2)``, where the batch is the version; labels have rows
+    from their first example on. A window holds one bucket's sums, a row for each batch.
+    """
+    sums = sums.withColumnRenamed(batch_col, "version")
+    cells = sums.select("version").distinct().select("version", F.explode(F.array(*map(F.lit, sorted(labels)))).alias("label")).select(
+        "*", F.explode(F.sequence(F.lit(-1), F.lit(d - 1))).alias("idx")).join(
+        sums, ["version", "label", "idx"], "left").fillna(0.0, ["s1", "s2"])
+    if state is not None:
+        cells = cells.unionByName(as_sums(state), allowMissingColumns=True)
+    so_far = Window.partitionBy("label", "idx").orderBy(F.asc_nulls_first("version"))
+    n = F.max(F.when(F.col("idx") == -1, F.col("s1"))).over(Window.partitionBy("version", "label"))
+    return cells.select("version", "label", "idx", *[F.sum(c).over(so_far).alias(c) for c in ("s1", "s2")]).where(
+        "version is not null").withColumn("n", F.round(n).cast("bigint")).where("idx >= 0 and n > 0").select(
+        "version", "label", "idx", "n", (F.col("s1") / F.col("n")).alias("mean"),
+        F.greatest(F.col("s2") - F.col("s1") * F.col("s1") / F.col("n"), F.lit(0.0)).alias("m2"))
+
+
 def state_from_sums(sums: DataFrame) -> DataFrame | None:
     """State ``(label, idx, n, mean, m2)`` from class sums, which may be spread over several rows; None without any.
 
@@ -274,71 +261,3 @@ def predicted_by(model: Column, vec: Column) -> Column:
     return -F.array_max(F.transform(model, score))["lower"]
 
 
-def moments_by_batch(examples: DataFrame, d: int, batch_col: str) -> dict[int, dict]:
-    """Every batch's moments from one aggregation: ``{batch: {(label, idx): (n, mean, m2)}}``.
-
-    The aggregated sums are model-sized (batches x labels x buckets) and are
-    turned into moments on the driver, to be folded in batch order.
-    """
-    sums: dict = {}
-    counts: dict = {}
-    for r in class_sums(examples, [batch_col]).collect():
-        key = (int(r[batch_col]), int(r["label"]))
-        if int(r["idx"]) < 0:
-            counts[key] = int(round(r["s1"]))
-        else:
-            sums[(*key, int(r["idx"]))] = (float(r["s1"]), float(r["s2"]))
-    out: dict[int, dict] = {}
-    for (b, label), n in counts.items():
-        per = out.setdefault(b, {})
-        for idx in range(d):
-            s1, s2 = sums.get((b, label, idx), (0.0, 0.0))
-            per[(label, idx)] = (n, s1 / n, max(s2 - s1 * s1 / n, 0.0))
-    return out
-
-
-def fold(start: dict, per_batch: dict, batches: list[int]) -> list[tuple[int, dict, int]]:
-    """Merge each batch into the state in order: ``[(batch, state, examples added)]``.
-
-    A label first seen in a later batch joins the state from then on.
-    """
-    state = dict(start)
-    out = []
-    for b in batches:
-        cur = per_batch.get(b, {})
-        added = {}
-        for key, m in cur.items():
-            state[key] = merge_moments(state.get(key), m)
-            added[key[0]] = m[0]
-        out.append((b, dict(state), sum(added.values())))
-    return out
-
-
-def state_from_rows(rows) -> dict:
-    return {(int(r["label"]), int(r["idx"])): (int(r["n"]), float(r["mean"]), float(r["m2"])) for r in rows}
-
-
-def state_rows(state: dict) -> list[tuple]:
-    return [(k[0], k[1], v[0], v[1], v[2]) for k, v in sorted(state.items())]
-
-
-def model_rows(state: dict) -> list[tuple]:
-    """``(label, idx, n, mean, var, epsilon)`` for a state; epsilon from the pooled variance."""
-    pooled: dict[int, list] = {}
-    for (label, idx), (n, mean, m2) in state.items():
-        p = pooled.setdefault(idx, [0, 0.0, 0.0])
-        p[0] += n
-        p[1] += n * mean
-        p[2] += m2 + n * mean * mean
-    vmax = 0.0
-    for n, s1, s2 in pooled.values():
-        if n:
-            vmax = max(vmax, max(s2 / n - (s1 / n) ** 2, 0.0))
-    eps = vmax * EPSILON_SCALE if vmax > 0 else EPSILON_SCALE
-    return [(label, idx, n, mean, (m2 / n if n else 0.0), eps)
-            for (label, idx), (n, mean, m2) in sorted(state.items())]
-
-
-def model_from_state(state: dict, d: int) -> "GaussianNBModel":
-    rows = [dict(zip(("label", "idx", "n", "mean", "var", "epsilon"), r)) for r in model_rows(state)]
-    return GaussianNBModel.from_rows(rows, d)

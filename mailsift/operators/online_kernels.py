@@ -108,3 +108,44 @@ def run_online(batches, params_json: str):
         flush()
     if out:
         yield pd.DataFrame(out, columns=OUT_COLUMNS)
+
+
+def run_side_by_side(batches, params_json: str):
+    """``mapInPandas`` body: several classifiers learn from the same rows of a shard.
+
+    Input columns: ``shard``, ``kind``, ``label``, ``idx``, ``val``, sorted so that each shard begins with
+    the models it starts from (``kind`` set; bucket -1 is the intercept), followed by its examples.
+    Yields every non-zero weight times the number of the shard's examples; shards without any yield nothing.
+    """
+    params = json.loads(params_json)
+    now, models = None, {}
+
+    def result():
+        for kind, s in models.items():
+            if s.n:
+                weights = s.weights()
+                idx = np.flatnonzero(weights)
+                yield pd.DataFrame({"kind": kind, "idx": np.append(idx, -1).astype(np.int32),
+                                    "weight": np.append(weights[idx], s.b) * s.n})
+
+    for pdf in batches:
+        for shard, kind, label, idx, val in zip(*(pdf[c].to_numpy() for c in pdf.columns)):
+            if shard != now:
+                yield from result()
+                now = shard
+                models = {r["kind"]: _Shard({"weights": None, "intercept": 0.0, "t": params["t"]}, r["d"]) for r in params["rules"]}
+            idx = np.asarray(idx, dtype=np.int64)
+            if kind is not None:
+                inner = idx >= 0
+                models[kind].w[idx[inner]] = val[inner]
+                models[kind].b = float(val[~inner].sum())
+                continue
+            y = 2.0 * float(label) - 1.0
+            for r in params["rules"]:
+                s = models[r["kind"]]
+                if r["kind"] == "pa":
+                    _pa_step(s, idx, val, y, r["c"], r["intercept_decay"])
+                else:
+                    _sgd_step(s, idx, val, y, r["alpha"], r["t0"], r["intercept_decay"])
+                s.n += 1
+    yield from result()

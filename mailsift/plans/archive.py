@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from mailsift.operators import linear as lin
 from mailsift.operators import naive_bayes as nb
 from mailsift.operators import metrics, ranking, sketches
 from mailsift.operators.labels import frequency_index, label_of
-from mailsift.session import scratch_dir
+from mailsift.session import scratch_dir, written
 from mailsift.sources.tables import archive_messages, label_index, stop_words
 from mailsift.streaming.store import ModelStore
 
@@ -115,60 +116,51 @@ class Archive:
 
     # ------------------------------------------------------------ learners
 
-    def nb_states(self) -> list[tuple[int, dict, int]]:
-        """Naive Bayes state after each batch, ``[(batch, {(label, idx): (n, mean, m2)}, added)]``.
-
-        One aggregation computes every batch's moments; the folding and the
-        stored versions (written together, metadata last) are model-sized.
-        """
-        def build():
-            per = nb.moments_by_batch(self.examples(), self.d, "batch_id")
-            out = nb.fold({}, per, BATCHES)
-            rows, metas, seen = [], [], 0
-            for i, (b, state, added) in enumerate(out):
-                seen += added
-                rows += [(b, *r) for r in nb.state_rows(state)]
-                metas.append((b, i + 1, seen))
-            states = self.spark.createDataFrame(
-                rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")
-            self.store.write_many("gaussian_nb", states, metas,
-                                  self.config({"kind": "gaussian_nb", "epsilon_scale": nb.EPSILON_SCALE}))
-            return out
-        return self._memo("nb_states", build)
-
-    def nb_model_rows(self, upto: int = 3) -> DataFrame:
-        state = {b: st for b, st, _ in self.nb_states()}[upto]
-        return self.spark.createDataFrame(nb.model_rows(state),
-                                          "label int, idx int, n bigint, mean double, var double, epsilon double")
-
-    def nb_model_from(self, state: dict) -> nb.GaussianNBModel:
-        return nb.model_from_state(state, self.d)
-
-    def train_nb(self) -> nb.GaussianNBModel:
-        """Train over batches 0..3 (a stored version per batch) and load the newest version back."""
+    def train_nb(self, batches: Iterable[int] = BATCHES) -> ModelStore:
+        """Naive Bayes, a stored version after each batch: the version before it with the batch's sums added."""
         def build():
-            self.nb_states()
-            meta = self.store.latest("gaussian_nb")
-            state = nb.state_from_rows(self.store.read_state("gaussian_nb", meta["batch_id"]).collect())
-            return nb.model_from_state(state, self.d)
-        return self._memo("nb_model", build)
-
-    def linear_fit(self, kind: str, sharded: bool) -> list[tuple[int, lin.LinearModel]]:
+            sums = written(nb.class_sums(self.examples(), ["batch_id"]), "class-sums")
+            rows = {r["batch_id"]: int(r["n"]) for r in sums.where("idx < 0").groupBy("batch_id").agg(F.sum("s1").alias("n")).collect()}
+            config = self.config({"kind": "gaussian_nb", "epsilon_scale": nb.EPSILON_SCALE})
+            state, seen = None, 0
+            for i, b in enumerate(batches):
+                if b in rows:
+                    new = nb.next_states(sums.where(F.col("batch_id") == b), "batch_id", set(self.index.values()), self.d, state)
+                elif state is not None:
+                    new = state.withColumn("version", F.lit(b).cast("bigint"))
+                else:
+                    continue
+                seen += rows.get(b, 0)
+                self.store.write_many("gaussian_nb", new, [(b, i + 1, seen)], config)
+                state = self.store.read_state("gaussian_nb", b)
+            return self.store
+        return self._memo("nb", build)
+
+    def nb_model(self) -> nb.GaussianNBModel:
+        """The newest stored version; without labelled mail, a model without classes."""
+        store = self.train_nb()
+        meta = store.latest("gaussian_nb")
+        rows = nb.with_variance(store.read_state("gaussian_nb", meta["batch_id"])).collect() if meta else []
+        return nb.GaussianNBModel.from_rows(rows, self.d)
+
+    def linear_fit(self, kind: str, sharded: bool, batches: Iterable[int] = BATCHES) -> list[tuple[int, lin.LinearModel]]:
+        """A linear classifier, stored after each batch."""
         def build():
             rule = lin.OnlineRule(kind, self.d)
-            ex = self.examples()
-            if sharded:
-                res = lin.fit_sharded(ex, rule, BATCHES, F.col("shard"), N_SHARDS)
-            else:
-                res = lin.fit_sequential(ex, rule, BATCHES, ["msg_id"])
             name = f"{kind}_sharded" if sharded else kind
-            states = self.spark.createDataFrame(
-                [(b, list(m.weights), float(m.intercept), int(m.t)) for b, m in res],
-                "version bigint, weights array<double>, intercept double, t bigint")
-            cfg = dict(rule.config(), shards=N_SHARDS if sharded else 1)
-            self.store.write_many(name, states, [(b, i + 1, m.rows_seen) for i, (b, m) in enumerate(res)],
-                                  self.config(cfg))
-            return res
+            config = self.config(dict(rule.config(), shards=N_SHARDS if sharded else 1))
+            model, out = None, []
+            for i, b in enumerate(batches):
+                rows = self.examples().where(F.col("batch_id") == b)
+                if sharded:
+                    [(_, model)] = lin.fit_sharded(rows, rule, [b], F.col("shard"), N_SHARDS, model)
+                else:
+                    [(_, model)] = lin.fit_sequential(rows, rule, [b], ["msg_id"], start=model)
+                state = self.spark.createDataFrame([(b, list(model.weights), float(model.intercept), int(model.t))],
+                                                   "version bigint, weights array<double>, intercept double, t bigint")
+                self.store.write_many(name, state, [(b, i + 1, model.rows_seen)], config)
+                out.append((b, model))
+            return out
         return self._memo(("linear", kind, sharded), build)
 
     def linear_model(self, kind: str, sharded: bool) -> lin.LinearModel:
@@ -182,23 +174,18 @@ class Archive:
         return self._memo("kseed", lambda: km.seed_centers(
             self.points().where(F.col("batch_id") == 0), KMEANS_K, self.d, KMEANS_SEED))
 
-    def kmeans_fit(self) -> list[tuple[int, km.KMeansState, int]]:
+    def kmeans_fit(self, batches: Iterable[int] = BATCHES) -> None:
+        """Mini-batch k-means, stored after each batch."""
         def build():
-            state = self.kmeans_seeds()
-            out, seen, rows = [], 0, []
-            pts = self.points()
-            for b in BATCHES:
-                counts, sums = km.batch_sums(pts.where(F.col("batch_id") == b), state, self.d)
-                state = km.update(state, counts, sums)
-                seen += sum(counts.values())
-                rows += [(b, c, state.seed_ids[c], state.counts[c], state.centers[c]) for c in range(KMEANS_K)]
-                out.append((b, state, seen))
-            sdf = self.spark.createDataFrame(
-                rows, "version bigint, cluster int, seed_msg_id bigint, n bigint, center array<double>")
-            self.store.write_many("kmeans", sdf, [(b, i + 1, seen_) for i, (b, _, seen_) in enumerate(out)],
-                                  self.config({"kind": "kmeans", "k": KMEANS_K, "seed": KMEANS_SEED,
-                                               "init": "k-means++"}))
-            return out
+            state, seen, points = self.kmeans_seeds(), 0, self.points()
+            config = self.config({"kind": "kmeans", "k": KMEANS_K, "seed": KMEANS_SEED, "init": "k-means++"})
+            for i, b in enumerate(batches):
+                counts, sums = km.batch_sums(points.where(F.col("batch_id") == b), state, self.d)
+                state, seen = km.update(state, counts, sums), seen + sum(counts.values())
+                rows = self.spark.createDataFrame(
+                    [(b, c, state.seed_ids[c], state.counts[c], state.centers[c]) for c in range(KMEANS_K)],
+                    "version bigint, cluster int, seed_msg_id bigint, n bigint, center array<double>")
+                self.store.write_many("kmeans", rows, [(b, i + 1, seen)], config)
         return self._memo("kfit", build)
 
     def kmeans_final(self) -> km.KMeansState:
@@ -211,7 +198,7 @@ class Archive:
     # ------------------------------------------------------------ scoring
 
     def nb_predictions(self) -> DataFrame:
-        return self.train_nb().predict(self.heldout())
+        return self.nb_model().predict(self.heldout())
 
     def majority(self) -> tuple[int, int, float]:
         def build():
@@ -323,15 +310,13 @@ def distinct_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gaussian_nb_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class moments of Gaussian naive Bayes over all training examples."""
-    a = Archive(spark, base_dir)
-    return a.nb_model_rows(3).select("label", "idx", "n", "mean", "var", "epsilon")
+    return nb.fit(Archive(spark, base_dir).examples(), D)
 
 
 def gaussian_nb_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes state after each batch, each a stored version merged from the previous one."""
     a = Archive(spark, base_dir)
-    a.nb_states()
-    return a.store.read_versions("gaussian_nb").select(
+    return a.train_nb().read_versions("gaussian_nb").select(
         F.col("version").cast("bigint").alias("batch_id"), "label", "idx", "n", "mean", "m2")
 
 
@@ -473,15 +458,14 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of every classifier kind trained on the same batches."""
     a = Archive(spark, base_dir)
     h = a.heldout().where(F.col("label").isNotNull())
-    scored = [("gaussian_nb", a.train_nb().predict(h))]
-    for kind, name in (("pa", "pa"), ("sgd", "sgd")):
-        scored.append((name, a.linear_model(kind, False).predict(h)))
-        scored.append((f"{name}_sharded", a.linear_model(kind, True).predict(h)))
-    parts = [s.select(F.lit(k).alias("kind"), "label", "prediction") for k, s in scored]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    acc = allp.groupBy("kind").agg(
+    verdicts = {"gaussian_nb": F.col("prediction")}
+    for kind in ("pa", "sgd"):
+        for name, sharded in ((kind, False), (f"{kind}_sharded", True)):
+            verdicts[name] = (a.linear_model(kind, sharded).margin(F.col("features")) > 0).cast("int")
+    # one pass over the held-out mail for all classifiers
+    scored = a.nb_model().predict(h).select("label", F.inline(F.array(
+        *[F.struct(F.lit(name).alias("kind"), verdict.alias("prediction")) for name, verdict in verdicts.items()])))
+    acc = scored.groupBy("kind").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
     best, n, macc = a.majority()
@@ -496,11 +480,12 @@ def learning_curve_gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     a = Archive(spark, base_dir)
     scored = a.heldout().where(F.col("label").isNotNull())
-    seen, steps = 0, []
-    for b, state, added in a.nb_states():
-        seen += added
-        steps.append((b, seen))
-        scored = a.nb_model_from(state).predict(scored).withColumnRenamed("prediction", f"p{b}")
+    store = a.train_nb()
+    steps = [(m["batch_id"], m["rows_seen"]) for m in store.versions("gaussian_nb")]
+    models = nb.with_variance(store.read_versions("gaussian_nb"), ["version"]).collect() if steps else []
+    for b, _ in steps:
+        model = nb.GaussianNBModel.from_rows([r for r in models if r["version"] == b], a.d)
+        scored = model.predict(scored).withColumnRenamed("prediction", f"p{b}")
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
     aggs += [F.sum((F.col("label") == F.col(f"p{b}")).cast("bigint")).alias(f"c{b}") for b, _ in steps]
     row = scored.agg(*aggs).first()

@@ -21,7 +21,7 @@ def roc_curve_by_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     held-out mail. Without both ham and spam to learn from there are no rows.
     """
     a = Archive(spark, base_dir)
-    bayes = a.train_nb()
+    bayes = a.nb_model()
     if not {0, 1} <= set(bayes.labels):
         return spark.createDataFrame([], "kind string, ham_percent int, cutoff double, recall double, auc double")
     vec = F.col("features")

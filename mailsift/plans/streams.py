@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import metrics
+from mailsift.functions.text import CLUSTER_STOP_LIST
 from mailsift.operators import naive_bayes as nb
 from mailsift.operators.features import feature_settings
 from mailsift.operators.labels import label_of
@@ -32,7 +32,7 @@ D = 100
 
 def _paths(work_dir: str) -> dict:
     return {k: os.path.join(work_dir, k) for k in ("checkpoint", "messages", "quarantine", "models", "metrics",
-                                                   "summary", "vectors", "sums", "verdicts")}
+                                                   "summary", "vectors", "verdicts")}
 
 
 def ingest(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
@@ -72,12 +72,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def train(spark: SparkSession, feed_dir: str, kind: str, index: dict, work_dir: str, d: int = D,
-          max_files_per_trigger: int | None = None, stop_list: Iterable[str] | None = None, shards: int = 1) -> ModelStore:
+          max_files_per_trigger: int | None = None, stop_list: Iterable[str] | None = None, shards: int = 1,
+          init: str = "k-means++") -> ModelStore:
     """Train ``kind`` over the feed, one stored version per non-empty batch, saved with its text settings."""
     p = _paths(work_dir)
     store = ModelStore(spark, p["models"])
     handler = jobs.TrainHandler(spark, kind, store, index, d, p["quarantine"], p["vectors"], stop_list=stop_list,
-                                shards=shards)
+                                shards=shards, init=init)
     jobs.run_stream(jobs.feed_stream(spark, feed_dir, max_files_per_trigger), handler, p["checkpoint"])
     return store
 
@@ -86,20 +87,49 @@ def train_filter(spark: SparkSession, feed_dir: str, index: dict, features: dict
     """Train the naive Bayes spam filter over the feed, at any width, and save it with its text settings."""
     p = _paths(work_dir)
     store = ModelStore(spark, p["models"])
-    handler = jobs.FilterTrainHandler(store, index, features, p["sums"], p["quarantine"])
+    handler = jobs.FilterTrainHandler(store, index, features, p["quarantine"])
+    jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
+    return store
+
+
+def train_linear_filter(spark: SparkSession, feed_dir: str, index: dict, features: dict, work_dir: str, shards: int = 4) -> ModelStore:
+    """Train both linear classifiers over the feed, at any width, a version per batch saved with its text settings."""
+    p = _paths(work_dir)
+    store = ModelStore(spark, p["models"])
+    handler = jobs.LinearFilterTrainHandler(store, index, features, p["vectors"], p["quarantine"], shards)
     jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
     return store
 
 
 def classify(spark: SparkSession, feed_dir: str, store: ModelStore, work_dir: str) -> DataFrame:
     """The newest naive Bayes model's verdict on every valid record of the feed, with the model's own text settings."""
+    return _judged(spark, feed_dir, jobs.load_nb(store).predict, jobs.load_config(store, "gaussian_nb"), work_dir,
+                   "n_tokens int, prediction int")
+
+
+def classify_linear(spark: SparkSession, feed_dir: str, store: ModelStore, work_dir: str) -> DataFrame:
+    """What the newest version of each linear classifier says of every valid record of the feed."""
+    models = jobs.load_linear_filter(store)
+
+    def predict(vectors: DataFrame) -> DataFrame:
+        return vectors.select("*", *[(m.margin(F.col("features")) > 0).cast("int").alias(kind) for kind, m in models])
+
+    return _judged(spark, feed_dir, predict, jobs.load_config(store, "linear"), work_dir, "pa int, sgd int")
+
+
+def assign_clusters(spark: SparkSession, feed_dir: str, store: ModelStore, work_dir: str) -> DataFrame:
+    """The nearest of the newest centres for every valid record of the feed."""
+    return _judged(spark, feed_dir, jobs.load_kmeans(store).assign, jobs.load_config(store, "kmeans"), work_dir, "cluster int")
+
+
+def _judged(spark: SparkSession, feed_dir: str, predict, config: dict, work_dir: str, columns: str) -> DataFrame:
+    """``predict`` applied to every valid record of the feed, with its line, batch and label."""
     p = _paths(work_dir)
-    handler = jobs.VerdictHandler(jobs.load_nb(store).predict, jobs.load_config(store, "gaussian_nb"), p["verdicts"],
-                                  p["quarantine"])
+    handler = jobs.VerdictHandler(predict, config, p["verdicts"], p["quarantine"])
     jobs.run_stream(jobs.feed_stream(spark, feed_dir), handler, p["checkpoint"])
-    return read_epochs(spark, p["verdicts"],
-                       "line_id bigint, pos int, label int, n_tokens int, prediction int, batch_seq bigint").select(
-        "line_id", "pos", "batch_seq", "label", "n_tokens", "prediction")
+    names = [c.split()[0] for c in columns.split(", ")]
+    return read_epochs(spark, p["verdicts"], f"line_id bigint, pos int, label int, {columns}, batch_seq bigint").select(
+        "line_id", "pos", "batch_seq", "label", *names)
 
 
 def linear_versions(store: ModelStore, kind: str) -> DataFrame:
@@ -142,14 +172,13 @@ def score(spark: SparkSession, feed_dir: str, store: ModelStore, kind: str, work
 
 
 def read_metrics(spark: SparkSession, metrics_dir: str, clusters: bool = False) -> DataFrame:
-    """Metrics of every scored batch, from the counts of all micro-batches that held a part of it."""
-    counts = read_epochs(spark, metrics_dir, "label int, prediction int, n bigint, batch_seq bigint").groupBy(
-        "batch_seq", "label", "prediction").agg(F.sum("n").alias("n"))
-    if not clusters:
-        return metrics.report_from_confusion(counts, ["batch_seq"])
-    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
-    return counts.groupBy("batch_seq").agg(F.sum("n").alias("n"), (hits / F.sum("n")).alias("raw")).select(
-        "batch_seq", "n", "raw", F.greatest(F.col("raw"), 1 - F.col("raw")).alias("aligned"))
+    """The metrics table as it is: the rows of every scored batch."""
+    schema = "n bigint, raw double, aligned double" if clusters else \
+        "row_name string, precision double, recall double, f1 double, support bigint, accuracy double"
+    if not _exists(spark, metrics_dir):
+        return spark.createDataFrame([], "batch_seq bigint, " + schema)
+    table = spark.read.schema(schema + ", batch_seq bigint").parquet(metrics_dir)
+    return table.select("batch_seq", *table.drop("batch_seq").columns)
 
 
 def batch_summary(spark: SparkSession, feed_dir: str, work_dir: str) -> DataFrame:
@@ -246,6 +275,24 @@ def classify_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify(spark, table_glob(base_dir, "score_feed"), store, scratch_dir(spark, "verdicts"))
 
 
+def classify_feed_messages_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both linear classifiers learn from the training feed in four shards, then judge every message of the scoring feed.
+
+    Texts are read as by :func:`classify_feed_messages`.
+    """
+    features = feature_settings(100_000, stop_words=stop_words(spark, base_dir, "english"), stemmer="snowball")
+    store = train_linear_filter(spark, table_glob(base_dir, "train_feed"), label_index(spark, base_dir), features,
+                                scratch_dir(spark, "linear-filter"))
+    return classify_linear(spark, table_glob(base_dir, "score_feed"), store, scratch_dir(spark, "linear-verdicts"))
+
+
+def cluster_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two groups of messages found in the training feed without labels, and the group of every scoring-feed message."""
+    store = train(spark, table_glob(base_dir, "train_feed"), "kmeans", label_index(spark, base_dir), scratch_dir(spark, "clusters"),
+                  d=5000, stop_list=CLUSTER_STOP_LIST, init="separated")
+    return assign_clusters(spark, table_glob(base_dir, "score_feed"), store, scratch_dir(spark, "assigned"))
+
+
 def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each non-empty batch of the training feed stream holds."""
     return batch_summary(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "batches"))

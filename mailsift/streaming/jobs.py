@@ -29,9 +29,8 @@ import os
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mailsift.functions.text import word_tokens
 from mailsift.operators import features as feat
@@ -161,36 +160,119 @@ class TextIngestHandler:
             rows.unpersist()
 
 
+class RecentBatches:
+    """The rows of a stream's newest logical batches, for batches that arrive over several micro-batches.
+
+    Every micro-batch writes one table: its own rows and those of the ``keep`` newest batches before
+    it. So a batch that gains rows can be worked on again from all of them, at a cost that doesn't
+    grow with the stream's age. Rows that come later still count in the oldest batch that is kept.
+    A replayed micro-batch starts from the table before it and replaces its own; earlier tables are
+    deleted if this object wrote them.
+    """
+
+    def __init__(self, root: str, keep: int = 12):
+        self.root = root
+        self.keep = keep
+        self.written: list[str] = []
+
+    def add(self, rows: DataFrame, epoch: int) -> tuple[DataFrame, dict[int, int]]:
+        """All rows from the first batch with new ones on, and the number of rows of each of these batches."""
+        spark = rows.sparkSession
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        known = [int(f.getPath().getName().split("=")[1]) for f in (fs.listStatus(folder) if fs.exists(folder) else [])]
+        rows = rows.withColumn("fresh", F.lit(True))
+        before = max((e for e in known if e < epoch), default=None)
+        if before is not None:
+            old = spark.read.schema(rows.schema).parquet(_epoch_path(self.root, before))
+            newest = sorted(r["batch_seq"] for r in old.select("batch_seq").distinct().collect())[-self.keep:]
+            if len(newest) == self.keep:
+                rows = rows.withColumn("batch_seq", F.greatest("batch_seq", F.lit(newest[0])))
+            if newest:
+                rows = rows.union(old.where(F.col("batch_seq") >= newest[0]).withColumn("fresh", F.lit(False)))
+        path = _epoch_path(self.root, epoch)
+        rows.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        while len(self.written) > 2:
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0)), True)
+
+        found = spark.read.schema(rows.schema).parquet(path)
+        counts = found.groupBy("batch_seq").agg(F.count(F.lit(1)).alias("n"), F.max("fresh").alias("fresh")).collect()
+        first = min((r["batch_seq"] for r in counts if r["fresh"]), default=None)
+        if first is None:
+            return found.drop("fresh"), {}
+        return found.where(F.col("batch_seq") >= first).drop("fresh"), {
+            r["batch_seq"]: r["n"] for r in sorted(counts) if r["batch_seq"] >= first}
+
+
 class FilterTrainHandler:
-    """Trains naive Bayes at any width from class sums, one model version per micro-batch.
+    """Trains naive Bayes at any width, one model version per micro-batch with labelled messages.
 
-    Each micro-batch's sums are a table of their own, which a replay replaces; a version adds up
-    those of all micro-batches so far and is saved with the text settings, for scoring to use.
-    Nothing but the label counts passes through the driver.
+    Each version adds the micro-batch to the version before it and is saved with the text settings,
+    for scoring to use. Nothing but the label counts passes through the driver.
     """
 
     kind = "gaussian_nb"
 
-    def __init__(self, store: ModelStore, index: dict, features: dict, sums_dir: str, quarantine_dir: str | None):
+    def __init__(self, store: ModelStore, index: dict, features: dict, quarantine_dir: str | None):
         self.store = store
         self.config = {"features": features, "labels": index, "learner": {"kind": self.kind}}
-        self.sums_dir = sums_dir
         self.quarantine_dir = quarantine_dir
 
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        p = _Prepared(batch, self.config["labels"], self.quarantine_dir, epoch, require_label=True)
+        sums = nb.class_sums(p.vectors(self.config["features"]), []).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n = int(sums.where("idx < 0").agg(F.sum("s1")).first()[0] or 0)
+            if n:
+                meta = self.store.latest(self.kind, below=epoch)
+                whole = sums if meta is None else sums.unionByName(nb.as_sums(self.store.read_state(self.kind, meta["batch_id"])))
+                seen = (meta["batches_seen"], meta["rows_seen"]) if meta else (0, 0)
+                self.store.write_many(self.kind, nb.state_from_sums(whole).withColumn("version", F.lit(epoch).cast("bigint")),
+                                      [(epoch, seen[0] + 1, seen[1] + n)], self.config)
+        finally:
+            sums.unpersist()
+            p.release()
+
+
+class LinearFilterTrainHandler:
+    """Trains the linear classifiers at any width, side by side, one stored version per non-empty batch.
+
+    Weights are a table by bucket, from which the next batch starts. Every batch is learned in
+    ``shards`` and stored before the next one begins, so a stop loses no finished batch.
+    """
+
+    kind = "linear"
+
+    def __init__(self, store: ModelStore, index: dict, features: dict, vectors_dir: str, quarantine_dir: str | None, shards: int):
+        self.store = store
+        self.rules = [lin.OnlineRule(kind, features["buckets"]) for kind in ("pa", "sgd")]
+        self.config = {"features": features, "labels": index,
+                       "learner": {"kind": self.kind, "rules": [r.config() for r in self.rules], "shards": shards}}
+        self.recent = RecentBatches(vectors_dir)
+        self.quarantine_dir = quarantine_dir
+        self.shards = shards
+
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         p = _Prepared(batch, self.config["labels"], self.quarantine_dir, epoch, require_label=True)
         try:
-            sums = nb.class_sums(p.vectors(self.config["features"]), [])
-            sums.write.mode("overwrite").parquet(_epoch_path(self.sums_dir, epoch))
+            vecs, counts = self.recent.add(p.vectors(self.config["features"]), epoch)
         finally:
             p.release()
-        seen = self.store.spark.read.schema("label int, idx int, s1 double, s2 double, epoch bigint").parquet(
-            self.sums_dir).where(F.col("epoch") <= epoch)
-        state = nb.state_from_sums(seen)
-        if state is not None:
-            found = seen.where("idx < 0").agg(F.countDistinct("epoch").alias("batches"), F.sum("s1").alias("n")).first()
-            self.store.write_many(self.kind, state.withColumn("version", F.lit(epoch).cast("bigint")),
-                                  [(epoch, found["batches"], int(found["n"]))], self.config)
+        meta = self.store.latest(self.kind, below=min(counts)) if counts else None
+        seen, rows = (meta["batches_seen"], meta["rows_seen"]) if meta else (0, 0)
+        state = self.store.read_state(self.kind, meta["batch_id"]) if meta else None
+        for b, n in counts.items():
+            weights = lin.next_weights(vecs.where(F.col("batch_seq") == b), self.rules, feed_shard(self.shards), self.shards,
+                                       ORDER, n, rows, state)
+            seen, rows = seen + 1, rows + n
+            self.store.write_many(self.kind, weights.withColumn("version", F.lit(b)), [(b, seen, rows)], self.config)
+            state = self.store.read_state(self.kind, b)
+
+
+def feed_shard(shards: int) -> Column:
+    """The shard that learns from a record: neighbouring lines go together."""
+    return F.pmod(F.expr("line_id div 10"), F.lit(shards))
 
 
 class VerdictHandler:
@@ -223,18 +305,20 @@ class TrainHandler:
     ``shards`` above 1 as many passes side by side, whose models are averaged. Each
     version is saved with its text settings and labels, which scoring takes from there.
 
-    The vectors of every micro-batch are kept under ``vectors_dir``. A logical batch
-    may arrive over several micro-batches: when it gains rows, it and the batches
-    after it are trained again from all their rows, so the versions don't depend
-    on how the feed's files fall into triggers.
+    A logical batch may arrive over several micro-batches: when it gains rows, it and
+    the batches after it are trained again from all their rows (:class:`RecentBatches`),
+    so the versions don't depend on how the feed's files fall into triggers.
+
+    ``init`` chooses how k-means begins: with single points (``k-means++``), or with the means of
+    groups (``separated``), after which a centre that almost no points are near is placed anew.
     """
 
     def __init__(self, spark: SparkSession, kind: str, store: ModelStore, index: dict, d: int,
                  quarantine_dir: str | None, vectors_dir: str, k: int = 2, seed: int = 2018,
-                 stop_list: Iterable[str] | None = None, shards: int = 1):
+                 stop_list: Iterable[str] | None = None, shards: int = 1, init: str = "k-means++"):
         self.features = feat.feature_settings(d, stop_list)
         self.shards = shards
-        self.vectors_dir = vectors_dir
+        self.recent = RecentBatches(vectors_dir)
         self.spark = spark
         self.kind = kind
         self.store = store
@@ -243,63 +327,43 @@ class TrainHandler:
         self.quarantine_dir = quarantine_dir
         self.k = k
         self.seed = seed
+        self.init = init
         self.rule = lin.OnlineRule(kind, d) if kind in ("pa", "sgd") else None
 
     def config(self) -> dict:
         learner = {**self.rule.config(), "shards": self.shards} if self.rule else {"kind": self.kind}
         if self.kind == "kmeans":
-            learner.update({"k": self.k, "seed": self.seed, "init": "k-means++"})
+            learner.update({"k": self.k, "seed": self.seed, "init": self.init})
         return {"features": self.features, "labels": self.index, "learner": learner}
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         p = _Prepared(batch, self.index, self.quarantine_dir, epoch, require_label=self.kind != "kmeans")
         try:
-            vecs, first = self._since_first(p.vectors(self.features), epoch)
+            vecs, counts = self.recent.add(p.vectors(self.features), epoch)
         finally:
             p.release()
-        if first is None:
-            return
-        if self.kind == "gaussian_nb":
-            self._nb(vecs)
-            return
-        batches = sorted(int(r["batch_seq"]) for r in vecs.select("batch_seq").distinct().collect())
-        (self._kmeans if self.kind == "kmeans" else self._linear)(vecs, batches)
-
-    def _since_first(self, vecs: DataFrame, epoch: int) -> tuple[DataFrame, int | None]:
-        """All vectors seen so far from this micro-batch's first logical batch on, and that batch."""
-        path = _epoch_path(self.vectors_dir, epoch)
-        vecs.write.mode("overwrite").partitionBy("batch_seq").parquet(path)
-        first = self.spark.read.schema(vecs.schema).parquet(path).agg(F.min("batch_seq").alias("b")).first()["b"]
-        seen = self.spark.read.schema(T.StructType([*vecs.schema, T.StructField("epoch", T.LongType())])).parquet(self.vectors_dir)
-        return seen.where((F.col("epoch") <= epoch) & (F.col("batch_seq") >= F.lit(first))).drop("epoch"), first
+        if counts:
+            {"gaussian_nb": self._nb, "kmeans": self._kmeans}.get(self.kind, self._linear)(vecs, counts)
 
     def _previous(self, b: int):
         meta = self.store.latest(self.kind, below=b)
         seen = (meta["batches_seen"], meta["rows_seen"]) if meta else (0, 0)
         return meta, seen
 
-    def _nb(self, vecs: DataFrame) -> None:
-        """One aggregation for all batches of the micro-batch; the moment tables
-        (labels x buckets per batch) are merged in order on the driver. The
-        batches are those the aggregation finds (empty ones are not counted)."""
-        per = nb.moments_by_batch(vecs, self.d, "batch_seq")
-        batches = sorted(per)
-        if not batches:
-            return
-        meta, (bs, rs) = self._previous(batches[0])
-        start = {} if meta is None else nb.state_from_rows(
-            self.store.read_state(self.kind, meta["batch_id"]).collect())
-        rows, metas = [], []
-        for b, state, added in nb.fold(start, per, batches):
-            bs, rs = bs + 1, rs + added
-            rows += [(b, *r) for r in nb.state_rows(state)]
+    def _nb(self, vecs: DataFrame, counts: dict[int, int]) -> None:
+        """The states of all batches from one aggregation, added up in order."""
+        meta, (bs, rs) = self._previous(min(counts))
+        start = self.store.read_state(self.kind, meta["batch_id"]) if meta else None
+        states = nb.next_states(nb.class_sums(vecs, ["batch_seq"]), "batch_seq", set(self.index.values()), self.d, start)
+        metas = []
+        for b, n in counts.items():
+            bs, rs = bs + 1, rs + n
             metas.append((b, bs, rs))
-        states = self.spark.createDataFrame(
-            rows, "version bigint, label int, idx int, n bigint, mean double, m2 double")
         self.store.write_many(self.kind, states, metas, self.config())
 
-    def _linear(self, vecs: DataFrame, batches: list[int]) -> None:
+    def _linear(self, vecs: DataFrame, counts: dict[int, int]) -> None:
         """Every batch in order, starting from the newest complete version below the first."""
+        batches = list(counts)
         meta, (bs, rs) = self._previous(batches[0])
         if meta is None:
             start = lin.LinearModel.zero(self.d)
@@ -309,15 +373,14 @@ class TrainHandler:
         if self.shards == 1:
             steps = lin.fit_sequential(vecs, self.rule, batches, ORDER, "batch_seq", start)
         else:
-            shard = F.pmod(F.expr("line_id div 10"), F.lit(self.shards))
-            steps = lin.fit_sharded(vecs, self.rule, batches, shard, self.shards, start, ORDER, "batch_seq")
+            steps = lin.fit_sharded(vecs, self.rule, batches, feed_shard(self.shards), self.shards, start, ORDER, "batch_seq")
         states = self.spark.createDataFrame([(b, m.weights, m.intercept, m.t) for b, m in steps],
                                             "version bigint, weights array<double>, intercept double, t bigint")
         metas = [(b, bs + i, m.rows_seen) for i, (b, m) in enumerate(steps, 1)]
         self.store.write_many(self.kind, states, metas, self.config())
 
-    def _kmeans(self, vecs: DataFrame, batches: list[int]) -> None:
-        meta, (bs, rs) = self._previous(batches[0])
+    def _kmeans(self, vecs: DataFrame, counts_by_batch: dict[int, int]) -> None:
+        meta, (bs, rs) = self._previous(min(counts_by_batch))
         pts_all = vecs.select("batch_seq", F.xxhash64("line_id", "pos").alias("msg_id"), "features")
         state = None
         if meta is not None:
@@ -325,9 +388,12 @@ class TrainHandler:
             state = km.KMeansState([list(r["center"]) for r in got], [int(r["n"]) for r in got],
                                    [int(r["seed_msg_id"]) for r in got])
         rows, metas = [], []
-        for b in batches:
+        for b in counts_by_batch:
             pts = pts_all.where(F.col("batch_seq") == b)
-            if state is None:
+            if self.init == "separated":
+                if state is None or km.starved(state):
+                    state = km.separated_centers(pts, self.k, self.d, self.seed)
+            elif state is None:
                 state = km.seed_centers(pts, self.k, self.d, self.seed)
             counts, sums = km.batch_sums(pts, state, self.d)
             state = km.update(state, counts, sums)
@@ -344,13 +410,14 @@ class ScoreHandler:
 
     ``predict`` adds ``prediction`` (classifiers) or ``cluster`` (k-means) to a
     vector table. ``config`` is what the model was saved with: its text settings and
-    labels are applied here too. Counts of (label, prediction) are written by micro-batch and
-    ``batch_seq`` and summed when read, so a replayed micro-batch replaces only its
-    own counts and a batch that arrives over several triggers is counted whole.
+    labels are applied here too. The metrics table has a partition per batch, which is
+    replaced when the batch is scored again. Counts of the newest batches are kept beside it
+    (:class:`RecentBatches`), so that a batch that arrives over several triggers is counted whole.
     """
 
     def __init__(self, predict: Callable[[DataFrame], DataFrame], config: dict, metrics_dir: str,
                  quarantine_dir: str | None, clusters: bool = False):
+        self.recent = RecentBatches(metrics_dir.rstrip("/") + "-counts")
         self.predict = predict
         self.config = config
         self.metrics_dir = metrics_dir
@@ -362,9 +429,13 @@ class ScoreHandler:
         try:
             scored = self.predict(p.vectors(self.config["features"]))
             counts = metrics.confusion(scored, ["batch_seq"], "label", "cluster" if self.clusters else "prediction")
-            counts.write.mode("overwrite").partitionBy("batch_seq").parquet(_epoch_path(self.metrics_dir, epoch))
+            counts, _ = self.recent.add(counts, epoch)
         finally:
             p.release()
+        counts = counts.groupBy("batch_seq", "label", "prediction").agg(F.sum("n").alias("n"))
+        report = metrics.agreement_from_confusion if self.clusters else metrics.report_from_confusion
+        report(counts, ["batch_seq"]).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("batch_seq").parquet(self.metrics_dir)
 
 
 class BatchSummaryHandler:
@@ -412,6 +483,19 @@ def load_nb(store: ModelStore, kind: str = "gaussian_nb") -> nb.GaussianNBModel:
     return nb.GaussianNBModel.from_rows(rows, json.loads(meta["config"])["features"]["buckets"])
 
 
+def load_linear_filter(store: ModelStore) -> list[tuple[str, lin.LinearModel]]:
+    """The newest version of both classifiers trained by :class:`LinearFilterTrainHandler`, by kind."""
+    d, meta = load_config(store, "linear")["features"]["buckets"], store.latest("linear")
+    weights = {"pa": [0.0] * d, "sgd": [0.0] * d}
+    bias = dict.fromkeys(weights, 0.0)
+    for r in store.read_state("linear", meta["batch_id"]).collect():
+        if r["idx"] < 0:
+            bias[r["kind"]] = r["weight"]
+        else:
+            weights[r["kind"]][r["idx"]] = r["weight"]
+    return [(kind, lin.LinearModel(w, bias[kind], rows_seen=int(meta["rows_seen"]))) for kind, w in weights.items()]
+
+
 def load_linear(store: ModelStore, kind: str) -> lin.LinearModel:
     meta = store.latest(kind)
     if meta is None:

@@ -4,7 +4,7 @@ Layout under a store root::
 
     <root>/<kind>/state/v<first>-<last>-<id>/         Parquet table of the states of versions
                                                       first..last, with a ``version`` column
-    <root>/<kind>/meta/version=<batch_id>/part-*.json one metadata record per version, naming
+    <root>/<kind>/meta/version=<batch_id>/part-0.json one metadata record per version, naming
                                                       its segment, written after the state
 
 All metadata and all states are read as one table each, however many versions there are.
@@ -47,31 +47,46 @@ class ModelStore:
 
         ``metas`` lists ``(batch_id, batches_seen, rows_seen)`` in batch order.
         The states go to a new, immutable segment folder in one job (they are
-        model-sized); then one more job writes the metadata records, one
-        partition folder per version, naming that segment. A version without
-        a metadata record is not complete, so readers never see a half-written
-        state; rewriting a version replaces only its own metadata folder.
+        model-sized); then the metadata records are written, a small file per
+        version, naming that segment. A version without a metadata record is not
+        complete, so readers never see a half-written state.
         """
         if not metas:
             return
         segment = f"v{int(metas[0][0])}-{int(metas[-1][0])}-{uuid.uuid4().hex[:12]}"
         states.coalesce(1).write.mode("errorifexists").parquet(self._segment_path(kind, segment))
         text = json.dumps(config, sort_keys=True)
-        rows = [(kind, int(b), int(seen), int(n), text, segment, int(b)) for b, seen, n in metas]
-        meta = self.spark.createDataFrame(rows, META_SCHEMA + ", segment string, version bigint")
-        (meta.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").json(self._meta_root(kind)))
+        for b, seen, n in metas:
+            self._write_record(os.path.join(self._meta_root(kind), f"version={int(b)}"), {
+                "kind": kind, "batch_id": int(b), "batches_seen": int(seen), "rows_seen": int(n), "config": text, "segment": segment})
+
+    def _write_record(self, folder: str, record: dict) -> None:
+        """Write a record under a name that readers pass over, then rename it."""
+        unfinished, path = (self._path(os.path.join(folder, name)) for name in (f"_{uuid.uuid4().hex}", "part-0.json"))
+        stream = self._fs.create(unfinished, True)
+        try:
+            stream.write(bytearray(json.dumps(record).encode()))
+        finally:
+            stream.close()
+        # without a record the version is incomplete for a moment, never half-written
+        if self._fs.exists(path):
+            self._fs.delete(path, False)
+        self._fs.rename(unfinished, path)
 
     def complete_ids(self, kind: str) -> list[int]:
-        """Batch ids of the complete versions, from one listing (no file is read)."""
-        pattern = self._path(os.path.join(self._meta_root(kind), "version=*", "part-*"))
-        found = self._fs.globStatus(pattern) or []
-        return sorted({int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found})
+        """Batch ids of the complete versions, ascending."""
+        return [b for b in self._listed_ids(kind) if self._fs.exists(self._record_path(kind, b))]
+
+    def _listed_ids(self, kind: str) -> list[int]:
+        """Batch ids that have a metadata folder, from one listing; the newest may be unfinished."""
+        found = self._fs.globStatus(self._path(os.path.join(self._meta_root(kind), "version=*"))) or []
+        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in found)
+
+    def _record_path(self, kind: str, batch_id: int):
+        return self._path(os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "part-0.json"))
 
     def _read_meta(self, kind: str, batch_id: int) -> dict:
-        pattern = self._path(os.path.join(self._meta_root(kind), f"version={int(batch_id)}", "part-*"))
-        found = sorted(st.getPath().toString() for st in (self._fs.globStatus(pattern) or []))
-        stream = self._fs.open(self._path(found[0]))
+        stream = self._fs.open(self._record_path(kind, batch_id))
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -81,7 +96,7 @@ class ModelStore:
     def records(self, kind: str) -> DataFrame:
         """The metadata records of all complete versions, with their segments, from one read."""
         schema = META_SCHEMA + ", segment string, version bigint"
-        if not self.complete_ids(kind):
+        if self.latest(kind) is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(self._meta_root(kind))
 
@@ -97,9 +112,10 @@ class ModelStore:
         """Metadata of the newest complete version, optionally below a batch id or with a
         given ``batches_seen``; None when there is none. Reads one metadata record
         unless a ``batches_seen`` has to be matched."""
-        ids = [b for b in self.complete_ids(kind) if below is None or b < below]
         if batches_seen is None:
-            return self._read_meta(kind, ids[-1]) if ids else None
+            ids = reversed(self._listed_ids(kind))
+            return next((self._read_meta(kind, b) for b in ids
+                         if (below is None or b < below) and self._fs.exists(self._record_path(kind, b))), None)
         found = self.records(kind).where(F.col("batches_seen") == batches_seen)
         if below is not None:
             found = found.where(F.col("batch_id") < below)
@@ -118,7 +134,7 @@ class ModelStore:
 
     def read_state(self, kind: str, batch_id: int) -> DataFrame:
         """The state of one complete version (without its ``version`` column)."""
-        if int(batch_id) not in self.complete_ids(kind):
+        if not self._fs.exists(self._record_path(kind, batch_id)):
             raise ValueError(f"no complete version {batch_id} of {kind}")
         meta = self._read_meta(kind, batch_id)
         seg = self.spark.read.parquet(self._segment_path(kind, meta["segment"]))

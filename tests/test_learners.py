@@ -32,9 +32,11 @@ def test_gaussian_nb_moments(spark, examples):
 
 
 def test_gaussian_nb_merge_equals_one_shot(spark, examples):
-    b0 = nb.batch_moments(examples.where("batch_id = 0"), 2)
-    b1 = nb.batch_moments(examples.where("batch_id = 1"), 2)
-    merged = {(r["label"], r["idx"]): r for r in nb.with_variance(nb.merge_states(b0, b1)).collect()}
+    sums = nb.class_sums(examples, ["batch_id"])
+    first = nb.next_states(sums.where("batch_id = 0"), "batch_id", [0, 1], 2)
+    second = nb.next_states(sums.where("batch_id = 1"), "batch_id", [0, 1], 2, first.drop("version"))
+    assert sorted(nb.next_states(sums, "batch_id", [0, 1], 2).collect()) == sorted(first.union(second).collect())
+    merged = {(r["label"], r["idx"]): r for r in nb.with_variance(second.drop("version")).collect()}
     one = {(r["label"], r["idx"]): r for r in nb.fit(examples, 2).collect()}
     for k, r in one.items():
         assert merged[k]["n"] == r["n"]
