@@ -27,8 +27,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int
     """``docs`` without lines that repeat an earlier line, followed by ``n_repeated``, their number.
 
     Lines connected by at most ``edits`` edits (Levenshtein) form a class, of which the first
-    by document id and place stays. Lines end at ``\\n``. Those under ``min_length`` characters
-    repeat only lines equal to them, and blank lines stay. A null text stays null. Rows that
+    by document id and place stays. Lines end at ``\\n``. Those under ``min_length`` characters (20 unless
+    another length is given) repeat only lines equal to them, and blank lines stay. A null text stays null. Rows that
     repeat an id lose the same lines; rows without an id lose none. A column that is called ``n_repeated`` already is replaced.
     """
     lines = docs.select(F.col(id_col).cast("long").alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n"))
@@ -82,7 +82,7 @@ def _probes(edits: int) -> Column:
 
 def _links(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs ``(a, b)`` of different lines, by id, within ``edits`` edits."""
-    probes = lines.select("id", F.inline(_probes(edits)))
+    probes = written(lines.select("id", F.inline(_probes(edits))), "line-keys")
     shared = written(probes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("own"))
                      .where("own and low <> high").select(F.col("key").alias("id")), "segments")
     found = written(with_ids(probes.select(F.col("key").alias("id"), F.col("id").alias("line"), "own"), shared)

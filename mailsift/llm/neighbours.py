@@ -22,7 +22,7 @@ from mailsift.session import written
 #: Queries in a block, candidates in a stripe, and the most stripes, which bounds the results to merge.
 BLOCK, STRIPE, STRIPES = 8192, 8192, 256
 #: Candidates that are multiplied at once. Up to 1,024 dimensions, float32 sums of code products are exact.
-CANDIDATES, EXACT_WIDTH = 2048, 1024
+CANDIDATES, EXACT_WIDTH = 512, 1024
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:

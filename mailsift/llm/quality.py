@@ -23,8 +23,8 @@ from mailsift.session import written
 CHUNK, STEP = 512, 496
 WIDTH, STRIDE = 8, 2
 FILTERS, HIDDEN = 32, 16
-#: Training reads at most so many documents, and so many chunks of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHUNKS = 4000, 4
+#: Training reads the whole texts of at most so many labelled documents.
+SAMPLE_DOCUMENTS = 2000
 #: A byte as its eight bits, -1 or 1; what lies behind the end of a text is 0.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
@@ -110,9 +110,9 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_
           label_col: str = "quality") -> Network:
     """Fit the network on ``labels`` (0 or 1) of documents for which ``learn``, a condition on ``id``, holds.
 
-    It takes ``SAMPLE_DOCUMENTS`` labelled documents in a fixed pseudo-random order and up to
-    ``SAMPLE_CHUNKS`` evenly spread chunks of each. Null labels and ids are left out; of
-    repeated labels the smallest counts.
+    It takes ``SAMPLE_DOCUMENTS`` labelled documents in a fixed pseudo-random order and all chunks
+    of each, which together weigh as much as any other document. Null labels and ids are left
+    out; of repeated labels the smallest counts.
     """
     sample = written(
         labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -130,15 +130,17 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels, rows = batch.column(0).to_pylist(), batch.column(2).to_pylist(), []
         for doc, label, data in zip(ids, labels, contents):
             n = max(1, -(-(len(data) - (CHUNK - STEP)) // STEP))
-            picks = np.unique(np.linspace(0, n - 1, min(n, SAMPLE_CHUNKS)).astype(int))
-            rows += [(doc, label, data[i * STEP:i * STEP + CHUNK].tobytes(), 1 / len(picks)) for i in picks]
+            rows += [(doc, label, data[i * STEP:i * STEP + CHUNK].tobytes(), 1 / n) for i in range(n)]
         columns = zip(*rows)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
             columns, (pa.int64(), pa.int32(), pa.binary(), pa.float32()))], ["id", "label", "chunk", "share"])
 
 
 def scored(docs: DataFrame, net: Network, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with the probability of label 1 for each whole text; a null text counts as empty."""
+    """``docs`` with the probability of label 1 for each whole text; a null text counts as empty.
+
+    A column that is called ``score_col`` already is replaced.
+    """
     @F.pandas_udf("double")
     def score(column: pd.Series) -> pd.Series:
         return pd.Series([document_score(net, np.frombuffer(x, np.uint8)) for x in column], dtype="float64")

@@ -264,3 +264,18 @@ def test_labels_of_a_page_count_as_whole_names():
     for start, end in (("<div class='content no-sidebar'>", f"</div>{side}"), ("<article class='post has-comments'>", f"</article>{side}"),
                        ("<div class='widget'>", "</div>"), ("<table><tr><td class=notice>", "</table>")):
         assert main_text.main_text(f"<body>{start}<p>{body}</p><p>{body}</p>{end}{comments}</body>") == f"{body}\n\n{body}"
+
+
+def test_pages_wrapped_in_a_form_keep_their_text():
+    body = " ".join(["A paragraph with enough words in it to count as text."] * 4)
+    ad = "<div class=ad><p>Buy this now, it is cheap and good.</p></div>"
+    page = f"<body><form action=/><nav>Home</nav>{ad}<div><p>{body}</p><p>{body}</p></div></form></body>"
+    assert main_text.main_text(page) == f"{body}\n\n{body}"
+    assert main_text.main_text(f"<body><div><p>{body}</p></div><form><p>Your name</p></form>") == body
+
+
+def test_a_title_in_its_own_block_stays():
+    body = " ".join(["A paragraph with enough words in it to count as text."] * 6)
+    links = "<div><a href=/a>One</a> <a href=/b>Two</a> <a href=/c>Three</a></div>"
+    page = f"<body>{links}<div class=head><h1>The title</h1></div><div><p>{body}</p><p>{body}</p></div></body>"
+    assert main_text.main_text(page) == f"The title\n\n{body}\n\n{body}"
