@@ -68,10 +68,15 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score-feed payloads split at line breaks into non-blank pieces; replays kept as copies."""
-    rows = feed_lines(spark, base_dir, "score_feed").select("line_id", "arrived_at", "batch_seq", "value")
-    ranked = dense_rank_index(rows, ["line_id"], [F.col("arrived_at").asc(), F.col("batch_seq").asc()], "copy")
-    return ranked.select(
+    """Score-feed payloads split at line breaks into non-blank pieces; replays kept as copies.
+
+    Copies are numbered by arrival. Only keys are sorted for that; the payloads stay out of it. Rows
+    that are equal in every column share a number.
+    """
+    delivery = ["line_id", "arrived_at", "batch_seq", "digest"]
+    rows = feed_lines(spark, base_dir, "score_feed").where("value is not null").withColumn("digest", F.xxhash64("value"))
+    copies = dense_rank_index(rows.select(*delivery).distinct(), ["line_id"], [F.col(c).asc() for c in delivery[1:]], "copy")
+    return rows.join(copies, delivery).select(
         "line_id", F.col("copy").cast("int").alias("copy"),
         F.posexplode(feed.split_pieces(F.col("value"))).alias("seq", "piece"),
     ).select("line_id", "copy", F.col("seq").cast("int").alias("seq"), "piece")

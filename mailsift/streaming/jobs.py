@@ -192,7 +192,8 @@ class RecentBatches:
                 rows = rows.union(old.where(F.col("batch_seq") >= newest[0]).withColumn("fresh", F.lit(False)))
         path = _epoch_path(self.root, epoch)
         rows.write.mode("overwrite").parquet(path)
-        self.written.append(path)
+        if path not in self.written:
+            self.written.append(path)
         while len(self.written) > 2:
             fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0)), True)
 
@@ -200,7 +201,7 @@ class RecentBatches:
         counts = found.groupBy("batch_seq").agg(F.count(F.lit(1)).alias("n"), F.max("fresh").alias("fresh")).collect()
         first = min((r["batch_seq"] for r in counts if r["fresh"]), default=None)
         if first is None:
-            return found.drop("fresh"), {}
+            return found.where("false").drop("fresh"), {}
         return found.where(F.col("batch_seq") >= first).drop("fresh"), {
             r["batch_seq"]: r["n"] for r in sorted(counts) if r["batch_seq"] >= first}
 
