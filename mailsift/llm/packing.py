@@ -44,7 +44,7 @@ class Tokenizer(dict):
     is cut at them first. The ids are those of the ``tokenizers`` library for the same vocabulary.
     """
 
-    KEPT = 400_000
+    KEPT = 100_000
     _across = re.compile(r"\s | $")
 
     def __init__(self, ranks: bytes, added: dict[str, int]) -> None:
