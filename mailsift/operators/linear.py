@@ -168,3 +168,25 @@ def next_weights(examples: DataFrame, rules: list[OnlineRule], shard: Column, sh
         lambda batches: fn(batches, payload), "kind string, idx int, weight double")
     # each task has weighed its model by its examples; the sum has a row per classifier and bucket at most
     return learned.coalesce(1).groupBy("kind", "idx").agg((F.sum("weight") / n).alias("weight")).where("weight <> 0")
+
+
+def learned_by_mailbox(examples: DataFrame, shared: LinearModel, filters: DataFrame | None = None) -> DataFrame:
+    """A PA-I filter of its own for every mailbox, which predicts each message and then learns from it.
+
+    ``examples`` holds ``(mailbox_id, received_at, msg_id, label, features)``; a mailbox's messages come in order
+    of ``received_at``, then ``msg_id``. Every filter starts as ``shared``, or, given the ``filters`` that an earlier call
+    returned, where that call left it. Returns ``(mailbox_id, n, own_errors, shared_errors, weights, intercept)`` with the
+    numbers of messages and mistakes in ``examples``; ``shared`` itself never learns. Mailboxes without examples have no row.
+
+    A mailbox is learned by one task, as each step needs the one before, but its mail streams through in batches.
+    """
+    data = examples.select("mailbox_id", "received_at", "msg_id", "label", F.col("features.idx").alias("idx"), F.col("features.val").alias("val"))
+    if filters is not None:
+        # the row without a label comes first and holds the weights, followed by the intercept
+        data = data.unionByName(filters.select("mailbox_id", F.concat("weights", F.array("intercept")).alias("val")), allowMissingColumns=True)
+    payload = json.dumps({"weights": list(shared.weights), "intercept": shared.intercept, "rule": OnlineRule("pa", len(shared.weights)).config()})
+    fn = online_kernels.run_by_owner
+    return data.repartition("mailbox_id").sortWithinPartitions("mailbox_id", F.asc_nulls_first("received_at"), F.asc_nulls_first("msg_id")).select(
+        "mailbox_id", "label", "idx", "val").mapInPandas(
+        lambda batches: fn(batches, payload),
+        "mailbox_id long, n long, own_errors long, shared_errors long, weights array<double>, intercept double")

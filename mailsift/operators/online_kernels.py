@@ -149,3 +149,42 @@ def run_side_by_side(batches, params_json: str):
                     _sgd_step(s, idx, val, y, r["alpha"], r["t0"], r["intercept_decay"])
                 s.n += 1
     yield from result()
+
+
+def run_by_owner(batches, params_json: str):
+    """``mapInPandas`` body: every owner's copy of a filter predicts each row and then learns from it.
+
+    Input columns: the owner, ``label``, ``idx``, ``val``, sorted by owner and row order. An owner's first row may
+    have no label: its ``val`` are then the weights to start from, with the intercept at the end.
+    Yields the owner, its rows, the mistakes of its own and of the shared filter, and its filter.
+    """
+    params = json.loads(params_json)
+    rule, shared = params["rule"], np.array(params["weights"])
+    columns = ["mailbox_id", "n", "own_errors", "shared_errors", "weights", "intercept"]
+    now, s, own_errors, shared_errors, out = None, None, 0, 0, []
+
+    def finish():
+        if s is not None and s.n:
+            out.append((now, s.n, own_errors, shared_errors, s.weights().tolist(), s.b))
+
+    for pdf in batches:
+        for owner, label, idx, val in zip(*(pdf[c].to_numpy() for c in pdf.columns)):
+            if s is None or owner != now:
+                finish()
+                now, own_errors, shared_errors = owner, 0, 0
+                s = _Shard({"weights": params["weights"], "intercept": params["intercept"], "t": 0}, rule["d"])
+            val = np.asarray(val, dtype=np.float64)
+            if pd.isna(label):
+                s.w, s.b = val[:-1].copy(), float(val[-1])
+                continue
+            idx = np.asarray(idx, dtype=np.int64)
+            own_errors += int((float(np.dot(s.w[idx], val)) + s.b > 0) != (label == 1))
+            shared_errors += int((float(np.dot(shared[idx], val)) + params["intercept"] > 0) != (label == 1))
+            _pa_step(s, idx, val, 2.0 * float(label) - 1.0, rule["c"], rule["intercept_decay"])
+            s.n += 1
+        if len(out) >= 1000:
+            yield pd.DataFrame(out, columns=columns)
+            out.clear()
+    finish()
+    if out:
+        yield pd.DataFrame(out, columns=columns)

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.text import CLUSTER_STOP_LIST
 from mailsift.operators import naive_bayes as nb
-from mailsift.operators.features import feature_settings
+from mailsift.operators.drift import drift_from
+from mailsift.operators.features import feature_settings, hash_features
 from mailsift.operators.labels import label_of
+from mailsift.operators.linear import LinearModel, learned_by_mailbox
 from mailsift.operators.ranking import dense_rank_index
 from mailsift.plans.archive import score_archive, spam_by_mailbox
-from mailsift.session import scratch_dir
+from mailsift.session import scratch_dir, written
 from mailsift.sources.tables import archive_messages, label_index, stop_words, table_glob
 from mailsift.streaming import jobs
 from mailsift.streaming.store import ModelStore
@@ -122,6 +124,28 @@ def assign_clusters(spark: SparkSession, feed_dir: str, store: ModelStore, work_
     return _judged(spark, feed_dir, jobs.load_kmeans(store).assign, jobs.load_config(store, "kmeans"), work_dir, "cluster int")
 
 
+def score_drift(spark: SparkSession, known_feed: str, feed_dir: str, store: ModelStore, work_dir: str) -> DataFrame:
+    """Per batch of the feed, how far its spam scores have moved from those of the known feed: ``(batch_seq, n, drift, alarm)``.
+
+    No labels are needed. Each batch has its own partition of the drift table under ``work_dir``, which is
+    replaced when the batch is judged again. Without a model of both labels there are no rows.
+    """
+    table, schema = os.path.join(work_dir, "drift"), "n bigint, drift double, alarm boolean, batch_seq bigint"
+    model = jobs.load_nb(store) if store.latest("gaussian_nb") else None
+    if model and {0, 1} <= set(model.labels):
+        def spam_score(vectors: DataFrame) -> DataFrame:
+            ham, spam = (model.score(F.col("features"), model.labels.index(k)) for k in (0, 1))
+            return vectors.withColumn("score", F.round(spam - ham, 6))
+
+        config = jobs.load_config(store, "gaussian_nb")
+        known, new = (_judged(spark, path, spam_score, config, os.path.join(work_dir, name), "score double")
+                      for path, name in ((known_feed, "known"), (feed_dir, "new")))
+        drift_from(known, new, "batch_seq").coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_seq").parquet(table)
+    found = spark.read.schema(schema).parquet(table) if _exists(spark, table) else spark.createDataFrame([], schema)
+    return found.select("batch_seq", "n", "drift", "alarm")
+
+
 def _judged(spark: SparkSession, feed_dir: str, predict, config: dict, work_dir: str, columns: str) -> DataFrame:
     """``predict`` applied to every valid record of the feed, with its line, batch and label."""
     p = _paths(work_dir)
@@ -293,6 +317,25 @@ def cluster_feed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return assign_clusters(spark, table_glob(base_dir, "score_feed"), store, scratch_dir(spark, "assigned"))
 
 
+def score_drift_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch of incoming mail, how far its spam scores have moved from those of the training mail."""
+    return score_drift(spark, table_glob(base_dir, "train_feed"), table_glob(base_dir, "score_feed"),
+                       _train_table(spark, base_dir, "gaussian_nb"), scratch_dir(spark, "drift"))
+
+
+def personal_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per mailbox, the mistakes of a filter that goes on learning from its mail, next to those of the shared filter.
+
+    Both start as the PA-I model streamed from the training feed. Messages without a delivery time are left out.
+    """
+    index, store = label_index(spark, base_dir), _train_table(spark, base_dir, "pa")
+    shared = jobs.load_linear(store, "pa") if store.latest("pa") else LinearModel.zero(D)
+    mail = archive_messages(spark, base_dir, "mailbox_id", "received_at", "category", "message").withColumn(
+        "label", label_of(F.col("category"), index)).where("label is not null and received_at is not null")
+    vectors = hash_features(mail, D, key_cols=("msg_id", "mailbox_id", "received_at", "label"))
+    return written(learned_by_mailbox(vectors, shared), "personal-filters").select("mailbox_id", "n", "own_errors", "shared_errors")
+
+
 def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each non-empty batch of the training feed stream holds."""
     return batch_summary(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "batches"))
