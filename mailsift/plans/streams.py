@@ -16,16 +16,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import CLUSTER_STOP_LIST
+from mailsift.functions.text import CLUSTER_STOP_LIST, word_tokens
 from mailsift.operators import naive_bayes as nb
 from mailsift.operators.drift import drift_from
 from mailsift.operators.features import feature_settings, hash_features
 from mailsift.operators.labels import label_of
 from mailsift.operators.linear import LinearModel, learned_by_mailbox
 from mailsift.operators.ranking import dense_rank_index
+from mailsift.operators.similar import resembling
 from mailsift.plans.archive import score_archive, spam_by_mailbox
 from mailsift.session import scratch_dir, written
-from mailsift.sources.tables import archive_messages, label_index, stop_words, table_glob
+from mailsift.sources import feed
+from mailsift.sources.tables import archive_messages, feed_lines, label_index, stop_words, table_glob
 from mailsift.streaming import jobs
 from mailsift.streaming.store import ModelStore
 
@@ -336,6 +338,32 @@ def personal_filters(spark: SparkSession, base_dir: str) -> DataFrame:
     return written(learned_by_mailbox(vectors, shared), "personal-filters").select("mailbox_id", "n", "own_errors", "shared_errors")
 
 
+def accuracy_on_unseen_mail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the filter knows spam or only recognises copies: each judged message, and if training mail nearly repeats it.
+
+    A report of the number of records and the accuracy for seen and for unseen mail is written as a table of its
+    own (:func:`accuracy_by_seen`), in the folder ``report`` beside the verdicts.
+    """
+    index, work = label_index(spark, base_dir), scratch_dir(spark, "unseen-mail")
+
+    def valid(name: str) -> DataFrame:
+        return feed.validate(feed.first_arrivals(feed_lines(spark, base_dir, name))).where("reason is null").withColumn(
+            "tokens", word_tokens(F.col("message")))
+
+    verdicts = classify(spark, table_glob(base_dir, "score_feed"), _train_table(spark, base_dir, "gaussian_nb"), work).where("label is not null")
+    known = valid("train_feed").where(label_of(F.col("category"), index).isNotNull())
+    seen = resembling(valid("score_feed").select(F.struct("line_id", "pos").alias("id"), "tokens"), known)
+    judged = written(verdicts.join(seen.select("id.*", "seen"), ["line_id", "pos"]).select(
+        "line_id", "pos", "label", "prediction", "seen"), "judged-mail")
+    accuracy_by_seen(judged).coalesce(1).write.parquet(os.path.join(work, "report"))
+    return judged
+
+
+def accuracy_by_seen(judged: DataFrame) -> DataFrame:
+    """``(seen, n, accuracy)`` of the rows of :func:`accuracy_on_unseen_mail`."""
+    return judged.groupBy("seen").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+
+
 def stream_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each non-empty batch of the training feed stream holds."""
     return batch_summary(spark, table_glob(base_dir, "train_feed"), scratch_dir(spark, "batches"))
