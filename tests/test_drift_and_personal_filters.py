@@ -15,7 +15,17 @@ from mailsift.plans import streams
 from test_streaming import INDEX, make_feed, write_part
 
 
-def test_drift_equals_brute_force(spark):
+@pytest.fixture
+def many_parts(spark):
+    """Small tables stay spread over all shuffle partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_drift_equals_brute_force(spark, many_parts):
     rng = random.Random(3)
     # made-up scores with many ties; batch 3 lies far off and batch 4 has one message
     known = [round(rng.gauss(0, 2), 1) for _ in range(700)]
