@@ -5,11 +5,13 @@ import random
 import tempfile
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from mailsift.operators import features as feat
 from mailsift.operators.similar import resembling
 from mailsift.plans import text_configuration as conf
+from mailsift.session import checkpoint_root
 from test_review import bayes_margin, dense
 
 
@@ -45,6 +47,21 @@ def test_folds_without_both_labels(spark, path, rows, n, errors):
     assert [(r["n"], r["errors"], r["chosen"]) for r in got] == [(n, errors, i == 0) for i in range(4)]
 
 
+def test_messages_are_stored_once_for_all_configurations(spark, path):
+    rng = random.Random(10)
+    # made-up mail of few words, so that most stored rows are those of messages
+    words = [f"word{i}" for i in range(60)]
+    mail = spark.createDataFrame([(i, i % 5, i % 2, " ".join(rng.choices(words, k=9))) for i in range(6000)], "msg_id long, fold int, label int, message string")
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def stored():
+        return sum(pq.read_metadata(os.path.join(d, f)).num_rows for d, _, files in os.walk(root) for f in files if f.endswith(".parquet"))
+
+    before = stored()
+    assert conf.compared(mail, ["word1"], path, (7, 50, 1000)).where("n = 6000").count() == 12
+    assert stored() - before < 4 * 6000
+
+
 def test_seen_mail_equals_all_pairs(spark):
     rng = random.Random(9)
     # made-up token lists: each judged one is a known one with some tokens changed
