@@ -1,16 +1,8 @@
 """Hashed token features and vocabulary features.
 
-Plan shape of :func:`hash_counts` on a table of messages already partitioned by
-``msg_id`` (as :func:`mailsift.sources.tables.archive_messages` returns):
-
-    explode_outer(tokens) -> groupBy(msg_id, token).count() -> murmur3 per distinct token
-    -> groupBy(msg_id, idx) -> groupBy(msg_id)
-
-All three aggregations are satisfied by the input's ``HashPartitioning(msg_id)``,
-so featurization adds no shuffle of its own, and a message never leaves its
-task. Token hashing runs in the JVM, once per distinct token of a message.
-Messages without tokens, or whose bucket sums all cancel, keep their row with
-an empty vector.
+A message's vector is computed from its own row (:mod:`mailsift.operators.buckets`): featurization has no
+shuffle, and its memory doesn't depend on the number of messages in a task. Messages without tokens, or
+whose bucket sums all cancel, keep their row with an empty vector.
 """
 
 from __future__ import annotations
@@ -20,26 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.murmur import with_murmur3
-from mailsift.functions.text import ascii_tokens, drop_words, remove_stop_words, word_tokens
+from mailsift.functions.text import drop_words, remove_stop_words, word_tokens
 from mailsift.functions.vectors import l2_normalize, sq_norm
-from mailsift.operators.stemming import stem_of
+from mailsift.operators.buckets import hashed_counts
 
 DEFAULT_BUCKETS = 100
 
 
-def token_hashes(df: DataFrame, key_cols: list[str], tokens_col: str, stemmer: str | None = None) -> DataFrame:
-    """``(*key_cols, __n, __h)``: each distinct token of a message with its count and signed hash.
-
-    With a ``stemmer``, a token's stem is hashed. A message without tokens keeps one row with a null hash.
-    """
-    exploded = df.select(*key_cols, F.explode_outer(tokens_col).alias("__tok"))
-    counted = exploded.groupBy(*key_cols, "__tok").agg(F.count(F.lit(1)).alias("__n"))
-    if stemmer:
-        counted = counted.withColumn("__tok", stem_of(F.col("__tok"), stemmer))
-    return with_murmur3(counted, "__tok", "__h").drop("__tok")
-
-
 def hash_counts(
     df: DataFrame,
     d: int = DEFAULT_BUCKETS,
@@ -57,16 +36,7 @@ def hash_counts(
     toks = word_tokens(F.col(text_col))
     if stop_list:
         toks = drop_words(toks, stop_list)
-    hashed = token_hashes(df.select(*keys, toks.alias("__tokens")), keys, "__tokens", stemmer)
-    signed = F.when(F.col("__h") >= 0, F.col("__n")).when(F.col("__h") < 0, -F.col("__n"))
-    cells = hashed.select(
-        *keys,
-        (F.abs(F.col("__h")) % F.lit(d)).cast("int").alias("idx"),
-        signed.cast("bigint").alias("sgn"),
-    )
-    summed = cells.groupBy(*keys, "idx").agg(F.sum("sgn").alias("val"))
-    cell = F.when(F.col("idx").isNotNull() & (F.col("val") != 0), F.struct("idx", "val"))
-    return summed.groupBy(*keys).agg(F.array_sort(F.collect_list(cell)).alias("features"))
+    return df.select(*keys, hashed_counts(toks, d, stemmer).alias("features"))
 
 
 def normalized(counts: DataFrame, with_norm: bool = False) -> DataFrame:
@@ -131,22 +101,15 @@ def features_by(settings: dict, df: DataFrame, text_col: str = "message",
 # ---------------------------------------------------------------- vocabulary
 
 
-def term_stats(df: DataFrame, group_cols: Iterable[str] = (), text_col: str = "message",
-               key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
+def term_stats(df: DataFrame, tokens: Column, group_cols: Iterable[str] = ()) -> DataFrame:
     """Per term (and group): ``term_freq`` occurrences and ``doc_freq`` messages containing it.
 
-    Terms are the ASCII word tokens of the lower-cased text. Each message's
-    terms are counted inside its own partition first (the input is expected to
-    be partitioned by the message key), so the only shuffle carries one row per
-    distinct (message, term), and partial aggregation folds hot terms before
-    they leave a task.
+    ``df`` has a row per message, and ``tokens`` are its terms. They are sorted within the row, so that the
+    first of equal ones counts the message. The only shuffle carries one row per term and task.
     """
     groups = list(group_cols)
-    keys = list(key_cols)
-    per_msg = df.select(*groups, *keys, ascii_tokens(F.col(text_col)).alias("__t"))
-    occ = per_msg.select(*groups, *keys, F.explode("__t").alias("term"))
-    per_doc = occ.groupBy(*groups, *keys, "term").agg(F.count(F.lit(1)).alias("tf"))
-    return per_doc.groupBy(*groups, "term").agg(
-        F.sum("tf").cast("bigint").alias("term_freq"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")
-    )
-
+    is_first = lambda t, i: (i == 0) | (t != F.get("__t", i - 1))
+    marked = F.transform("__t", lambda t, i: F.struct(t.alias("term"), is_first(t, i).cast("int").alias("first")))
+    occ = df.select(*groups, F.array_sort(tokens).alias("__t")).select(*groups, F.inline(marked))
+    return occ.groupBy(*groups, "term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("term_freq"), F.sum("first").cast("bigint").alias("doc_freq"))

@@ -20,6 +20,7 @@ import json
 import os
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from mailsift.operators import kmeans as km
 from mailsift.operators import linear as lin
 from mailsift.operators import naive_bayes as nb
 from mailsift.operators import metrics, ranking, sketches
+from mailsift.operators.buckets import term_counts
 from mailsift.operators.labels import frequency_index, label_of
 from mailsift.session import scratch_dir, written
 from mailsift.sources.tables import archive_messages, label_index, stop_words
@@ -570,10 +572,7 @@ def token_frequencies_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 20 tokens per class by the number of labelled messages containing them."""
     a = Archive(spark, base_dir)
     lab = a.messages().where(F.col("label").isNotNull()).select("msg_id", "label", "message")
-    occ = lab.select("msg_id", "label", F.explode(word_tokens(F.col("message"))).alias("token"))
-    per_doc = occ.groupBy("msg_id", "label", "token").agg(F.count(F.lit(1)).alias("tf"))
-    stats = per_doc.groupBy("label", "token").agg(
-        F.count(F.lit(1)).cast("bigint").alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_freq"))
+    stats = feat.term_stats(lab, word_tokens(F.col("message")), ["label"]).withColumnRenamed("term", "token")
     top = ranking.top_k(stats, ["label"], [F.col("doc_freq").desc(), F.col("token").asc()], 20, "token")
     return top.select("label", "rank", "token", "doc_freq", "term_freq")
 
@@ -597,10 +596,9 @@ def fit_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary(m, [], VOCAB_CAP)
 
 
-def vocabulary(messages: DataFrame, group_cols: list[str], cap: int | None,
-               key_cols: tuple = ("msg_id",)) -> DataFrame:
+def vocabulary(messages: DataFrame, group_cols: list[str], cap: int | None) -> DataFrame:
     """Terms in at least two messages of their group, with 0-based ``idx`` by term_freq desc, term asc."""
-    stats = feat.term_stats(messages, group_cols, key_cols=key_cols).where(F.col("doc_freq") >= 2)
+    stats = feat.term_stats(messages, ascii_tokens(F.col("message")), group_cols).where(F.col("doc_freq") >= 2)
     ranked = ranking.dense_rank_index(stats, group_cols, [F.col("term_freq").desc(), F.col("term").asc()], "idx")
     if cap is not None:
         ranked = ranked.where(F.col("idx") < cap)
@@ -610,31 +608,22 @@ def vocabulary(messages: DataFrame, group_cols: list[str], cap: int | None,
 def count_vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count of each vocabulary term in each message."""
     m = archive_messages(spark, base_dir, "message")
-    vocab = vocabulary(m, [], VOCAB_CAP)
-    return count_vectors(m, vocab)
+    return m.select("msg_id", term_counts(ascii_tokens(F.col("message")), vocabulary_terms(m)).alias("features"))
 
 
-def count_vectors(m: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Vocabulary counts per message; the vocabulary side is capped, so it may be broadcast."""
-    occ = m.select("msg_id", F.explode_outer(ascii_tokens(F.col("message"))).alias("term"))
-    hits = occ.join(F.broadcast(vocab.select("term", "idx")), "term", "left")
-    per = hits.groupBy("msg_id", "idx").agg(F.count(F.lit(1)).cast("double").alias("val"))
-    cell = F.when(F.col("idx").isNotNull(), F.struct("idx", "val"))
-    return per.groupBy("msg_id").agg(F.array_sort(F.collect_list(cell)).alias("features"))
+def vocabulary_terms(m: DataFrame) -> pa.Array:
+    """The terms of the vocabulary by ``idx``: at most ``VOCAB_CAP``, which go to every task as one constant."""
+    return vocabulary(m, [], VOCAB_CAP).select("idx", "term").toArrow().sort_by("idx")["term"].combine_chunks()
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed vector followed by the vocabulary count vector (indices shifted by 100)."""
     m = archive_messages(spark, base_dir, "message")
-    vocab = vocabulary(m, [], VOCAB_CAP)
-    size = vocab.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    hashed = feat.hash_features(m.select("msg_id", "message"), D)
-    counts = count_vectors(m, vocab).select(
-        "msg_id", F.transform("features", lambda c: F.struct((c["idx"] + D).cast("int").alias("idx"),
-                                                             c["val"].alias("val"))).alias("cf"))
-    j = hashed.join(counts, "msg_id")
-    return j.select("msg_id", F.lit(D + int(size)).cast("int").alias("size"),
-                    F.concat(F.col("features"), F.col("cf")).alias("features"))
+    terms = vocabulary_terms(m)
+    both = feat.hash_features(m, D, key_cols=("msg_id", "message")).withColumn(
+        "counts", term_counts(ascii_tokens(F.col("message")), terms))
+    shifted = F.transform("counts", lambda c: F.struct((c["idx"] + D).cast("int").alias("idx"), c["val"].alias("val")))
+    return both.select("msg_id", F.lit(D + len(terms)).cast("int").alias("size"), F.concat("features", shifted).alias("features"))
 
 
 # ------------------------------------------------------------ scoring with a stored model

@@ -114,7 +114,7 @@ def remove_stop_words_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_fit_vocabulary_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The term vocabulary of each scoring-feed batch (terms in two or more of its messages)."""
     m = valid_messages(spark, base_dir, "score_feed")
-    return vocabulary(m, ["batch_seq"], None, key_cols=("line_id", "pos")).select(
+    return vocabulary(m, ["batch_seq"], None).select(
         "batch_seq", "term", "idx", "term_freq", "doc_freq")
 
 

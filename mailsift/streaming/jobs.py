@@ -110,8 +110,7 @@ class _Prepared:
     def vectors(self, settings: dict, *more_keys: str) -> DataFrame:
         """Hashed vectors keyed by ``(line_id, pos, batch_seq, label)``, with ``n_tokens`` if named as one more key.
 
-        Records are hash-partitioned by ``line_id`` once, which both
-        featurization aggregations (by key and bucket, then by key) reuse.
+        Records are spread over the tasks by ``line_id`` first, as a few files may hold them all.
         """
         m = self.good.select(*ORDER, "batch_seq", "label", feed_message(F.col("message")).alias("message"))
         m = m.withColumn("n_tokens", F.size(word_tokens(feat.cleaned(settings, F.col("message"))))) if more_keys else m

@@ -1,11 +1,14 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from conftest import murmur3_32
 from mailsift.functions.murmur import with_murmur3
-from mailsift.operators.features import hash_counts, hash_features
+from mailsift.functions.text import ascii_tokens
+from mailsift.operators.buckets import term_counts
+from mailsift.operators.features import hash_counts, hash_features, term_stats
 
 
 def hashes(spark, toks):
@@ -77,3 +80,17 @@ def test_norms_are_zero_or_one_and_repartition_invariant(spark, sf01):
     assert norms.where((F.abs(F.col("n") - 1) > 1e-9) & (F.col("n") != 0)).count() == 0
     b = hash_features(m.repartition(3), 100)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_vectors_need_no_other_row(spark):
+    df = spark.range(10).selectExpr("id as msg_id", "concat('free cash ', id + 10) as message")
+    plan = hash_features(df, 100)._jdf.queryExecution().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_terms_are_counted_per_message_and_in_all(spark):
+    df = spark.createDataFrame([(1, "b a b"), (1, "b"), (2, "a a"), (2, ""), (2, None)], "part int, message string")
+    got = {(r["part"], r["term"]): (r["term_freq"], r["doc_freq"]) for r in term_stats(df, ascii_tokens(F.col("message")), ["part"]).collect()}
+    assert got == {(1, "a"): (1, 1), (1, "b"): (3, 2), (2, "a"): (2, 1)}
+    counts = df.select(term_counts(ascii_tokens(F.col("message")), pa.array(["b", "c", "a"])).alias("v")).collect()
+    assert [[tuple(c) for c in r["v"]] for r in counts] == [[(0, 2.0), (2, 1.0)], [(0, 1.0)], [(2, 2.0)], [], []]
