@@ -54,6 +54,9 @@ def weighted_sum(vec: Column, a: Sequence[float], b: Sequence[float]) -> Column:
 
 
 def to_dense(vec: Column, d: int) -> Column:
-    """Dense ``array<double>`` of length ``d``; absent cells are 0."""
-    m = F.map_from_entries(vec)
-    return F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda i: F.coalesce(m[i], F.lit(0.0)))
+    """Dense ``array<double>`` of length ``d``; absent cells are 0.
+
+    The map of cells is the one item of an outer array, so that it is built once for a vector and not for each cell.
+    """
+    return F.transform(F.array(F.map_from_entries(vec)), lambda m: F.transform(
+        F.sequence(F.lit(0), F.lit(d - 1)), lambda i: F.coalesce(m[i], F.lit(0.0))))[0]

@@ -10,6 +10,8 @@ sparse form ``x . v - mean . v`` as a plain projection.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -38,11 +40,11 @@ def components(points: DataFrame, d: int, k: int):
     return mu, comps
 
 
-def project(points: DataFrame, d: int, k: int = 2) -> DataFrame:
-    """``(msg_id, pc1..pck)`` for every point."""
+def project(points: DataFrame, d: int, k: int = 2, key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
+    """``(*key_cols, pc1..pck)`` for every point."""
     mu, comps = components(points, d, k)
     cols = []
     for j, v in enumerate(comps):
         shift = float(np.dot(mu, v))
         cols.append((dot_dense(F.col("features"), v.tolist()) - F.lit(shift)).alias(f"pc{j + 1}"))
-    return points.select("msg_id", *cols)
+    return points.select(*key_cols, *cols)

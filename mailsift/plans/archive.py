@@ -32,7 +32,7 @@ from mailsift.operators import features as feat
 from mailsift.operators import kmeans as km
 from mailsift.operators import linear as lin
 from mailsift.operators import naive_bayes as nb
-from mailsift.operators import metrics, ranking, sketches
+from mailsift.operators import metrics, pca, ranking, sketches
 from mailsift.operators.buckets import term_counts
 from mailsift.operators.labels import frequency_index, label_of
 from mailsift.session import scratch_dir, written
@@ -362,22 +362,20 @@ def minibatch_kmeans_fit(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "cluster int, seed_msg_id bigint, n bigint, center array<double>")
 
 
-def _pca(a: Archive) -> DataFrame:
-    from mailsift.operators import pca
-    return pca.project(a.points().select("msg_id", "features"), a.d, 2)
-
-
 def pca_project(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training messages on the two leading principal components."""
-    return _pca(Archive(spark, base_dir)).select("msg_id", "pc1", "pc2")
+    a = Archive(spark, base_dir)
+    return pca.project(a.points(), a.d, 2).select("msg_id", "pc1", "pc2")
 
 
 def cluster_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Projection of training messages with their final k-means cluster, for a scatter plot."""
+    """Projection of training messages with their final k-means cluster, for a scatter plot.
+
+    Cluster and projection are both read off a message's own vector, in one pass without a join.
+    """
     a = Archive(spark, base_dir)
-    state = a.kmeans_final()
-    assigned = state.assign(a.points().select("msg_id", "features")).select("msg_id", "cluster")
-    return _pca(a).join(assigned, "msg_id").select("msg_id", "pc1", "pc2", "cluster")
+    assigned = a.kmeans_final().assign(a.points())
+    return pca.project(assigned, a.d, 2, key_cols=("msg_id", "cluster")).select("msg_id", "pc1", "pc2", "cluster")
 
 
 def gaussian_nb_predict(spark: SparkSession, base_dir: str) -> DataFrame:
