feature_cells: compute each vector's norm once, not for every cell

Symptom: feature_cells took 3183 CPU seconds per GB of mail, nearly all of it in the JVM while cells were listed.
Evidence: the plan had a filter on the vector's size, pushed below the normalization, with the norm's sum repeated inside the division of each cell; work grew with the square of a vector's cells.
Fix: the cells are listed from a coalesced vector, so Spark adds no such filter and the norm stays a column of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 310 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 84 -> 22 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5657 -> 1015 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 126 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1042 -> 310 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 80 -> 24 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import drop_words, remove_stop_words, word_tokens
-from mailsift.functions.vectors import l2_normalize, sq_norm
+from mailsift.functions.vectors import empty_vector, l2_normalize, sq_norm
 from mailsift.operators.buckets import hashed_counts
 
 DEFAULT_BUCKETS = 100
@@ -64,8 +64,12 @@ def hash_features(
 
 
 def feature_cells(features: DataFrame, key_cols: Iterable[str] = ("msg_id",)) -> DataFrame:
-    """Long form: one row per non-zero cell."""
-    return features.select(*key_cols, F.inline("features"))
+    """Long form: one row per non-zero cell; an empty or null vector has none.
+
+    Over a plain column, Spark would first filter on the vector's size, below the steps that make the vector. It would
+    then compute the norm again for every cell, so the column is read through ``coalesce``.
+    """
+    return features.select(*key_cols, F.inline(F.coalesce("features", empty_vector())))
 
 
 def feature_settings(d: int, stop_list: Iterable[str] | None = None, stop_words: Iterable[str] | None = None,

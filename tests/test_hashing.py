@@ -8,7 +8,7 @@ from conftest import murmur3_32
 from mailsift.functions.murmur import with_murmur3
 from mailsift.functions.text import ascii_tokens
 from mailsift.operators.buckets import term_counts
-from mailsift.operators.features import hash_counts, hash_features, term_stats
+from mailsift.operators.features import feature_cells, hash_counts, hash_features, term_stats
 
 
 def hashes(spark, toks):
@@ -88,6 +88,21 @@ def test_vectors_need_no_other_row(spark):
     assert "Aggregate" not in plan and "Exchange" not in plan
 
 
+def test_cells_need_one_norm_for_each_vector(spark):
+    df = spark.range(10).selectExpr("id as msg_id", "concat('free cash ', id + 10) as message")
+    plan = feature_cells(hash_features(df, 100))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
+def test_cells_of_empty_null_and_repeated_vectors(spark):
+    rows = [(1, [(3, 0.6), (7, 0.8)]), (1, [(3, 0.6), (7, 0.8)]), (2, []), (3, None), (None, [(5, 1.0)])]
+    df = spark.createDataFrame(rows, "msg_id long, features array<struct<idx:int,val:double>>")
+    got = feature_cells(df)
+    assert got.columns == ["msg_id", "idx", "val"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        2 * [(1, 3, 0.6), (1, 7, 0.8)] + [(None, 5, 1.0)], key=str)
+
+
 def test_terms_are_counted_per_message_and_in_all(spark):
     df = spark.createDataFrame([(1, "b a b"), (1, "b"), (2, "a a"), (2, ""), (2, None)], "part int, message string")
     got = {(r["part"], r["term"]): (r["term_freq"], r["doc_freq"]) for r in term_stats(df, ascii_tokens(F.col("message")), ["part"]).collect()}
