assemble_features: count terms before hashing, so each norm is computed once

Symptom: assemble_features took 2231 CPU seconds per GB of mail, most of it in the JVM in the last stage.
Evidence: the term counts, a Python function, came after the normalization; Spark merged the steps around it and repeated the norm's sum inside the division of each cell. That stage used 57 s of JVM CPU on 0.03 GB.
Fix: the terms are counted on the messages first, and the hashed vector is added to that; both functions still run in one pass over the messages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1078 -> 515 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 63 -> 20 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 4811 -> 2352 s, shuffle 5.46 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 84 -> 31 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 846 -> 549 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -618,8 +618,9 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed vector followed by the vocabulary count vector (indices shifted by 100)."""
     m = archive_messages(spark, base_dir, "message")
     terms = vocabulary_terms(m)
-    both = feat.hash_features(m, D, key_cols=("msg_id", "message")).withColumn(
-        "counts", term_counts(ascii_tokens(F.col("message")), terms))
+    # counted first: a Python function after the normalization makes Spark merge its steps, with a norm for every cell
+    counted = m.withColumn("counts", term_counts(ascii_tokens(F.col("message")), terms))
+    both = feat.hash_features(counted, D, key_cols=("msg_id", "counts"))
     shifted = F.transform("counts", lambda c: F.struct((c["idx"] + D).cast("int").alias("idx"), c["val"].alias("val")))
     return both.select("msg_id", F.lit(D + len(terms)).cast("int").alias("size"), F.concat("features", shifted).alias("features"))
 

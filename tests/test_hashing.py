@@ -9,6 +9,7 @@ from mailsift.functions.murmur import with_murmur3
 from mailsift.functions.text import ascii_tokens
 from mailsift.operators.buckets import term_counts
 from mailsift.operators.features import feature_cells, hash_counts, hash_features, term_stats
+from mailsift.plans import archive
 
 
 def hashes(spark, toks):
@@ -109,3 +110,15 @@ def test_terms_are_counted_per_message_and_in_all(spark):
     assert got == {(1, "a"): (1, 1), (1, "b"): (3, 2), (2, "a"): (2, 1)}
     counts = df.select(term_counts(ascii_tokens(F.col("message")), pa.array(["b", "c", "a"])).alias("v")).collect()
     assert [[tuple(c) for c in r["v"]] for r in counts] == [[(0, 2.0), (2, 1.0)], [(0, 1.0)], [(2, 2.0)], [], []]
+
+
+def test_assembled_vectors_need_one_norm_each(spark, tmp_path):
+    # made-up mail with a null and an empty text, and a message that comes twice
+    rows = [(1, "free cash now"), (1, "free cash now"), (2, "cash cash x"), (3, None), (4, "")]
+    spark.createDataFrame(rows, "msg_id long, message string").write.parquet(f"{tmp_path}/mail_archive.parquet")
+    found = archive.assemble_features(spark, str(tmp_path))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+    got = {r["msg_id"]: (r["size"], [tuple(c) for c in r["features"]]) for r in found.collect()}
+    hashed = {i: _vec(spark, text, 100) for i, text in rows if text}
+    # "cash" is the one term of two messages
+    assert got == {1: (101, hashed[1] + [(100, 1.0)]), 2: (101, hashed[2] + [(100, 2.0)]), 3: (101, []), 4: (101, [])}
