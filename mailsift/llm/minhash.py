@@ -9,7 +9,8 @@ compared on the full shingle sets, unless it is connected already.
 Documents with equal sets are one class and are compared once. A bucket with more
 than ``BLOCK`` classes is spread over blocks: first with one class of the bucket present
 in every block, which connects the bulk of a large group; then the classes still outside
-the bucket's largest component visit every block. No group is sampled or cut off.
+the bucket's largest component visit every block. Only the shingle sets of such buckets
+are read again. No group is sampled or cut off.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.documents import mixed, shingle_set, text_or_empty, texts, with_ids
+from mailsift.llm.documents import chosen, mixed, shingle_set, text_or_empty, texts, with_ids
 from mailsift.operators.components import connected_components
 from mailsift.session import written
 
@@ -57,14 +58,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         F.when(F.col("class") == F.col("centre"), everywhere).otherwise(F.array(in_block))))
     links = written(_links(first, sets, percent), "links")
 
-    large = members.where("blocks > 1").join(
-        connected_components(links).withColumnRenamed("id", "class"), "class", "left").withColumn(
-        "component_id", F.coalesce("component_id", "class"))
-    main = large.groupBy("bucket", "component_id").count().groupBy("bucket").agg(
-        F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    second = large.join(main.where("parts > 1"), "bucket").withColumn("block", F.explode(
-        F.when(F.col("component_id") != F.col("main"), everywhere).otherwise(F.array(in_block))))
-    links = links.union(written(_links(second, sets, percent), "links"))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        parts = large.join(connected_components(links).withColumnRenamed("id", "class"), "class", "left").withColumn(
+            "component_id", F.coalesce("component_id", "class"))
+        main = parts.groupBy("bucket", "component_id").count().groupBy("bucket").agg(
+            F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        second = written(parts.join(main.where("parts > 1"), "bucket").withColumn("block", F.explode(
+            F.when(F.col("component_id") != F.col("main"), everywhere).otherwise(F.array(in_block)))), "second")
+        left = chosen(sets, second.select(F.col("class").alias("id")).distinct(), id_col="class")
+        links = links.union(written(_links(second, left, percent), "links"))
 
     joined = classes.select("set1", "set2", "n", "class").join(
         connected_components(links).withColumnRenamed("id", "class"), "class", "left")

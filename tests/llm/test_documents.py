@@ -69,6 +69,31 @@ def test_near_duplicates(docs, corpus):
     assert minhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_near_duplicates_read_sets_again_only_for_buckets_of_several_blocks(spark, monkeypatch):
+    rnd, rows = random.Random(3), []
+    base = [f"word{i}" for i in range(120)]
+    for i in range(60):
+        words = list(base)
+        for at in rnd.sample(range(120), 1 if i % 3 else 9):  # a close copy, or one that is near but not linked
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(100 + i, " ".join(f"{i}and{k}" for k in range(40))) for i in range(20)]
+    rows += [(200 + i, text + " end") for i, text in rows[60:]] + [(7, rows[7][1]), (None, rows[7][1]), (300, None), (301, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    read, links = [], minhash._links
+
+    def noted(members, sets, percent):
+        read.append({r["class"] for r in sets.select("class").collect()})
+        return links(members, sets, percent)
+
+    monkeypatch.setattr(minhash, "_links", noted)
+    want = sorted(map(tuple, minhash.near_duplicates(docs).collect()))
+    assert len(read) == 1
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    assert sorted(map(tuple, minhash.near_duplicates(docs).collect())) == want
+    assert len(read) == 3 and read[2] and read[2] < read[1] and max(read[2]) < 100
+
+
 def test_repeated_passages(docs, corpus):
     seen, want = set(), {}
     for i, text in corpus:
